@@ -17,12 +17,54 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# SQL text of the same expressions.  Wide projections (dozens of columns) are
+# written with ``selectExpr`` over these strings: one call into the JVM per
+# projection instead of one per expression node.
+
+
+def quote(name: str) -> str:
+    """A column name as a quoted SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+_TOKENS_SQL = ", ".join("'" + t + "'" for t in NA_TOKENS)
+
+
+def null_if_token_sql(x: str) -> str:
+    return f"CASE WHEN {x} IN ({_TOKENS_SQL}) THEN NULL ELSE {x} END"
+
+
+def typed_cell_sql(x: str, data_type: T.DataType) -> str:
+    """SQL for a text cell in its declared type (missing tokens and unparseable text are NULL)."""
+    cell = null_if_token_sql(x)
+    if isinstance(data_type, T.StringType):
+        return cell
+    return f"try_cast({cell} AS {data_type.simpleString()})"
+
+
+def clean_numeric_sql(x: str, keep_sign: bool = False) -> str:
+    pattern = "[^0-9.-]" if keep_sign else "[^0-9.]"
+    return f"try_cast(regexp_replace(CAST({x} AS STRING), '{pattern}', '') AS DOUBLE)"
+
+
+def clean_number_sql(x: str, keep_sign: bool = False) -> str:
+    value = f"nanvl(CAST({x} AS DOUBLE), CAST(NULL AS DOUBLE))"
+    return value if keep_sign else f"abs({value})"
+
+
+def clean_feature_sql(x: str, data_type: T.DataType, keep_sign: bool = False) -> str:
+    if isinstance(data_type, T.StringType):
+        return clean_numeric_sql(x, keep_sign)
+    return clean_number_sql(x, keep_sign)
+
+
 def null_if_token(c) -> Column:
     """Missing-value tokens ('', 'N/A', 'NA', 'null', 'NULL', 'nan', 'NaN') become NULL.
 
     The match is exact: no trimming, case-sensitive.
     """
-    c = _col(c)
+    if isinstance(c, str):
+        return F.expr(null_if_token_sql(quote(c)))
     return F.when(c.isin(NA_TOKENS), F.lit(None).cast(T.StringType())).otherwise(c)
 
 
@@ -33,9 +75,10 @@ def clean_numeric(c, keep_sign: bool = False) -> Column:
     is lost too ('-3' reads as 3).  ``keep_sign=True`` keeps minus signs.  An
     empty or malformed remainder (two dots, a lone '.') is NULL.
     """
-    pattern = r"[^0-9.\-]" if keep_sign else r"[^0-9.]"
-    stripped = F.regexp_replace(_col(c).cast(T.StringType()), pattern, "")
-    return stripped.try_cast(T.DoubleType())
+    if isinstance(c, str):
+        return F.expr(clean_numeric_sql(quote(c), keep_sign))
+    pattern = "[^0-9.-]" if keep_sign else "[^0-9.]"
+    return F.regexp_replace(c.cast(T.StringType()), pattern, "").try_cast(T.DoubleType())
 
 
 def clean_number(c, keep_sign: bool = False) -> Column:
@@ -44,8 +87,9 @@ def clean_number(c, keep_sign: bool = False) -> Column:
     A number never goes through text (so 1e-05 stays 1e-05); NaN becomes NULL,
     and without ``keep_sign`` the sign is dropped, as the text cleaning does.
     """
-    c = _col(c).cast(T.DoubleType())
-    c = F.when(F.isnan(c), F.lit(None).cast(T.DoubleType())).otherwise(c)
+    if isinstance(c, str):
+        return F.expr(clean_number_sql(quote(c), keep_sign))
+    c = F.nanvl(c.cast(T.DoubleType()), F.lit(None).cast(T.DoubleType()))
     return c if keep_sign else F.abs(c)
 
 
@@ -134,6 +178,8 @@ def parse_iso_date(c) -> Column:
 
 def typed_cell(c, data_type: T.DataType) -> Column:
     """A parsed text cell in its declared type: missing tokens and unparseable text are NULL."""
+    if isinstance(c, str):
+        return F.expr(typed_cell_sql(quote(c), data_type))
     c = null_if_token(c)
     if isinstance(data_type, T.StringType):
         return c

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dugout.catalog import Catalog
+from dugout.functions import forecast as fc
 from dugout.functions.forecast import encode_wind_effect
 from dugout.functions.games import override_current_weather, resolve_batting_side, resolve_venue
 from dugout.functions.text import (
@@ -22,12 +23,27 @@ from dugout.functions.text import (
     parse_iso_date,
     parse_log_date,
 )
+from dugout.functions.text import repair_delimiters as repair
 from dugout.operators.columns import bind_columns, namespace_columns
 from dugout.operators.impute import fill_with_means
 from dugout.operators.order import with_position
 from dugout.operators.splits import stack_splits, tag_by_run_date
 from dugout.plans import audit as au
+from dugout.plans import daily
 from dugout.plans import flatten as fl
+from dugout.plans import ingest as ing
+from dugout.plans import score as sc
+from dugout.session import work_dir
+from dugout.sources.sinks import require_rows
+from dugout.streaming import payload_stream as ps
+from dugout.sources import betting_lines as bl
+from dugout.sources import game_log as gl
+from dugout.sources import payloads as pay
+from dugout.sources import salary_table as sal
+from dugout.sources import script_json as sj
+from dugout.sources import stat_export as se
+from dugout.sources import weather_page as wp
+from dugout.sources.catalog_scan import scan_table
 from dugout.schemas import (
     BATTED_BALL_FEATURES,
     BATTER_SPLIT_FEATURES,
@@ -325,8 +341,6 @@ def sort_report(spark: SparkSession, root: str) -> DataFrame:
 
 def catalog_scan(spark: SparkSession, root: str) -> DataFrame:
     """The game log with its declared types and missing-value tokens turned into NULLs."""
-    from dugout.sources.catalog_scan import scan_table
-
     return scan_table(_catalog(spark, root).table("dfs"), TABLE_SCHEMAS["dfs"])
 
 
@@ -355,3 +369,201 @@ def coalesce_ids(spark: SparkSession, root: str) -> DataFrame:
 def missing_links(spark: SparkSession, root: str) -> DataFrame:
     """The crosswalk audit report ``(dk_name, mlb_id, fg_id)``, ordered by name."""
     return au.missing_links(reconcile_by_name(spark, root))
+
+
+# Landed payloads and their parsers.
+
+
+def _payloads(spark: SparkSession, root: str) -> DataFrame:
+    return _catalog(spark, root).table("payloads")
+
+
+def _classified(spark: SparkSession, root: str) -> DataFrame:
+    return pay.classify_payloads(_payloads(spark, root))
+
+
+def payload_decode(spark: SparkSession, root: str) -> DataFrame:
+    """Every payload's body read as ISO-8859-1 text."""
+    return pay.decode_payloads(_payloads(spark, root))
+
+
+def payload_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Payloads that cannot be parsed, with the reason."""
+    return pay.payload_rejects(_payloads(spark, root))
+
+
+def ingest_stat_export(spark: SparkSession, root: str) -> DataFrame:
+    """Cells of every parseable statistics export, bound by position to the configured names."""
+    return se.export_cells(_classified(spark, root))
+
+
+def ingest_game_log(spark: SparkSession, root: str) -> DataFrame:
+    """Typed rows of every parseable game-log payload."""
+    return gl.game_log_rows(_classified(spark, root))
+
+
+def ingest_salary_table(spark: SparkSession, root: str) -> DataFrame:
+    """Typed rows of every parseable salary page."""
+    return sal.salary_rows(_classified(spark, root)).drop("source_table")
+
+
+def ingest_script_json(spark: SparkSession, root: str) -> DataFrame:
+    """Typed rows of every parseable tracking leaderboard."""
+    return sj.leaderboard_rows(_classified(spark, root))
+
+
+def ingest_betting_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Typed betting lines of every parseable betting page."""
+    return bl.betting_lines(_classified(spark, root)).drop("run_date")
+
+
+def ingest_weather_page(spark: SparkSession, root: str) -> DataFrame:
+    """One forecast row per complete block of every parseable forecast page."""
+    return wp.weather_rows(_classified(spark, root)).select(*wp.WEATHER_OUTPUT)
+
+
+def _salary_pages(spark: SparkSession, root: str) -> DataFrame:
+    decoded = pay.decode_payloads(_payloads(spark, root))
+    return decoded.where(F.col("source_table").isin(*pay.SALARY_TABLES))
+
+
+def extract_between(spark: SparkSession, root: str) -> DataFrame:
+    """The semicolon section of every salary page."""
+    return _salary_pages(spark, root).select("payload_id", sal.salary_section("text").alias("section"))
+
+
+def repair_delimiters(spark: SparkSession, root: str) -> DataFrame:
+    """Every salary section with its five-semicolon runs repaired."""
+    return _salary_pages(spark, root).select("payload_id", repair(sal.salary_section("text")).alias("repaired"))
+
+
+def classify_position(spark: SparkSession, root: str) -> DataFrame:
+    """Position code and hitter/pitcher class of every parsed salary row."""
+    return sal.position_codes(_classified(spark, root))
+
+
+def strip_opponent_prefix(spark: SparkSession, root: str) -> DataFrame:
+    """Raw and stripped opponent of every parsed betting record."""
+    return bl.opponents(_classified(spark, root))
+
+
+def _blocks(spark: SparkSession, root: str) -> DataFrame:
+    return wp.page_blocks(pay.decode_payloads(_payloads(spark, root)))
+
+
+def _block_facts(spark: SparkSession, root: str) -> DataFrame:
+    return wp.block_facts(_blocks(spark, root))
+
+
+def html_row_to_array(spark: SparkSession, root: str) -> DataFrame:
+    """The nine hourly cells of each labelled forecast row of every block."""
+    blocks = _blocks(spark, root)
+    cells = F.array(
+        *[
+            F.struct(F.lit(label).alias("label"), fc.row_cells("block", label).alias("cells"))
+            for label in fc.FORECAST_ROWS
+        ]
+    )
+    rows = blocks.select("payload_id", "block_no", F.explode(cells).alias("r"))
+    return rows.select("payload_id", "block_no", "r.label", "r.cells").where(F.col("cells").isNotNull())
+
+
+def detect_roof(spark: SparkSession, root: str) -> DataFrame:
+    """Roof and dome flags of every forecast block."""
+    return _block_facts(spark, root).select("payload_id", "block_no", "team", "has_roof", "is_dome")
+
+
+def eastern_game_time(spark: SparkSession, root: str) -> DataFrame:
+    """Local start time and eastern H.MM start of every forecast block."""
+    return _block_facts(spark, root).select("payload_id", "block_no", "local_time", "game_time")
+
+
+def parse_wind_speed(spark: SparkSession, root: str) -> DataFrame:
+    """Wind speed of every forecast block that has a wind summary."""
+    blocks = _blocks(spark, root).where(F.col("block").contains("Wind: <br>"))
+    return blocks.select("payload_id", "block_no", fc.parse_wind_speed(fc.wind_summary("block")).alias("w_speed"))
+
+
+def compass_to_field(spark: SparkSession, root: str) -> DataFrame:
+    """Wind-icon code and field direction of every forecast block that has a wind icon."""
+    blocks = _blocks(spark, root).where(F.col("block").contains("/weather/wind/"))
+    code = fc.compass_code("block")
+    return blocks.select("payload_id", "block_no", code.alias("code"), fc.compass_to_field(code).alias("w_dir"))
+
+
+def match_forecast_hour(spark: SparkSession, root: str) -> DataFrame:
+    """The hourly slot matching the start hour of every outdoor block with a Time row."""
+    facts = _block_facts(spark, root).where(~F.col("is_dome") & F.col("cells_Time").isNotNull())
+    return facts.select("payload_id", "block_no", "start_hour", "slot")
+
+
+def _forecast_rows(spark: SparkSession, root: str) -> DataFrame:
+    return wp.weather_rows(_classified(spark, root))
+
+
+_WEATHER_VALUES = ["temp", "humidity", "feels_like", "w_condition", "precip_perc", "w_speed", "w_dir"]
+
+
+def dome_defaults(spark: SparkSession, root: str) -> DataFrame:
+    """Forecast rows of fixed domes, carrying the standard indoor weather."""
+    rows = _forecast_rows(spark, root).where(F.col("is_dome"))
+    return rows.select("payload_id", "block_no", "team", *_WEATHER_VALUES)
+
+
+def roof_override(spark: SparkSession, root: str) -> DataFrame:
+    """Forecast rows of roofed parks, with rain and wind neutralised."""
+    roofed = F.col("has_roof") | F.col("team").isin(fc.ALWAYS_ROOFED)
+    rows = _forecast_rows(spark, root).where(roofed)
+    return rows.select("payload_id", "block_no", "team", *_WEATHER_VALUES)
+
+
+# Stored outputs, the daily job and the stream.
+
+
+def dated_read(spark: SparkSession, root: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+    """The run date's payloads; a run date with no payload is an error."""
+    return require_rows(
+        _payloads(spark, root).where(F.col("run_date") == F.lit(run_date).cast("date")),
+        f"no payloads for run date {run_date}",
+    )
+
+
+def ingest_all(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Parse and store every landed payload; per-table, per-run-date counts of payloads, rejects and rows."""
+    out_root = out_root or work_dir(spark, "ingest")
+    return ing.ingest_all(_payloads(spark, root), out_root, work_dir(spark, "stage"))
+
+
+def flatten_batters(
+    spark: SparkSession, root: str, run_date: str = DEFAULT_RUN_DATE, out_root: str | None = None
+) -> DataFrame:
+    """Build and store the training and scoring tables as the run date's version; their row counts."""
+    out_root = out_root or work_dir(spark, "flatten")
+    inputs = fl.FlattenInputs.from_catalog(_catalog(spark, root))
+    return daily.flatten_batters(inputs, out_root, run_date)
+
+
+def daily_run(spark: SparkSession, root: str, run_date: str = DEFAULT_RUN_DATE, out_root: str | None = None) -> DataFrame:
+    """One day end to end: ingest, model tables and crosswalk audit; one summary row."""
+    out_root = out_root or work_dir(spark, "daily")
+    cat = _catalog(spark, root)
+    return daily.daily_run(
+        _payloads(spark, root), fl.FlattenInputs.from_catalog(cat), au.audit_tables(cat), out_root, run_date
+    )
+
+
+def payload_stream_ingest(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Stream the landed payloads through the ingest until caught up; per-table, per-run-date totals."""
+    out_root = out_root or work_dir(spark, "stream")
+    query = ps.start_payload_stream(
+        spark, root, f"{out_root}/tables", f"{out_root}/checkpoint", glob="payloads.parquet"
+    )
+    query.awaitTermination()
+    return ps.stream_summary(spark, f"{out_root}/tables")
+
+
+def score_today_batters(spark: SparkSession, root: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+    """Predicted fantasy points of today's hitters from a linear model fit on the training table."""
+    inputs = fl.FlattenInputs.from_catalog(_catalog(spark, root))
+    train, valid = fl.build_model_tables(inputs, run_date)
+    return sc.score_batters(train, valid)

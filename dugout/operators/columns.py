@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from dugout.functions.text import quote
 
 
 def bind_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -24,4 +25,4 @@ def bind_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def namespace_columns(df: DataFrame, suffix: str) -> DataFrame:
     """Append ``suffix`` to every column name, keys included, keeping order and types."""
-    return df.select([F.col(f"`{c}`").alias(c + suffix) for c in df.columns])
+    return df.selectExpr(*[f"{quote(c)} AS {quote(c + suffix)}" for c in df.columns])

@@ -31,9 +31,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dugout.functions.forecast import encode_wind_effect
-from dugout.functions.games import on_run_date, override_current_weather, resolve_batting_side, resolve_venue
-from dugout.functions.text import clean_feature, clean_number, clean_numeric, parse_iso_date, parse_log_date
+from dugout.functions.forecast import WIND_IN, WIND_OUT
+from dugout.functions.games import on_run_date, resolve_batting_side, resolve_venue
+from dugout.functions.text import (
+    clean_feature,
+    clean_feature_sql,
+    clean_number_sql,
+    clean_numeric_sql,
+    parse_iso_date,
+    parse_log_date,
+    quote,
+)
 from dugout.operators.columns import namespace_columns
 from dugout.operators.impute import fill_with_means
 from dugout.operators.splits import stack_splits
@@ -257,26 +265,26 @@ def join_all_sources(inputs: FlattenInputs, options: FlattenOptions = FlattenOpt
     return with_forecast(g, inputs.weather_today, options.forecast_by_date)
 
 
-def weather_features(joined: DataFrame, run_date, keep_sign: bool = False) -> dict:
-    """Temperature, wind speed and wind effect, taken from the forecast on the run date.
+def weather_features_sql(run_date, keep_sign: bool = False) -> dict:
+    """SQL for temperature, wind speed, wind effect and prior ADI.
 
     On the run date the forecast wins even when missing (the value is then
     imputed later); on other dates the logged text is cleaned.  The wind
     effect is encoded (-1, 0, 1) and then cleaned like every feature, so
     without ``keep_sign`` wind blowing in reads the same as blowing out.
     """
-    temp = override_current_weather(
-        "game_date", run_date, clean_numeric("temp", keep_sign), F.col("temp_wt").cast(T.DoubleType())
-    )
-    speed = override_current_weather(
-        "game_date", run_date, clean_numeric("w_speed", keep_sign), F.col("w_speed_wt").cast(T.DoubleType())
-    )
-    direction = encode_wind_effect(override_current_weather("game_date", run_date, "w_dir", "w_dir_wt"))
+    today = f"coalesce(game_date = DATE'{run_date}', false)"
+    out = ", ".join("'" + w + "'" for w in WIND_OUT)
+    into = ", ".join("'" + w + "'" for w in WIND_IN)
+    temp = f"CASE WHEN {today} THEN CAST(temp_wt AS DOUBLE) ELSE {clean_numeric_sql('temp', keep_sign)} END"
+    speed = f"CASE WHEN {today} THEN CAST(w_speed_wt AS DOUBLE) ELSE {clean_numeric_sql('w_speed', keep_sign)} END"
+    direction = f"CASE WHEN {today} THEN w_dir_wt ELSE w_dir END"
+    effect = f"CASE WHEN {direction} IN ({out}) THEN 1.0D WHEN {direction} IN ({into}) THEN -1.0D ELSE 0.0D END"
     return {
-        "temp": clean_number(temp, keep_sign),
-        "w_speed": clean_number(speed, keep_sign),
-        "w_dir": clean_number(direction, keep_sign),
-        "prior_adi": clean_number("prior_adi", keep_sign),
+        "temp": clean_number_sql(temp, keep_sign),
+        "w_speed": clean_number_sql(speed, keep_sign),
+        "w_dir": clean_number_sql(effect, keep_sign),
+        "prior_adi": clean_number_sql("prior_adi", keep_sign),
     }
 
 
@@ -286,14 +294,12 @@ def enrich_batter_games(
     """Joined hitter games with the 122 features cleaned to doubles, not imputed."""
     joined = join_all_sources(inputs, options)
     types = {f.name: f.dataType for f in joined.schema.fields}
-    weather = weather_features(joined, run_date, options.keep_sign)
+    weather = weather_features_sql(run_date, options.keep_sign)
     features = [
-        (weather[c] if c in weather else clean_feature(F.col(c), types[c], options.keep_sign)).alias(c)
+        f"{weather[c] if c in weather else clean_feature_sql(quote(c), types[c], options.keep_sign)} AS {quote(c)}"
         for c in FEATURE_COLUMNS
     ]
-    ids = [F.col(c) for c in ID_COLUMNS]
-    keys = [F.col(c) for c in ENRICHED_KEYS]
-    return joined.select(*ids, *keys, *features)
+    return joined.selectExpr(*[quote(c) for c in ID_COLUMNS + ENRICHED_KEYS], *features)
 
 
 def impute_features(enriched: DataFrame) -> DataFrame:
