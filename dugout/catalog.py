@@ -23,7 +23,11 @@ class Catalog:
         return f"{self.root}/{name}{self.suffix}"
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        """The table with its declared schema when it has one (no schema inference)."""
+        reader = self.spark.read
+        if name in TABLE_SCHEMAS:
+            reader = reader.schema(TABLE_SCHEMAS[name])
+        return reader.parquet(self.path(name))
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.table(name)

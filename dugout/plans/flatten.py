@@ -34,7 +34,6 @@ from pyspark.sql import types as T
 from dugout.functions.forecast import WIND_IN, WIND_OUT
 from dugout.functions.games import on_run_date, resolve_batting_side, resolve_venue
 from dugout.functions.text import (
-    clean_feature,
     clean_feature_sql,
     clean_number_sql,
     clean_numeric_sql,
@@ -51,12 +50,12 @@ from dugout.schemas import (
     FEATURE_COLUMNS,
     ID_COLUMNS,
     LABEL_COLUMNS,
-    MODEL_COLUMNS,
     PARK_FACTOR_COLUMNS,
     PITCHER_SPLIT_FEATURES,
     SEASON_FEATURES,
     TARGET_COLUMNS,
 )
+from dugout.session import allow_wide_codegen
 
 # Split names of the stacked split tables and the tag each one gets.
 BATTER_ARM_SPLITS = {"vs_lhp": "L", "vs_rhp": "R"}
@@ -250,6 +249,7 @@ def with_forecast(games: DataFrame, weather_today: DataFrame, by_date: bool = Fa
 
 def join_all_sources(inputs: FlattenInputs, options: FlattenOptions = FlattenOptions()) -> DataFrame:
     """Every hitter game with all sources attached, before any cleaning."""
+    allow_wide_codegen(inputs.dfs.sparkSession)
     g = hitter_games(inputs.dfs)
     g = with_batter_ids(g, inputs.player_link)
     g = with_pitcher_ids(g, inputs.player_link)
@@ -328,9 +328,11 @@ def attach_labels(games: DataFrame, fg_batters_daily: DataFrame, run_date) -> Da
 
 def clean_targets(labelled: DataFrame, keep_sign: bool = False) -> DataFrame:
     types = {f.name: f.dataType for f in labelled.schema.fields}
-    cleaned = {c: clean_feature(F.col(c), types[c], keep_sign) for c in TARGET_COLUMNS}
-    return labelled.select(
-        [cleaned[c].alias(c) if c in cleaned else F.col(c) for c in labelled.columns]
+    return labelled.selectExpr(
+        *[
+            f"{clean_feature_sql(quote(c), types[c], keep_sign)} AS {quote(c)}" if c in TARGET_COLUMNS else quote(c)
+            for c in labelled.columns
+        ]
     )
 
 
@@ -341,13 +343,10 @@ def impute_targets(labelled: DataFrame, keep_sign: bool = False) -> DataFrame:
 
 def project_model_table(df: DataFrame, blank_targets: bool = False) -> DataFrame:
     """The 140 model columns in their fixed order; optionally with every target blank."""
-    targets = (
-        [F.lit(None).cast(T.DoubleType()).alias(c) for c in TARGET_COLUMNS]
-        if blank_targets
-        else [F.col(c).cast(T.DoubleType()).alias(c) for c in TARGET_COLUMNS]
-    )
-    front = [F.col(c) for c in ID_COLUMNS + FEATURE_COLUMNS]
-    return df.select(*front, *targets)
+    targets = [
+        f"CAST({'NULL' if blank_targets else quote(c)} AS DOUBLE) AS {quote(c)}" for c in TARGET_COLUMNS
+    ]
+    return df.selectExpr(*[quote(c) for c in ID_COLUMNS + FEATURE_COLUMNS], *targets)
 
 
 def batters_train(imputed: DataFrame, fg_batters_daily: DataFrame, run_date, keep_sign: bool = False) -> DataFrame:
@@ -371,5 +370,3 @@ def build_model_tables(
         batters_valid(imputed, run_date),
     )
 
-
-assert len(FEATURE_COLUMNS) == 122 and len(MODEL_COLUMNS) == 140

@@ -50,3 +50,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared checkpoint folder."""
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+# The flatten carries about 300 columns through its joins and emits 140;
+# Spark's default limit of 100 fields per whole-stage-codegen stage would
+# make every stage of it fall back to slower per-operator evaluation.
+WIDE_CODEGEN_FIELDS = 1000
+
+
+def allow_wide_codegen(spark: SparkSession, fields: int = WIDE_CODEGEN_FIELDS) -> None:
+    """Raise ``spark.sql.codegen.maxFields`` to at least ``fields`` for wide jobs."""
+    current = int(spark.conf.get("spark.sql.codegen.maxFields", "100"))
+    if current < fields:
+        spark.conf.set("spark.sql.codegen.maxFields", str(fields))
