@@ -43,6 +43,7 @@ from dugout.functions.text import (
 )
 from dugout.operators.columns import namespace_columns
 from dugout.operators.impute import fill_with_means
+from dugout.operators.partitions import spread
 from dugout.operators.splits import stack_splits
 from dugout.schemas import (
     BATTED_BALL_FEATURES,
@@ -247,20 +248,52 @@ def with_forecast(games: DataFrame, weather_today: DataFrame, by_date: bool = Fa
     return games.join(forecasts(weather_today, by_date), cond, "left")
 
 
-def join_all_sources(inputs: FlattenInputs, options: FlattenOptions = FlattenOptions()) -> DataFrame:
-    """Every hitter game with all sources attached, before any cleaning."""
+def clean_statistics(df: DataFrame, columns, keep_sign: bool = False) -> DataFrame:
+    """Clean the named feature columns of a statistics table to doubles, other columns unchanged.
+
+    Cleaning is a pure function of each value, so cleaning a dimension before
+    the join gives the same features as cleaning every joined row, at a cost
+    that follows the dimension's size rather than the game log's.
+    """
+    types = {f.name: f.dataType for f in df.schema.fields}
+    wanted = set(columns)
+    return df.selectExpr(
+        *[
+            f"{clean_feature_sql(quote(c), types[c], keep_sign)} AS {quote(c)}" if c in wanted else quote(c)
+            for c in df.columns
+        ]
+    )
+
+
+def join_all_sources(
+    inputs: FlattenInputs, options: FlattenOptions = FlattenOptions(), clean: bool = False
+) -> DataFrame:
+    """Every hitter game with all sources attached.
+
+    With ``clean`` the statistics tables' features are cleaned to doubles
+    before they are joined.
+    """
     allow_wide_codegen(inputs.dfs.sparkSession)
-    g = hitter_games(inputs.dfs)
+    batters, splits, tracking = inputs.fg_batters, inputs.fg_batter_splits, inputs.statcast_batters
+    factors, pitchers = inputs.park_factor, inputs.fg_pitcher_splits
+    if clean:
+        keep = options.keep_sign
+        batters = clean_statistics(batters, SEASON_FEATURES, keep)
+        splits = clean_statistics(splits, BATTER_SPLIT_FEATURES, keep)
+        tracking = clean_statistics(tracking, BATTED_BALL_FEATURES, keep)
+        factors = clean_statistics(factors, PARK_FACTOR_COLUMNS, keep)
+        pitchers = clean_statistics(pitchers, PITCHER_SPLIT_FEATURES, keep)
+    g = spread(hitter_games(inputs.dfs))
     g = with_batter_ids(g, inputs.player_link)
     g = with_pitcher_ids(g, inputs.player_link)
     g = with_venue(g, inputs.team_link)
-    g = with_season_stats(g, inputs.fg_batters)
-    g = with_batter_arm_split(g, inputs.fg_batter_splits)
-    g = with_home_away_split(g, inputs.fg_batter_splits)
-    g = with_batted_ball(g, inputs.statcast_batters)
+    g = with_season_stats(g, batters)
+    g = with_batter_arm_split(g, splits)
+    g = with_home_away_split(g, splits)
+    g = with_batted_ball(g, tracking)
     g = with_batting_side(g)
-    g = with_park_factors(g, inputs.park_factor)
-    g = with_pitcher_side_split(g, inputs.fg_pitcher_splits)
+    g = with_park_factors(g, factors)
+    g = with_pitcher_side_split(g, pitchers)
     g = with_game_date(g)
     return with_forecast(g, inputs.weather_today, options.forecast_by_date)
 
@@ -292,13 +325,9 @@ def enrich_batter_games(
     inputs: FlattenInputs, run_date, options: FlattenOptions = FlattenOptions()
 ) -> DataFrame:
     """Joined hitter games with the 122 features cleaned to doubles, not imputed."""
-    joined = join_all_sources(inputs, options)
-    types = {f.name: f.dataType for f in joined.schema.fields}
+    joined = join_all_sources(inputs, options, clean=True)
     weather = weather_features_sql(run_date, options.keep_sign)
-    features = [
-        f"{weather[c] if c in weather else clean_feature_sql(quote(c), types[c], options.keep_sign)} AS {quote(c)}"
-        for c in FEATURE_COLUMNS
-    ]
+    features = [f"{weather[c]} AS {quote(c)}" if c in weather else quote(c) for c in FEATURE_COLUMNS]
     return joined.selectExpr(*[quote(c) for c in ID_COLUMNS + ENRICHED_KEYS], *features)
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dugout.operators.partitions import spread
 from dugout.schemas import DFS_COLUMNS, PAYLOADS_SCHEMA, STAT_EXPORT_TABLES
 
 # Markers of the salary page's semicolon section.
@@ -134,8 +135,12 @@ def reject_reason(source_table, text) -> Column:
 
 
 def classify_payloads(payloads: DataFrame) -> DataFrame:
-    """Decoded payloads with their quarantine ``reason`` (NULL for parseable ones)."""
-    decoded = decode_payloads(payloads)
+    """Decoded payloads with their quarantine ``reason`` (NULL for parseable ones).
+
+    Parsing cost follows payload size, so a payload table scanned by fewer
+    tasks than cores is spread first.
+    """
+    decoded = decode_payloads(spread(payloads))
     return decoded.withColumn("reason", reject_reason("source_table", "text"))
 
 
