@@ -16,7 +16,6 @@ from dugout.functions import forecast as fc
 from dugout.functions.forecast import encode_wind_effect
 from dugout.functions.games import override_current_weather, resolve_batting_side, resolve_venue
 from dugout.functions.text import (
-    clean_feature,
     clean_numeric,
     invert_name,
     normalize_key,
@@ -27,6 +26,7 @@ from dugout.functions.text import repair_delimiters as repair
 from dugout.operators.columns import bind_columns, namespace_columns
 from dugout.operators.impute import fill_with_means
 from dugout.operators.order import with_position
+from dugout.operators.partitions import spread
 from dugout.operators.splits import stack_splits, tag_by_run_date
 from dugout.plans import audit as au
 from dugout.plans import daily
@@ -76,20 +76,15 @@ def todays_hitters_season_stats(spark: SparkSession, root: str, run_date: str =
     """Today's hitters with their season statistics, gaps filled by the mean.
 
     The smallest complete slice of the flatten: hitter games, crosswalk, season
-    statistics, cleaning, mean imputation over all dates, then today's rows.
+    statistics (cleaned on the dimension side), mean imputation over all
+    dates, then today's rows.
     """
     cat = _catalog(spark, root)
-    g = fl.with_batter_ids(fl.hitter_games(cat.table("dfs")), cat.table("player_link"))
-    g = fl.with_season_stats(g, cat.table("fg_batters"))
+    season = fl.clean_statistics(cat.table("fg_batters"), SEASON_FEATURES)
+    g = fl.with_batter_ids(spread(fl.hitter_games(cat.table("dfs"))), cat.table("player_link"))
+    g = fl.with_season_stats(g, season)
     feats = [c + "_b" for c in SEASON_FEATURES]
-    types = {f.name: f.dataType for f in g.schema.fields}
-    g = g.select(
-        "name_first_last",
-        "team",
-        parse_log_date("game_date").alias("game_date"),
-        "fg_id",
-        *[clean_feature(F.col(c), types[c]).alias(c) for c in feats],
-    )
+    g = g.select("name_first_last", "team", parse_log_date("game_date").alias("game_date"), "fg_id", *feats)
     g = fill_with_means(g, feats)
     return g.where(fl.on_run_date("game_date", run_date))
 

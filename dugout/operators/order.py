@@ -7,6 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# monotonically_increasing_id() puts the partition index above bit 33 and the
+# row's index inside its partition below it.
+_ROW_BITS = 33
+
 
 def with_position(
     df: DataFrame, order: Sequence[Column], position: str = "pos", partitions: int | None = None
@@ -15,25 +19,26 @@ def with_position(
 
     A window over the whole table would move every row into one task.
     Instead the rows are range-partitioned on the sort keys (equal keys land
-    in the same partition, partitions follow key order), numbered inside each
-    partition, and shifted by the row counts of the partitions before it.
-    Only the per-partition counts, one row per partition, travel to a single
-    task.
+    in the same partition and partitions follow key order) and sorted inside
+    each partition, so a row's position is its index inside its partition
+    plus the row counts of the partitions before it.  Only the per-partition
+    counts, one row per partition, meet in a single task; the output keeps
+    the global order.
     """
     order = list(order)
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ranged = df.repartitionByRange(n, *order).withColumn("__part", F.spark_partition_id())
-    local = ranged.withColumn(
-        "__local", F.row_number().over(Window.partitionBy("__part").orderBy(*order))
+    ranged = (
+        df.repartitionByRange(n, *order)
+        .sortWithinPartitions(*order)
+        .withColumn("__part", F.spark_partition_id())
+        .withColumn("__local", F.monotonically_increasing_id() - F.shiftleft(F.col("__part").cast("bigint"), _ROW_BITS))
     )
     counts = ranged.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
     offsets = counts.select(
-        "__part",
-        (F.sum("__n").over(Window.orderBy("__part")) - F.col("__n")).alias("__offset"),
+        "__part", (F.sum("__n").over(Window.orderBy("__part")) - F.col("__n")).alias("__offset")
     )
     return (
-        local.join(F.broadcast(offsets), "__part")
-        .withColumn(position, (F.col("__offset") + F.col("__local")).cast("bigint"))
+        ranged.join(F.broadcast(offsets), "__part")
+        .withColumn(position, (F.col("__offset") + F.col("__local") + 1).cast("bigint"))
         .drop("__part", "__local", "__offset")
-        .orderBy(F.col(position))
     )
