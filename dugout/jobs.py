@@ -29,6 +29,7 @@ from dugout.operators.order import with_position
 from dugout.operators.partitions import spread
 from dugout.operators.splits import stack_splits, tag_by_run_date
 from dugout.plans import audit as au
+from dugout.plans import betting as bet
 from dugout.plans import daily
 from dugout.plans import flatten as fl
 from dugout.plans import ingest as ing
@@ -562,3 +563,11 @@ def score_today_batters(spark: SparkSession, root: str, run_date: str = DEFAULT_
     inputs = fl.FlattenInputs.from_catalog(_catalog(spark, root))
     train, valid = fl.build_model_tables(inputs, run_date)
     return sc.score_batters(train, valid)
+
+
+def hitter_betting_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every hitter game with its club's betting line for that day, parsed from the landed payloads."""
+    lines = bl.betting_lines(_classified(spark, root))
+    latest = bet.latest_lines(lines, _payloads(spark, root))
+    games = fl.with_game_date(_hitters(spark, root)).select("guru_id", "game_date", "game_num", "team")
+    return bet.with_betting_lines(games, latest)

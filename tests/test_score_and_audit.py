@@ -68,3 +68,30 @@ def test_audit_reports_unnamed_links_and_lines_up_namesakes(spark):
     ]
     report = [tuple(r) for r in au.missing_links(au.reconcile_by_name(found)).collect()]
     assert report == [("Bo Baker", 2, None), ("Cy Cole", 3, "f9"), ("Cy Cole", 4, "f9"), ("Di Dunn", None, None), ("olo Sol", 7, None)]
+
+
+def test_betting_lines_take_the_latest_fetch_and_never_multiply_games(spark):
+    import datetime
+
+    from dugout.plans.betting import latest_lines, with_betting_lines
+
+    day = datetime.date(2026, 9, 26)
+    lines = spark.createDataFrame(
+        [
+            ("old", 1, "AAA", day, -1.5, -140, 8.5, 4.6, None),
+            ("new", 1, "AAA", day, 1.5, 120, 9.0, 5.0, 0.2),
+            ("new", 2, "BBB", day, -1.5, -110, 9.0, 4.0, None),
+        ],
+        "payload_id string, record_no int, team string, today date, line double, moneyline int, "
+        "over_under double, projected_runs double, projected_runs_change double",
+    )
+    payloads = spark.createDataFrame(
+        [("old", datetime.datetime(2026, 9, 26, 8)), ("new", datetime.datetime(2026, 9, 26, 9))],
+        "payload_id string, landed_at timestamp_ntz",
+    )
+    games = spark.createDataFrame(
+        [(1, "aaa", day), (2, "aaa", day), (3, "ccc", day), (4, "aaa", datetime.date(2026, 9, 25))],
+        "guru_id long, team string, game_date date",
+    )
+    got = sorted(tuple(r) for r in with_betting_lines(games, latest_lines(lines, payloads)).select("guru_id", "line", "moneyline").collect())
+    assert got == [(1, 1.5, 120), (2, 1.5, 120), (3, None, None), (4, None, None)]
