@@ -85,3 +85,28 @@ def test_ingested_tables_are_all_written(spark, batch):
     root, _ = batch
     for table in INGESTED_TABLES:
         assert os.path.isdir(f"{root}/tables/{table}")
+
+
+def test_daily_run_restarted_after_a_stop_equals_one_clean_run(spark, tmp_path):
+    from dugout.plans import audit as au
+    from dugout.plans import flatten as fl
+    from dugout.plans.daily import daily_run
+
+    cat = Catalog(spark, f"{data_dir()}/sf0.01")
+    payloads = cat.table("payloads")
+    run_date = "2026-09-27"
+
+    def run(out):
+        return daily_run(payloads, fl.FlattenInputs.from_catalog(cat), au.audit_tables(cat), out, run_date)
+
+    clean, restarted = str(tmp_path / "clean"), str(tmp_path / "restarted")
+    want = [tuple(r) for r in run(clean).collect()]
+    # A stop after the ingest step: only the ingest's versions exist, then the whole day runs again.
+    day = payloads.where(F.col("run_date") == run_date)
+    ingest_all(day, f"{restarted}/tables", str(tmp_path / "stage"))
+    got = [tuple(r) for r in run(restarted).collect()]
+    assert got == want
+    for table in ["batters_train", "batters_valid", "missing_links", "tables/dfs", "tables/weather_today"]:
+        a = spark.read.parquet(f"{clean}/{table}")
+        b = spark.read.parquet(f"{restarted}/{table}")
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
