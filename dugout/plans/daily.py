@@ -34,7 +34,7 @@ def flatten_batters(
     """
     enriched = fl.enrich_batter_games(inputs, run_date, options).checkpoint(eager=True)
     imputed = fl.impute_features(enriched)
-    train = fl.batters_train(imputed, inputs.fg_batters_daily, run_date, options.keep_sign)
+    train = fl.batters_train(imputed, inputs.fg_batters_daily, run_date, options.keep_sign, options.null_safe)
     valid = fl.batters_valid(imputed, run_date)
     write_dated(train, f"{out_root}/batters_train", run_date)
     write_dated(valid, f"{out_root}/batters_valid", run_date)

@@ -93,10 +93,14 @@ class FlattenOptions:
         earliest game of a doubleheader (by default the forecast matches on
         the venue alone, so past games get today's forecast and a venue with
         two forecasts doubles its rows).
+    null_safe: let missing join keys match each other, as an in-memory
+        merge does (by default a NULL key never matches).  The park side and
+        label date comparisons stay strict either way.
     """
 
     keep_sign: bool = False
     forecast_by_date: bool = False
+    null_safe: bool = False
 
 
 @dataclass(frozen=True)
@@ -145,55 +149,59 @@ def crosswalk(player_link: DataFrame) -> DataFrame:
     return player_link.select("mlb_id", "fg_id", "dk_name")
 
 
-def with_batter_ids(games: DataFrame, player_link: DataFrame) -> DataFrame:
+def key_equal(left: str, right: str, null_safe: bool = False):
+    """Join-key equality; with ``null_safe`` two NULL keys are equal."""
+    return F.col(left).eqNullSafe(F.col(right)) if null_safe else F.col(left) == F.col(right)
+
+
+def with_batter_ids(games: DataFrame, player_link: DataFrame, null_safe: bool = False) -> DataFrame:
     """Add the batter's text id and fantasy-site name by numeric player id."""
-    return games.join(crosswalk(player_link), "mlb_id", "left")
+    link = crosswalk(player_link).withColumnRenamed("mlb_id", "mlb_id_link")
+    return games.join(link, key_equal("mlb_id", "mlb_id_link", null_safe), "left").drop("mlb_id_link")
 
 
-def with_pitcher_ids(games: DataFrame, player_link: DataFrame) -> DataFrame:
+def with_pitcher_ids(games: DataFrame, player_link: DataFrame, null_safe: bool = False) -> DataFrame:
     """Add the opposing pitcher's crosswalk entry as ``*_pl``."""
     link = namespace_columns(crosswalk(player_link), "_pl")
-    return games.join(link, F.col("oppt_pitch_mlb_id") == F.col("mlb_id_pl"), "left")
+    return games.join(link, key_equal("oppt_pitch_mlb_id", "mlb_id_pl", null_safe), "left")
 
 
-def with_venue(games: DataFrame, team_link: DataFrame) -> DataFrame:
+def with_venue(games: DataFrame, team_link: DataFrame, null_safe: bool = False) -> DataFrame:
     """Resolve the hosting club's code and add its park and forecast names."""
     games = games.withColumn("team_guru", resolve_venue("h_a", "team", "oppt"))
-    venues = team_link.select("team_guru", "team_park", "team_weather")
-    return games.join(venues, "team_guru", "left")
+    venues = team_link.select(F.col("team_guru").alias("team_guru_link"), "team_park", "team_weather")
+    return games.join(venues, key_equal("team_guru", "team_guru_link", null_safe), "left").drop("team_guru_link")
 
 
-def with_season_stats(games: DataFrame, fg_batters: DataFrame) -> DataFrame:
+def with_season_stats(games: DataFrame, fg_batters: DataFrame, null_safe: bool = False) -> DataFrame:
     """Add the 33 season statistics as ``*_b`` through the text player id."""
     season = namespace_columns(fg_batters.select(*SEASON_FEATURES, "fg_id"), "_b")
-    return games.join(season, F.col("fg_id") == F.col("fg_id_b"), "left")
+    return games.join(season, key_equal("fg_id", "fg_id_b", null_safe), "left")
 
 
-def with_batter_arm_split(games: DataFrame, batter_splits: DataFrame) -> DataFrame:
+def with_batter_arm_split(games: DataFrame, batter_splits: DataFrame, null_safe: bool = False) -> DataFrame:
     """Add the batter's split against the opposing starter's arm as ``*_bh``."""
     stacked = stack_splits(batter_splits, BATTER_ARM_SPLITS, "oppt_pitch_hand")
     split = namespace_columns(
         stacked.select(*BATTER_SPLIT_FEATURES, "fg_id", "oppt_pitch_hand"), "_bh"
     )
-    cond = (F.col("fg_id") == F.col("fg_id_bh")) & (
-        F.col("oppt_pitch_hand") == F.col("oppt_pitch_hand_bh")
-    )
+    cond = key_equal("fg_id", "fg_id_bh", null_safe) & key_equal("oppt_pitch_hand", "oppt_pitch_hand_bh", null_safe)
     return games.join(split, cond, "left")
 
 
-def with_home_away_split(games: DataFrame, batter_splits: DataFrame) -> DataFrame:
+def with_home_away_split(games: DataFrame, batter_splits: DataFrame, null_safe: bool = False) -> DataFrame:
     """Upper-case ``h_a`` and add the matching home or away split as ``*_ha``."""
     games = games.withColumn("h_a", F.upper("h_a"))
     stacked = stack_splits(batter_splits, HOME_AWAY_SPLITS, "h_a")
     split = namespace_columns(stacked.select(*BATTER_SPLIT_FEATURES, "fg_id", "h_a"), "_ha")
-    cond = (F.col("fg_id") == F.col("fg_id_ha")) & (F.col("h_a") == F.col("h_a_ha"))
+    cond = key_equal("fg_id", "fg_id_ha", null_safe) & key_equal("h_a", "h_a_ha", null_safe)
     return games.join(split, cond, "left")
 
 
-def with_batted_ball(games: DataFrame, statcast: DataFrame) -> DataFrame:
+def with_batted_ball(games: DataFrame, statcast: DataFrame, null_safe: bool = False) -> DataFrame:
     """Add 12 batted-ball tracking statistics as ``*_sc`` by numeric id."""
     tracking = namespace_columns(statcast.select(*BATTED_BALL_FEATURES, "mlb_id"), "_sc")
-    return games.join(tracking, F.col("mlb_id") == F.col("mlb_id_sc"), "left")
+    return games.join(tracking, key_equal("mlb_id", "mlb_id_sc", null_safe), "left")
 
 
 def with_batting_side(games: DataFrame) -> DataFrame:
@@ -201,7 +209,7 @@ def with_batting_side(games: DataFrame) -> DataFrame:
     return games.withColumn("bat_hand", resolve_batting_side("hand", "oppt_pitch_hand"))
 
 
-def with_park_factors(games: DataFrame, park_factor: DataFrame) -> DataFrame:
+def with_park_factors(games: DataFrame, park_factor: DataFrame, null_safe: bool = False) -> DataFrame:
     """Add the park's nine factors for the batting side as ``*_pf``.
 
     An inner join: games at an unknown park, at a park without factors, or by
@@ -210,17 +218,17 @@ def with_park_factors(games: DataFrame, park_factor: DataFrame) -> DataFrame:
     factors = namespace_columns(
         park_factor.select("team", "side", *PARK_FACTOR_COLUMNS), "_pf"
     ).withColumn("side_letter_pf", F.substring("side_pf", 1, 1))
-    cond = (F.col("team_park") == F.col("team_pf")) & (F.col("bat_hand") == F.col("side_letter_pf"))
+    cond = key_equal("team_park", "team_pf", null_safe) & (F.col("bat_hand") == F.col("side_letter_pf"))
     return games.join(factors, cond, "inner")
 
 
-def with_pitcher_side_split(games: DataFrame, pitcher_splits: DataFrame) -> DataFrame:
+def with_pitcher_side_split(games: DataFrame, pitcher_splits: DataFrame, null_safe: bool = False) -> DataFrame:
     """Add the opposing pitcher's split against hitters of this side as ``*_ph``."""
     stacked = stack_splits(pitcher_splits, PITCHER_SIDE_SPLITS, "oppt_bat_hand")
     split = namespace_columns(
         stacked.select(*PITCHER_SPLIT_FEATURES, "fg_id", "oppt_bat_hand"), "_ph"
     )
-    cond = (F.col("fg_id_pl") == F.col("fg_id_ph")) & (F.col("bat_hand") == F.col("oppt_bat_hand_ph"))
+    cond = key_equal("fg_id_pl", "fg_id_ph", null_safe) & key_equal("bat_hand", "oppt_bat_hand_ph", null_safe)
     return games.join(split, cond, "left")
 
 
@@ -240,9 +248,11 @@ def forecasts(weather_today: DataFrame, by_date: bool = False) -> DataFrame:
     return namespace_columns(weather, "_wt")
 
 
-def with_forecast(games: DataFrame, weather_today: DataFrame, by_date: bool = False) -> DataFrame:
+def with_forecast(
+    games: DataFrame, weather_today: DataFrame, by_date: bool = False, null_safe: bool = False
+) -> DataFrame:
     """Add the venue's forecast as ``*_wt``; by default matched on the venue alone."""
-    cond = F.col("team_weather") == F.col("team_wt")
+    cond = key_equal("team_weather", "team_wt", null_safe)
     if by_date:
         cond = cond & (F.col("game_date") == F.col("today_wt"))
     return games.join(forecasts(weather_today, by_date), cond, "left")
@@ -283,19 +293,20 @@ def join_all_sources(
         tracking = clean_statistics(tracking, BATTED_BALL_FEATURES, keep)
         factors = clean_statistics(factors, PARK_FACTOR_COLUMNS, keep)
         pitchers = clean_statistics(pitchers, PITCHER_SPLIT_FEATURES, keep)
+    ns = options.null_safe
     g = spread(hitter_games(inputs.dfs))
-    g = with_batter_ids(g, inputs.player_link)
-    g = with_pitcher_ids(g, inputs.player_link)
-    g = with_venue(g, inputs.team_link)
-    g = with_season_stats(g, batters)
-    g = with_batter_arm_split(g, splits)
-    g = with_home_away_split(g, splits)
-    g = with_batted_ball(g, tracking)
+    g = with_batter_ids(g, inputs.player_link, ns)
+    g = with_pitcher_ids(g, inputs.player_link, ns)
+    g = with_venue(g, inputs.team_link, ns)
+    g = with_season_stats(g, batters, ns)
+    g = with_batter_arm_split(g, splits, ns)
+    g = with_home_away_split(g, splits, ns)
+    g = with_batted_ball(g, tracking, ns)
     g = with_batting_side(g)
-    g = with_park_factors(g, factors)
-    g = with_pitcher_side_split(g, pitchers)
+    g = with_park_factors(g, factors, ns)
+    g = with_pitcher_side_split(g, pitchers, ns)
     g = with_game_date(g)
-    return with_forecast(g, inputs.weather_today, options.forecast_by_date)
+    return with_forecast(g, inputs.weather_today, options.forecast_by_date, ns)
 
 
 def weather_features_sql(run_date, keep_sign: bool = False) -> dict:
@@ -342,7 +353,7 @@ def box_score_labels(fg_batters_daily: DataFrame) -> DataFrame:
     return namespace_columns(daily, "_bd").withColumn("label_date_bd", parse_iso_date("game_date_bd"))
 
 
-def attach_labels(games: DataFrame, fg_batters_daily: DataFrame, run_date) -> DataFrame:
+def attach_labels(games: DataFrame, fg_batters_daily: DataFrame, run_date, null_safe: bool = False) -> DataFrame:
     """Past games (not on the run date) with their box-score line, matched on player and date.
 
     An inner join: unlabelled games are dropped.  The game number is not in
@@ -351,7 +362,7 @@ def attach_labels(games: DataFrame, fg_batters_daily: DataFrame, run_date) -> Da
     """
     past = games.where(~on_run_date("game_date", run_date))
     labels = box_score_labels(fg_batters_daily)
-    cond = (F.col("fg_id") == F.col("fg_id_bd")) & (F.col("game_date") == F.col("label_date_bd"))
+    cond = key_equal("fg_id", "fg_id_bd", null_safe) & (F.col("game_date") == F.col("label_date_bd"))
     return past.join(labels, cond, "inner")
 
 
@@ -378,9 +389,11 @@ def project_model_table(df: DataFrame, blank_targets: bool = False) -> DataFrame
     return df.selectExpr(*[quote(c) for c in ID_COLUMNS + FEATURE_COLUMNS], *targets)
 
 
-def batters_train(imputed: DataFrame, fg_batters_daily: DataFrame, run_date, keep_sign: bool = False) -> DataFrame:
+def batters_train(
+    imputed: DataFrame, fg_batters_daily: DataFrame, run_date, keep_sign: bool = False, null_safe: bool = False
+) -> DataFrame:
     """Labelled model table: past games, imputed features, cleaned and imputed targets."""
-    labelled = attach_labels(imputed, fg_batters_daily, run_date)
+    labelled = attach_labels(imputed, fg_batters_daily, run_date, null_safe)
     return project_model_table(impute_targets(labelled, keep_sign))
 
 
@@ -395,7 +408,7 @@ def build_model_tables(
     """Training and scoring tables from one enriched, imputed plan."""
     imputed = impute_features(enrich_batter_games(inputs, run_date, options))
     return (
-        batters_train(imputed, inputs.fg_batters_daily, run_date, options.keep_sign),
+        batters_train(imputed, inputs.fg_batters_daily, run_date, options.keep_sign, options.null_safe),
         batters_valid(imputed, run_date),
     )
 

@@ -149,3 +149,11 @@ def test_plan_has_no_python_evaluation_or_cartesian_product(spark, real_inputs):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_null_safe_option_lets_missing_ids_match(spark):
+    link = [dict(mlb_id=None, fg_id="x", dk_name="Nobody"), dict(mlb_id=201, fg_id="p1", dk_name="Pat")]
+    g = [game(mlb_id=None)]
+    strict = fl.enrich_batter_games(inputs(spark, g, link=link), RUN).collect()
+    loose = fl.enrich_batter_games(inputs(spark, g, link=link), RUN, fl.FlattenOptions(null_safe=True)).collect()
+    assert [r.fg_id for r in strict] == [None] and [r.fg_id for r in loose] == ["x"]
