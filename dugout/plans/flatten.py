@@ -29,7 +29,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from dugout.functions.forecast import WIND_IN, WIND_OUT
 from dugout.functions.games import on_run_date, resolve_batting_side, resolve_venue
