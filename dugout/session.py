@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -63,3 +65,15 @@ def allow_wide_codegen(spark: SparkSession, fields: int = WIDE_CODEGEN_FIELDS) -
     current = int(spark.conf.get("spark.sql.codegen.maxFields", "100"))
     if current < fields:
         spark.conf.set("spark.sql.codegen.maxFields", str(fields))
+
+
+def run_concurrently(actions: Sequence[Callable[[], object]], workers: int = 4) -> list:
+    """Run independent Spark actions from a few threads so their jobs share the cluster.
+
+    Each of the ingest's table writes is a small job; submitted one after
+    another, most executors idle while one table finishes.  Errors are
+    raised after every action has stopped.
+    """
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        futures = [pool.submit(action) for action in actions]
+        return [f.result() for f in futures]
