@@ -166,11 +166,6 @@ def test_betting_lines(spark, tables):
     assert spark_rows(got) == python_rows(want)
 
 
-def _after(text, marker, start=0):
-    i = text.find(marker, start)
-    return -1 if i < 0 else i + len(marker)
-
-
 def parse_block(block):
     """One forecast block by the format rules, or None when a required marker is missing."""
     at = block.find(" at ")
@@ -254,3 +249,31 @@ def test_forecast_pages(spark, tables):
 
 def test_run_dates_are_dates():
     assert isinstance(stored_payloads(f"{data_dir()}/sf0.001")[0][2], datetime.date)
+
+
+@pytest.mark.parametrize("tables", SETS)
+def test_salary_tables(spark, tables):
+    from dugout.sources import salary_table as sal
+
+    folder = f"{data_dir()}/{tables}"
+    ok = accepted_ids(spark, folder, ["draftkings", "fanduels"])
+    want = []
+    names = [f.name for f in TABLE_SCHEMAS["draftkings"].fields]
+    for pid, table, run_date, text in stored_payloads(folder):
+        if pid not in ok:
+            continue
+        start = text.find("semicolons(;)</P><hr><P>") + len("semicolons(;)</P><hr><P>")
+        section = text[start : text.find("<hr><center>Statistical", start)].replace(";;;;;", ";;;;")
+        for n, line in enumerate(lines_of(section)[1:], start=1):
+            fields = line.split(";")[: len(names)]
+            fields = fields + [None] * (len(names) - len(fields))
+            cells = []
+            for name, value, kind in zip(names, fields, kinds("draftkings")):
+                if name == "p_h":
+                    cells.append("p" if number(value) == 1.0 else "h")
+                else:
+                    cells.append(typed(value, kind))
+            want.append((pid, table, run_date, n, *cells))
+    got = sal.salary_rows(classify_payloads(Catalog(spark, folder).table("payloads")))
+    assert spark_rows(got) == python_rows(want)
+    assert want
