@@ -8,13 +8,15 @@ duplicate or lost versions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from dugout.plans import audit as au
 from dugout.plans import flatten as fl
 from dugout.plans.ingest import REJECTS_SCHEMA, REJECTS_TABLE, ingest_all
-from dugout.session import work_dir
+from dugout.session import run_concurrently, work_dir
 from dugout.sources.sinks import read_dated, write_dated
 
 
@@ -27,19 +29,31 @@ def flatten_batters(
     """Build both model tables in one job and store them as the run date's version.
 
     The enriched hitter games feed the feature means, the training table and
-    the scoring table, so they are computed once and checkpointed to the
-    shared checkpoint folder (which also cuts the lineage); the three
-    consumers then read the checkpoint.  Returns the row count of each
-    stored table.
+    the scoring table, so they are computed once and written as a Parquet
+    table under the shared checkpoint folder; that cuts the lineage, and
+    each consumer reads only the columns it needs.  Row counts are observed
+    while the tables are written, so no output is read again to count it.
+    Returns one row per table: joined games, training rows, scoring rows.
     """
-    enriched = fl.enrich_batter_games(inputs, run_date, options).checkpoint(eager=True)
-    imputed = fl.impute_features(enriched)
+    spark = inputs.dfs.sparkSession
+    stage = work_dir(spark, "enriched")
+    joined, train_seen, valid_seen = Observation(), Observation(), Observation()
+    rows = F.count(F.lit(1)).alias("rows")
+    fl.enrich_batter_games(inputs, run_date, options).observe(joined, rows).write.parquet(stage)
+    imputed = fl.impute_features(spark.read.parquet(stage))
     train = fl.batters_train(imputed, inputs.fg_batters_daily, run_date, options.keep_sign, options.null_safe)
     valid = fl.batters_valid(imputed, run_date)
-    write_dated(train, f"{out_root}/batters_train", run_date)
-    write_dated(valid, f"{out_root}/batters_valid", run_date)
-    spark = inputs.dfs.sparkSession
-    return stored_counts(spark, out_root, ["batters_train", "batters_valid"], run_date)
+    run_concurrently(
+        [
+            lambda: write_dated(train.observe(train_seen, rows), f"{out_root}/batters_train", run_date),
+            lambda: write_dated(valid.observe(valid_seen, rows), f"{out_root}/batters_valid", run_date),
+        ]
+    )
+    counts = [("joined_games", joined), ("batters_train", train_seen), ("batters_valid", valid_seen)]
+    return spark.createDataFrame(
+        [(name, datetime.date.fromisoformat(str(run_date)), seen.get["rows"]) for name, seen in counts],
+        "table string, run_date date, rows bigint",
+    )
 
 
 def stored_counts(spark: SparkSession, out_root: str, tables, run_date) -> DataFrame:
