@@ -15,13 +15,7 @@ from dugout.catalog import Catalog
 from dugout.functions import forecast as fc
 from dugout.functions.forecast import encode_wind_effect
 from dugout.functions.games import override_current_weather, resolve_batting_side, resolve_venue
-from dugout.functions.text import (
-    clean_numeric,
-    invert_name,
-    normalize_key,
-    parse_iso_date,
-    parse_log_date,
-)
+from dugout.functions.text import clean_numeric, invert_name, normalize_key, parse_iso_date, parse_log_date
 from dugout.functions.text import repair_delimiters as repair
 from dugout.operators.columns import bind_columns, namespace_columns
 from dugout.operators.impute import fill_with_means
@@ -34,17 +28,6 @@ from dugout.plans import daily
 from dugout.plans import flatten as fl
 from dugout.plans import ingest as ing
 from dugout.plans import score as sc
-from dugout.session import work_dir
-from dugout.sources.sinks import require_rows
-from dugout.streaming import payload_stream as ps
-from dugout.sources import betting_lines as bl
-from dugout.sources import game_log as gl
-from dugout.sources import payloads as pay
-from dugout.sources import salary_table as sal
-from dugout.sources import script_json as sj
-from dugout.sources import stat_export as se
-from dugout.sources import weather_page as wp
-from dugout.sources.catalog_scan import scan_table
 from dugout.schemas import (
     BATTED_BALL_FEATURES,
     BATTER_SPLIT_FEATURES,
@@ -55,6 +38,17 @@ from dugout.schemas import (
     SEASON_FEATURES,
     TABLE_SCHEMAS,
 )
+from dugout.session import work_dir
+from dugout.sources import betting_lines as bl
+from dugout.sources import game_log as gl
+from dugout.sources import payloads as pay
+from dugout.sources import salary_table as sal
+from dugout.sources import script_json as sj
+from dugout.sources import stat_export as se
+from dugout.sources import weather_page as wp
+from dugout.sources.catalog_scan import scan_table
+from dugout.sources.sinks import require_rows
+from dugout.streaming import payload_stream as ps
 
 # The run date the stored tables were built for.
 DEFAULT_RUN_DATE = "2026-09-27"
