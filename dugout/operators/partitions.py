@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import DataFrame
 
 
@@ -14,7 +15,10 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     far more partitions than cores, so for it this is a no-op and adds no
     shuffle; only a scan too narrow to use the cluster pays one small shuffle.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except (AttributeError, PySparkNotImplementedError):
+        # A Spark Connect session exposes neither; leave the plan as it is.
+        return df
+    return df.repartition(target) if partitions < target else df
