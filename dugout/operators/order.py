@@ -26,7 +26,7 @@ def with_position(
     the global order.
     """
     order = list(order)
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     ranged = (
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
