@@ -30,13 +30,19 @@ def read_snapshot(spark: SparkSession, path: str, fmt: str = "parquet") -> DataF
     return spark.read.format(fmt).load(path)
 
 
-def write_dated(df: DataFrame, path: str, run_date=None, column: str = "run_date") -> None:
+def write_dated(df: DataFrame, path: str, run_date=None, column: str = "run_date", rebalance: bool = False) -> None:
     """Store ``df`` as the run-date versions it holds (or as ``run_date`` when given).
 
-    Only the run dates present in the written rows are replaced.
+    Only the run dates present in the written rows are replaced.  With
+    ``rebalance`` the rows are first clustered by run date through Spark's
+    rebalance hint (adaptive execution splits a date that is too large), so
+    a write spanning many dates makes a few files per date rather than one
+    per task and date.
     """
     if run_date is not None:
         df = df.withColumn(column, F.lit(run_date).cast("date"))
+    if rebalance:
+        df = df.hint("rebalance", column)
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
