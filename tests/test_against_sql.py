@@ -46,7 +46,7 @@ JOBS = {
 }
 
 
-def test_every_reference_query_has_a_job():
+def test_every_sql_query_has_a_job():
     assert set(ORACLE_QUERIES) == set(JOBS)
 
 
