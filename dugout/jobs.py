@@ -113,19 +113,26 @@ def project_model_table(spark: SparkSession, root: str, run_date: str = DEFAULT_
 
 
 def flatten_counts(spark: SparkSession, root: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
-    """Sizes of the flatten: joined games, feature count, training rows and scoring rows."""
+    """Sizes of the flatten: joined games, feature count, training rows and scoring rows.
+
+    Imputation never changes a row count, so the joined and scoring counts
+    come from one aggregate over the enriched games and the training count
+    from the labelled games, without building the imputed tables.
+    """
     inputs = fl.FlattenInputs.from_catalog(_catalog(spark, root))
     enriched = fl.enrich_batter_games(inputs, run_date)
-    train, valid = fl.build_model_tables(inputs, run_date)
-
-    def count_of(df):
-        return df.agg(F.count(F.lit(1))).scalar()
-
+    sizes = enriched.agg(
+        F.struct(
+            F.count(F.lit(1)).alias("joined"),
+            F.count_if(fl.on_run_date("game_date", run_date)).alias("valid"),
+        )
+    ).scalar()
+    labelled = fl.attach_labels(enriched, inputs.fg_batters_daily, run_date)
     return spark.range(1).select(
-        count_of(enriched).cast("bigint").alias("joined_rows"),
+        sizes["joined"].cast("bigint").alias("joined_rows"),
         F.lit(len(FEATURE_COLUMNS)).cast("bigint").alias("features"),
-        count_of(train).cast("bigint").alias("train_rows"),
-        count_of(valid).cast("bigint").alias("valid_rows"),
+        labelled.agg(F.count(F.lit(1))).scalar().cast("bigint").alias("train_rows"),
+        sizes["valid"].cast("bigint").alias("valid_rows"),
     )
 
 
