@@ -105,20 +105,21 @@ def normalize_key(c) -> Column:
     return F.regexp_replace(_col(c).cast(T.StringType()), r"\.0$", "")
 
 
-def invert_name(c) -> Column:
+def invert_name(c, keep_without_comma: bool = False) -> Column:
     """'Last, First' to 'First Last', with the audit's exact positional rule.
 
     With ``a`` the 0-based position of the first comma, the result is the text
     from ``a + 2`` on, a space, then the text before ``a``.  With no comma the
     same rule reads ``a = -1``: the name without its first character, a space,
-    then the name without its last character.
+    then the name without its last character.  ``keep_without_comma=True``
+    returns such a name unchanged instead.
     """
     c = _col(c)
     comma = F.instr(c, ",")
     with_comma = F.concat(
         _substring_from(c, comma + 2), F.lit(" "), _substring_len(c, F.lit(1), comma - 1)
     )
-    without_comma = F.concat(
+    without_comma = c if keep_without_comma else F.concat(
         _substring_from(c, F.lit(2)), F.lit(" "), _substring_len(c, F.lit(1), F.length(c) - 1)
     )
     return F.when(comma > 0, with_comma).otherwise(without_comma)

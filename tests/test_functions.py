@@ -35,6 +35,11 @@ def test_invert_name_follows_the_positional_rule(spark):
     assert got == ["John Doe Jr.", "ohn Doe", "olo Sol", " ", None, "Åse Ødegaard"]
 
 
+def test_invert_name_can_keep_names_without_comma(spark):
+    got = values(spark, ["Doe, John", "Solo", None], lambda c: tx.invert_name(c, keep_without_comma=True))
+    assert got == ["John Doe", "Solo", None]
+
+
 def test_normalize_key_strips_one_trailing_zero(spark):
     assert values(spark, ["123.0", "sa123", "123", None, "1.0.0"], tx.normalize_key) == ["123", "sa123", "123", None, "1.0"]
 
