@@ -43,8 +43,14 @@ def find_unlinked(
     fg_pitchers: DataFrame,
     statcast_batters: DataFrame,
     player_link: DataFrame,
+    keep_names_without_comma: bool = False,
 ) -> DataFrame:
-    """Unlinked rows of the four sources as ``(source, name, mlb_id, fg_id)``, repeats kept."""
+    """Unlinked rows of the four sources as ``(source, name, mlb_id, fg_id)``, repeats kept.
+
+    Tracking names are turned from 'Last, First' into 'First Last';
+    ``keep_names_without_comma`` leaves a name with no comma as it is
+    instead of applying the positional rule to it.
+    """
     null_text = F.lit(None).cast(T.StringType())
     null_id = F.lit(None).cast(T.LongType())
     log = unlinked(dfs.select(F.col("name_first_last").alias("name"), "mlb_id"), player_link, "mlb_id")
@@ -58,7 +64,7 @@ def find_unlinked(
         .unionByName(
             trk.select(
                 F.lit("statcast_batters").alias("source"),
-                invert_name("name").alias("name"),
+                invert_name("name", keep_names_without_comma).alias("name"),
                 "mlb_id",
                 null_text.alias("fg_id"),
             )
