@@ -22,10 +22,6 @@ from pyspark.sql import types as T
 
 from dugout.functions.text import invert_name
 
-# The four audited sources: set name, id column kind.
-SOURCES = ("dfs", "fg_batters", "fg_pitchers", "statcast_batters")
-
-
 def unlinked(rows: DataFrame, player_link: DataFrame, key: str) -> DataFrame:
     """Rows whose crosswalk match on ``key`` is missing or has a NULL ``dk_name``.
 
