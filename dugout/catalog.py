@@ -32,6 +32,3 @@ class Catalog:
     def __getitem__(self, name: str) -> DataFrame:
         return self.table(name)
 
-
-def declared_columns(name: str) -> list[str]:
-    return [f.name for f in TABLE_SCHEMAS[name].fields]

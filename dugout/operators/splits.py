@@ -7,6 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dugout.functions.games import on_run_date
+
 
 def stack_splits(splits: DataFrame, tags: Mapping[str, str], tag_column: str, split_column: str = "split") -> DataFrame:
     """Keep the rows whose ``split`` is a key of ``tags`` and add ``tag_column``.
@@ -21,13 +23,8 @@ def stack_splits(splits: DataFrame, tags: Mapping[str, str], tag_column: str, sp
     )
 
 
-def is_run_date(game_date: Column, run_date) -> Column:
-    """Null-safe test that a parsed game date is the run date."""
-    return F.coalesce(game_date == F.lit(run_date).cast("date"), F.lit(False))
-
-
 def tag_by_run_date(df: DataFrame, game_date: Column, run_date, column: str = "split") -> DataFrame:
     """'valid' for rows played on the run date, 'train' for all others, future and unparseable dates included."""
     return df.withColumn(
-        column, F.when(is_run_date(game_date, run_date), F.lit("valid")).otherwise(F.lit("train"))
+        column, F.when(on_run_date(game_date, run_date), F.lit("valid")).otherwise(F.lit("train"))
     )

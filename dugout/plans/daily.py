@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from dugout.plans import audit as au
@@ -56,19 +56,6 @@ def flatten_batters(
     )
 
 
-def stored_counts(spark: SparkSession, out_root: str, tables, run_date) -> DataFrame:
-    parts = [
-        read_dated(spark, f"{out_root}/{t}", run_date).agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(t).alias("table"), F.lit(run_date).cast("date").alias("run_date"), F.col("rows").cast("bigint")
-        )
-        for t in tables
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def daily_run(
     payloads: DataFrame,
     inputs: fl.FlattenInputs,
