@@ -27,11 +27,20 @@ RECORD_SCHEMA = T.StructType(
 )
 
 
+def record_candidates(text) -> Column:
+    """Every brace-balanced object in the text, in order."""
+    text = F.col(text) if isinstance(text, str) else text
+    return F.regexp_extract_all(text, F.lit(_OBJECT), 0)
+
+
+def is_team_record(obj: Column) -> Column:
+    """A complete JSON object with a "team" key."""
+    return obj.rlike(_TEAM_KEY) & F.from_json(obj, RECORD_SCHEMA).isNotNull()
+
+
 def record_texts(text) -> Column:
     """Every complete JSON object in the text that has a "team" key, in order."""
-    text = F.col(text) if isinstance(text, str) else text
-    objects = F.regexp_extract_all(text, F.lit(_OBJECT), 0)
-    return F.filter(objects, lambda o: o.rlike(_TEAM_KEY) & F.from_json(o, RECORD_SCHEMA).isNotNull())
+    return F.filter(record_candidates(text), is_team_record)
 
 
 def betting_records(classified: DataFrame) -> DataFrame:

@@ -82,8 +82,8 @@ def reject_reason(source_table, text) -> Column:
     a tracking page without its array markers; betting lines with no
     complete record naming a team; a forecast page with no complete block.
     """
-    from dugout.sources.betting_lines import record_texts
-    from dugout.sources.weather_page import complete_blocks
+    from dugout.sources.betting_lines import is_team_record, record_candidates
+    from dugout.sources.weather_page import block_is_complete, split_blocks
 
     st = F.col(source_table) if isinstance(source_table, str) else source_table
     text = F.col(text) if isinstance(text, str) else text
@@ -125,8 +125,8 @@ def reject_reason(source_table, text) -> Column:
             (st == "statcast_batters") & (F.instr(script_tail, SCRIPT_ARRAY_END) == 0),
             F.lit("unterminated leaderboard array"),
         )
-        .when((st == "vegas_lines") & (F.size(record_texts(text)) == 0), F.lit("no complete betting record"))
-        .when((st == "weather_today") & (F.size(complete_blocks(text)) == 0), F.lit("no complete forecast block"))
+        .when((st == "vegas_lines") & ~F.exists(record_candidates(text), is_team_record), F.lit("no complete betting record"))
+        .when((st == "weather_today") & ~F.exists(split_blocks(text), block_is_complete), F.lit("no complete forecast block"))
         .when(
             ~(st.isin(*STAT_EXPORT_TABLES, "dfs", *SALARY_TABLES, "statcast_batters", "vegas_lines", "weather_today")),
             F.lit("unknown source table"),

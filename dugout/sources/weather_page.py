@@ -43,10 +43,6 @@ def block_is_complete(block: Column) -> Column:
     return heading & (dome | outdoor)
 
 
-def complete_blocks(text) -> Column:
-    return F.filter(split_blocks(text), block_is_complete)
-
-
 def page_blocks(payloads: DataFrame) -> DataFrame:
     """One row per block of every forecast page: payload_id, run_date, block_no, block."""
     pages = payloads.where(F.col("source_table") == "weather_today")
