@@ -95,3 +95,12 @@ def test_snapshot_csv_round_trip(spark, scratch):
     write_snapshot(spark.createDataFrame(rows, schema), path, fmt="csv")
     got = sorted((r.name or "", r.n or 0) for r in read_snapshot_csv(spark, path, schema).collect())
     assert got == [("", 0), ("Say \"hi\", Ann", 1), ("Åse", 3)]
+
+
+def test_spread_only_widens_narrow_scans(spark):
+    from dugout.operators.partitions import spread
+
+    narrow = spark.range(100).coalesce(1)
+    wide = spark.range(100).repartition(16)
+    assert spread(narrow, 4).rdd.getNumPartitions() == 4
+    assert spread(wide, 4) is wide

@@ -178,3 +178,12 @@ def test_every_payload_is_parsed_or_rejected(spark):
     classified = classify_payloads(Catalog(spark, f"{data_dir()}/sf0.01").table("payloads"))
     counts = classified.groupBy(F.col("reason").isNull().alias("ok")).count().collect()
     assert sum(r["count"] for r in counts) == Catalog(spark, f"{data_dir()}/sf0.01").table("payloads").count()
+
+
+def test_parsers_plan_without_joins_or_aggregation(spark):
+    classified = classify_payloads(Catalog(spark, f"{data_dir()}/sf0.01").table("payloads"))
+    for df in (gl.game_log_rows(classified), se.export_table(classified, "fg_batters"), wp.weather_rows(classified)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "Generate" in plan and "PushedFilters: [IsNotNull(source_table)" in plan
+        for node in ("SortMergeJoin", "BroadcastHashJoin", "HashAggregate", "BatchEvalPython", "ArrowEvalPython"):
+            assert node not in plan
