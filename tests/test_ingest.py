@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 from dugout.catalog import Catalog
 from dugout.plans.ingest import ingest_all, read_version_table
 from dugout.schemas import INGESTED_TABLES
-from dugout.streaming.payload_stream import read_stream_table, start_payload_stream, stream_summary
+from dugout.streaming.payload_stream import (
+    compact_stream_table,
+    read_stream_table,
+    start_payload_stream,
+    stream_summary,
+)
 from tests.conftest import data_dir
 
 
@@ -79,6 +84,11 @@ def test_stream_matches_batch_after_stop_restart_and_replay(spark, batch, tmp_pa
         streamed = read_stream_table(spark, out, table).drop("run_date")
         stored = read_version_table(spark, f"{root}/tables/{table}", table).drop("run_date")
         assert streamed.exceptAll(stored).count() == 0 and stored.exceptAll(streamed).count() == 0
+    compacted = str(tmp_path / "compacted_dfs")
+    compact_stream_table(spark, out, "dfs", compacted)
+    stored = read_version_table(spark, f"{root}/tables/dfs", "dfs")
+    folded = read_version_table(spark, compacted, "dfs")
+    assert folded.exceptAll(stored).count() == 0 and stored.exceptAll(folded).count() == 0
 
 
 def test_ingested_tables_are_all_written(spark, batch):
