@@ -72,16 +72,21 @@ def todays_hitters_season_stats(spark: SparkSession, root: str, run_date: str =
 
     The smallest complete slice of the flatten: hitter games, crosswalk, season
     statistics (cleaned on the dimension side), mean imputation over all
-    dates, then today's rows.
+    dates, then today's rows, which are built from a game-log scan filtered
+    on the run date's stored text.
     """
     cat = _catalog(spark, root)
     season = fl.clean_statistics(cat.table("fg_batters"), SEASON_FEATURES)
-    g = fl.with_batter_ids(spread(fl.hitter_games(cat.table("dfs"))), cat.table("player_link"))
-    g = fl.with_season_stats(g, season)
     feats = [c + "_b" for c in SEASON_FEATURES]
-    g = g.select("name_first_last", "team", parse_log_date("game_date").alias("game_date"), "fg_id", *feats)
-    g = fill_with_means(g, feats)
-    return g.where(fl.on_run_date("game_date", run_date))
+
+    def games(dfs: DataFrame) -> DataFrame:
+        g = fl.with_batter_ids(spread(fl.hitter_games(dfs)), cat.table("player_link"))
+        g = fl.with_season_stats(g, season)
+        return g.select("name_first_last", "team", parse_log_date("game_date").alias("game_date"), "fg_id", *feats)
+
+    dfs = cat.table("dfs")
+    today = games(dfs.where(F.col("game_date") == fl.log_date_text(run_date)))
+    return fill_with_means(today, feats, over=games(dfs)).where(fl.on_run_date("game_date", run_date))
 
 
 def enrich_batter_games(spark: SparkSession, root: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
@@ -104,7 +109,7 @@ def batters_train(spark: SparkSession, root: str, run_date: str = DEFAULT_RUN_DA
 def batters_valid(spark: SparkSession, root: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     """The run date's 140-column model table to score, targets blank."""
     inputs = fl.FlattenInputs.from_catalog(_catalog(spark, root), labels=False)
-    return fl.batters_valid(fl.impute_features(fl.enrich_batter_games(inputs, run_date)), run_date)
+    return fl.scoring_table(inputs, run_date)
 
 
 def project_model_table(spark: SparkSession, root: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:

@@ -25,6 +25,8 @@ label join, a shuffle on ``(fg_id, game_date)``.
 
 from __future__ import annotations
 
+import dataclasses
+import datetime
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -401,6 +403,26 @@ def batters_valid(imputed: DataFrame, run_date) -> DataFrame:
     return project_model_table(imputed.where(on_run_date("game_date", run_date)), blank_targets=True)
 
 
+def log_date_text(run_date) -> str:
+    """The game log's yyyyMMdd text of a date: the only text that parses to it."""
+    return datetime.date.fromisoformat(str(run_date)).strftime("%Y%m%d")
+
+
+def scoring_table(inputs: FlattenInputs, run_date, options: FlattenOptions = FlattenOptions()) -> DataFrame:
+    """The run date's model table, reading only the run date's games for its own rows.
+
+    Feature means still come from every joined game, but the rows to score
+    are built from a game-log scan filtered on the stored date text, a
+    filter Parquet applies while reading, so the main pass does not touch
+    the rest of the history.
+    """
+    every_game = enrich_batter_games(inputs, run_date, options)
+    today_only = dataclasses.replace(inputs, dfs=inputs.dfs.where(F.col("game_date") == log_date_text(run_date)))
+    todays_games = enrich_batter_games(today_only, run_date, options)
+    imputed = fill_with_means(todays_games, FEATURE_COLUMNS, over=every_game)
+    return batters_valid(imputed, run_date)
+
+
 def build_model_tables(
     inputs: FlattenInputs, run_date, options: FlattenOptions = FlattenOptions()
 ) -> tuple[DataFrame, DataFrame]:

@@ -157,3 +157,11 @@ def test_null_safe_option_lets_missing_ids_match(spark):
     strict = fl.enrich_batter_games(inputs(spark, g, link=link), RUN).collect()
     loose = fl.enrich_batter_games(inputs(spark, g, link=link), RUN, fl.FlattenOptions(null_safe=True)).collect()
     assert [r.fg_id for r in strict] == [None] and [r.fg_id for r in loose] == ["x"]
+
+
+def test_scoring_table_reads_only_the_run_date_and_matches_the_full_build(spark, real_inputs):
+    full = fl.batters_valid(fl.impute_features(fl.enrich_batter_games(real_inputs, RUN)), RUN)
+    narrow = fl.scoring_table(real_inputs, RUN)
+    assert full.exceptAll(narrow).count() == 0 and narrow.exceptAll(full).count() == 0
+    plan = narrow._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(game_date,20260927)" in plan
