@@ -1,6 +1,7 @@
 """Operators: naming, imputation, ordering, sinks, and plan shape."""
 
 import datetime
+import os
 import random
 
 import pytest
@@ -104,3 +105,17 @@ def test_spread_only_widens_narrow_scans(spark):
     wide = spark.range(100).repartition(16)
     assert spread(narrow, 4).rdd.getNumPartitions() == 4
     assert spread(wide, 4) is wide
+
+
+def test_snapshot_csv_reads_latin1_when_asked(spark, scratch):
+    from pyspark.sql import types as T
+
+    from dugout.sources.catalog_scan import read_snapshot_csv
+
+    path = f"{scratch}/latin1"
+    os.makedirs(path)
+    with open(f"{path}/part-0.csv", "wb") as out:
+        out.write("name,n\nGálvez,1\nNA,2\n".encode("latin-1"))
+    schema = T.StructType([T.StructField("name", T.StringType()), T.StructField("n", T.LongType())])
+    got = sorted((r.n, r.name) for r in read_snapshot_csv(spark, path, schema, encoding="ISO-8859-1").collect())
+    assert got == [(1, "Gálvez"), (2, None)]
