@@ -119,3 +119,29 @@ def test_row_cells_reads_nine_cells(spark, label, expected):
         "Humidity": "<tr><td>Humidity:</td><td>40%</td><td> 45% </td>" + "<td>50%</td>" * 7 + "</tr>",
     }[label]
     assert values(spark, [row, "<td>Temp:</td><td>1</td>"], lambda c: fc.row_cells(c, label)) == [expected, None]
+
+
+def test_cleaning_and_names_match_python_rules_on_random_text(spark):
+    import random
+    import re
+
+    rng = random.Random(11)
+    alphabet = "0123456789..-, %FmphÁé\t"
+    texts = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 8))) for _ in range(3000)]
+
+    def clean(s):
+        kept = re.sub(r"[^0-9.]", "", s)
+        try:
+            return float(kept) if kept else None
+        except ValueError:
+            return None
+
+    def invert(s):
+        a = s.find(",")
+        return s[a + 2 :] + " " + s[:a]
+
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, x string")
+    rows = df.select("i", tx.clean_numeric(F.col("x")).alias("c"), tx.invert_name(F.col("x")).alias("n")).collect()
+    for r in rows:
+        assert r.c == clean(texts[r.i]), texts[r.i]
+        assert r.n == invert(texts[r.i]), texts[r.i]
