@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -77,3 +80,20 @@ def run_concurrently(actions: Sequence[Callable[[], object]], workers: int = 4)
     with ThreadPoolExecutor(max_workers=workers) as pool:
         futures = [pool.submit(action) for action in actions]
         return [f.result() for f in futures]
+
+
+_shipped: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let this session's Python workers import the package, installed there or not."""
+    context = spark.sparkContext
+    if context.applicationId in _shipped:
+        return
+    package = Path(__file__).parent
+    archive = os.path.join(tempfile.mkdtemp(prefix="dugout-package-"), f"{package.name}.zip")
+    with zipfile.ZipFile(archive, "w") as bundle:
+        for file in sorted(package.rglob("*.py")):
+            bundle.write(file, file.relative_to(package.parent))
+    context.addPyFile(archive)
+    _shipped.add(context.applicationId)
