@@ -24,7 +24,7 @@ from functools import lru_cache
 import regex
 
 # Distinct stretches of text whose result a worker process remembers at least.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 500_000
 
 # White space as Unicode defines it; stated because `\s` differs between regex engines.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -178,6 +178,10 @@ class TextEncoder:
             self.labels[number] = token
 
     def _chunk(self, chunk: str) -> bytes:
+        if chunk.isalpha():
+            return array("I", self.automaton.encode(chunk.encode())).tobytes()
+        if chunk[:-1].isalpha() and chunk[-1] in ".,":
+            return self.chunks[chunk[:-1]] + self.chunks[chunk[-1]]
         ids: list[int] = []
         for word in LOWER_CASE_WORDS.findall(chunk):
             ids += self.automaton.encode(word.encode())
