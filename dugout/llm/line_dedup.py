@@ -74,7 +74,9 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str
     lines = annotate(keyed, "text", ["doc"], [T.StructField("lines", LINES)], make)
     lines = lines.select("doc", F.inline("lines"))
     first = lines.groupBy("digest", "more").agg(F.min(F.struct("doc", "start")).alias("first"), F.count(F.lit(1)).alias("times"))
-    repeated = lines.join(first.where("times > 1"), ["digest", "more"]).where(F.struct("doc", "start") > F.col("first"))
+    # Dealt anew, so that adaptive execution may split the join at a line that very many documents have.
+    first = first.where("times > 1").hint("rebalance")
+    repeated = lines.join(first, ["digest", "more"]).where(F.struct("doc", "start") > F.col("first"))
     removed = repeated.groupBy("doc").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("removed"))
     kind = removed.schema["removed"].dataType
     rows = docs.drop("removed").join(removed.withColumnRenamed("doc", "__doc"), F.col(id_col) == F.col("__doc"), "left").drop("__doc")

@@ -123,6 +123,8 @@ def scan_secrets(
     )
     found = read_ledger(spark, ledger_path).select("blob", current.alias("findings")).where(F.size("findings") > 0)
     found = found.groupBy("blob").agg(F.array_sort(F.flatten(F.collect_list("findings"))).alias("findings"))
+    # Dealt anew, so that adaptive execution may split the join at a blob that very many documents hold.
+    found = found.hint("rebalance")
     rows = docs.drop("findings").withColumn("__blob", blob_id(text_col))
     joined = rows.join(found.withColumnRenamed("blob", "__blob"), "__blob", "left").drop("__blob")
     return joined.withColumn("findings", F.coalesce("findings", F.array().cast(found.schema["findings"].dataType)))

@@ -140,6 +140,8 @@ def write_archive(pages: DataFrame, folder: str, id_col: str = "page_id", url_co
     )
     rows = rows.withColumn("digest", F.sha1("html"))
     first = rows.groupBy("digest").agg(F.min("page").alias("first"))
+    # Dealt anew, so that adaptive execution may split the join at a payload that very many pages have.
+    first = first.hint("rebalance")
     rows = rows.join(first, "digest")
     repeats = F.col("first") < F.col("page")
     rows = rows.select(
