@@ -15,6 +15,21 @@ from dugout.session import ship_package
 # held a second time as Python objects.
 ROWS_AT_ONCE = 512
 
+_resident: dict = {}
+
+
+def resident(make: Callable, *args):
+    """What ``make(*args)`` gives, kept by the worker process for its next tasks.
+
+    A worker keeps one such model at a time, so that those of successive
+    operators don't add up in memory.
+    """
+    if (make, args) not in _resident:
+        _resident.clear()
+        _resident[make, args] = make(*args)
+    return _resident[make, args]
+
+
 TextFunction = Callable[[list], dict[str, list]]
 
 

@@ -19,7 +19,6 @@ import json
 import unicodedata
 from array import array
 from collections.abc import Callable
-from functools import lru_cache
 
 import regex
 
@@ -207,9 +206,3 @@ class TextEncoder:
     def decode(self, ids: bytes) -> str:
         """The arcs' labels in order, a space between each two."""
         return " ".join(map(self.labels.__getitem__, memoryview(ids).cast("I")))
-
-
-@lru_cache(maxsize=2)
-def text_encoder(path: str) -> TextEncoder:
-    """One encoder per worker process and vocabulary file."""
-    return TextEncoder(path)

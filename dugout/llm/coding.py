@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from dugout.llm.annotate import annotate
-from dugout.llm.bpe import text_encoder
+from dugout.llm.annotate import annotate, resident
+from dugout.llm.bpe import TextEncoder
 
 
 def encode_texts(docs: DataFrame, tokenizer: str, text_col: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
@@ -20,7 +20,7 @@ def encode_texts(docs: DataFrame, tokenizer: str, text_col: str = "text", keep:
     """
 
     def make():
-        encoder = text_encoder(tokenizer)
+        encoder = resident(TextEncoder, tokenizer)
 
         def code(texts: list) -> dict[str, list]:
             ids = [encoder.encode(t) for t in texts]

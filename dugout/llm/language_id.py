@@ -12,14 +12,12 @@ are laid out in lanes of equal length that all take a step at once.
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dugout.llm.annotate import annotate
+from dugout.llm.annotate import annotate, resident
 
 UNDETERMINED = "und"
 # Bounds of the labelled sample per language: rows, and characters in all.
@@ -27,7 +25,7 @@ SAMPLE_ROWS = 64
 SAMPLE_CHARS = 40_000
 
 LANE = 512
-CHARS_AT_ONCE = 1 << 21
+CHARS_AT_ONCE = 1 << 19
 SEPARATOR, UNKNOWN, PADDING = 0, 1, 2
 
 
@@ -86,7 +84,8 @@ def _suffix_automaton(codes: list[int]) -> list[dict[int, int]]:
 class CrossParser:
     """Counts, for many texts at once, the phrases that each language needs."""
 
-    def __init__(self, samples: dict[str, str]):
+    def __init__(self, samples: tuple[tuple[str, str], ...]):
+        samples = dict(samples)
         self.languages = sorted(samples)
         letters = sorted({c for text in samples.values() for c in text.lower() if c.isalpha()})
         number = {c: 3 + i for i, c in enumerate(letters)}
@@ -164,11 +163,6 @@ class CrossParser:
         return names, scores
 
 
-@lru_cache(maxsize=2)
-def _parser(samples: tuple[tuple[str, str], ...]) -> CrossParser:
-    return CrossParser(dict(samples))
-
-
 def identify_language(docs: DataFrame, samples: dict[str, str], text_col: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """The ``keep`` columns with ``lang_pred`` and ``score`` of each whole text.
 
@@ -179,7 +173,7 @@ def identify_language(docs: DataFrame, samples: dict[str, str], text_col: str =
     key = tuple(sorted(samples.items()))
 
     def make():
-        parser = _parser(key) if key else None
+        parser = resident(CrossParser, key) if key else None
 
         def predict(texts: list) -> dict[str, list]:
             if parser is None:

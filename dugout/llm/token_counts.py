@@ -14,14 +14,13 @@ from __future__ import annotations
 
 import json
 import re
-from functools import lru_cache
 from typing import NamedTuple
 
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from dugout.llm.annotate import annotate
+from dugout.llm.annotate import annotate, resident
 from dugout.llm.bpe import SPACE, SPACED_WORDS, MergeAutomaton, Remembered
 
 CHUNK_CHARS = 1 << 16
@@ -89,12 +88,6 @@ class CountTransducer:
         return self._sum([head]) if count is None else self._sum([head, tail]) + count
 
 
-@lru_cache(maxsize=2)
-def count_transducer(path: str) -> CountTransducer:
-    """One transducer per worker process and vocabulary file."""
-    return CountTransducer(path)
-
-
 def count_tokens(docs: DataFrame, tokenizer: str, text_col: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """The ``keep`` columns with ``n_bytes`` (UTF-8) and ``n_tokens`` of each whole text.
 
@@ -104,7 +97,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, text_col: str = "text", keep:
     """
 
     def make():
-        transducer = count_transducer(tokenizer)
+        transducer = resident(CountTransducer, tokenizer)
         return lambda texts: {
             "n_bytes": [len((t or "").encode()) for t in texts],
             "n_tokens": [transducer.count(t) for t in texts],
