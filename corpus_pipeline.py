@@ -13,8 +13,9 @@ from dugout.llm.jobs import END_OF_DOCUMENT, WORD_VOCABULARY, vocabulary
 from dugout.llm.language_id import UNDETERMINED, identify_language, labelled_sample
 from dugout.llm.line_dedup import drop_repeated_lines
 from dugout.llm.packing import pack_sequences
-from dugout.llm.secret_scan import mask, scan_secrets
+from dugout.llm.secret_scan import scan_secrets
 from dugout.llm.simhash import near_duplicates
+from dugout.llm.spans import replace_spans
 from dugout.session import work_dir
 
 
@@ -39,7 +40,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace every secret in the texts by a marker."""
     found = scan_secrets(docs, work_dir(spark, "secret-ledger"), new_ledger=True)
-    masked = F.when(F.size("findings") > 0, F.udf(mask, "string", useArrow=True)("text", "findings")).otherwise(F.col("text"))
+    masked = replace_spans("text", "findings", "[secret]")
     return found.withColumn("text", masked).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 

@@ -23,7 +23,7 @@ from collections.abc import Callable
 import regex
 
 # Distinct stretches of text whose result a worker process remembers at least.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 400_000
 
 # White space as Unicode defines it; stated because `\s` differs between regex engines.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"

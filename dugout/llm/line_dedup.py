@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dugout.llm.annotate import annotate
+from dugout.llm.spans import replace_spans
 
 # Shorter lines recur by chance and say little about copying.
 MIN_WORDS = 10
@@ -46,18 +47,6 @@ def hashed_lines(text: str | None, min_words: int) -> list[tuple[int, int, int,
     return found
 
 
-def without_spans(text: str | None, spans: list | None) -> str | None:
-    """The text without the given stretches and the line end after each."""
-    if not text or not spans:
-        return text
-    parts, at = [], 0
-    for span in spans:
-        parts.append(text[at : span["start"]])
-        at = span["end"] + 1
-    parts.append(text[at:])
-    return "".join(parts)
-
-
 def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """All columns of ``docs``, repeated lines taken out of the text, and ``removed``.
 
@@ -81,5 +70,7 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str
     kind = removed.schema["removed"].dataType
     rows = docs.drop("removed").join(removed.withColumnRenamed("doc", "__doc"), F.col(id_col) == F.col("__doc"), "left").drop("__doc")
     rows = rows.withColumn("removed", F.coalesce("removed", F.array().cast(kind)))
-    cut = F.udf(without_spans, "string", useArrow=True)
-    return rows.withColumn(text_col, F.when(F.size("removed") > 0, cut(text_col, "removed")).otherwise(F.col(text_col)))
+    # The line end after a removed line goes too.
+    lines_out = F.transform("removed", lambda s: F.struct(s["start"], (s["end"] + 1).alias("end")))
+    rows = rows.withColumn("__cut", lines_out)
+    return rows.withColumn(text_col, replace_spans(text_col, "__cut")).drop("__cut")

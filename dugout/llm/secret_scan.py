@@ -128,15 +128,3 @@ def scan_secrets(
     rows = docs.drop("findings").withColumn("__blob", blob_id(text_col))
     joined = rows.join(found.withColumnRenamed("blob", "__blob"), "__blob", "left").drop("__blob")
     return joined.withColumn("findings", F.coalesce("findings", F.array().cast(found.schema["findings"].dataType)))
-
-
-def mask(text: str | None, findings: list, marker: str = "[secret]") -> str | None:
-    """The text with every found stretch replaced; overlapping stretches become one marker."""
-    if not text or not findings:
-        return text
-    parts, at = [], 0
-    for finding in findings:
-        if finding["start"] >= at:
-            parts += [text[at : finding["start"]], marker]
-        at = max(at, finding["end"])
-    return "".join(parts) + text[at:]
