@@ -153,8 +153,8 @@ def eastern_game_time(local_time) -> Column:
     for z, h in ZONE_SHIFT.items():
         shift = F.when(zone == z, F.lit(h)).otherwise(shift)
     pm = F.when(hour != 12, F.lit(12)).otherwise(F.lit(0))
-    hours = (hour + pm + shift).cast(T.DecimalType(4, 2))
-    value = hours + (minute.cast(T.DecimalType(6, 2)) / F.lit(100)).cast(T.DecimalType(4, 2))
+    hours = (hour + pm + shift).try_cast(T.DecimalType(4, 2))
+    value = hours + (minute.try_cast(T.DecimalType(6, 2)) / F.lit(100)).try_cast(T.DecimalType(4, 2))
     return value.try_cast(T.DecimalType(4, 2))
 
 

@@ -20,7 +20,7 @@ from dugout.functions.text import repair_delimiters as repair
 from dugout.operators.columns import bind_columns, namespace_columns
 from dugout.operators.impute import fill_with_means
 from dugout.operators.order import with_position
-from dugout.operators.partitions import spread
+from dugout.operators.partitions import deal_out
 from dugout.operators.splits import stack_splits, tag_by_run_date
 from dugout.plans import audit as au
 from dugout.plans import betting as bet
@@ -80,7 +80,7 @@ def todays_hitters_season_stats(spark: SparkSession, root: str, run_date: str =
     feats = [c + "_b" for c in SEASON_FEATURES]
 
     def games(dfs: DataFrame) -> DataFrame:
-        g = fl.with_batter_ids(spread(fl.hitter_games(dfs)), cat.table("player_link"))
+        g = fl.with_batter_ids(deal_out(fl.hitter_games(dfs)), cat.table("player_link"))
         g = fl.with_season_stats(g, season)
         return g.select("name_first_last", "team", parse_log_date("game_date").alias("game_date"), "fg_id", *feats)
 
@@ -132,7 +132,7 @@ def flatten_counts(spark: SparkSession, root: str, run_date: str = DEFAULT_RUN_D
             F.count_if(fl.on_run_date("game_date", run_date)).alias("valid"),
         )
     ).scalar()
-    labelled = fl.attach_labels(enriched, inputs.fg_batters_daily, run_date)
+    labelled = fl.label_games(enriched, inputs.fg_batters_daily, run_date, fl.FlattenOptions())
     return spark.range(1).select(
         sizes["joined"].cast("bigint").alias("joined_rows"),
         F.lit(len(FEATURE_COLUMNS)).cast("bigint").alias("features"),
@@ -533,7 +533,7 @@ def dated_read(spark: SparkSession, root: str, run_date: str = DEFAULT_RUN_DATE)
 def ingest_all(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Parse and store every landed payload; per-table, per-run-date counts of payloads, rejects and rows."""
     out_root = out_root or work_dir(spark, "ingest")
-    return ing.ingest_all(_payloads(spark, root), out_root, work_dir(spark, "stage"))
+    return ing.ingest_all(_payloads(spark, root), out_root, f"{out_root}/_stage")
 
 
 def flatten_batters(
@@ -557,9 +557,8 @@ def daily_run(spark: SparkSession, root: str, run_date: str = DEFAULT_RUN_DATE,
 def payload_stream_ingest(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Stream the landed payloads through the ingest until caught up; per-table, per-run-date totals."""
     out_root = out_root or work_dir(spark, "stream")
-    query = ps.start_payload_stream(
-        spark, root, f"{out_root}/tables", f"{out_root}/checkpoint", glob="payloads.parquet"
-    )
+    # A pattern that only the table's own name matches; so the source may be one file or a folder of part files.
+    query = ps.start_payload_stream(spark, f"{root}/payloads.parque[t]", f"{out_root}/tables", f"{out_root}/checkpoint")
     query.awaitTermination()
     return ps.stream_summary(spark, f"{out_root}/tables")
 

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dugout.session import checkpoint_root
+
 # monotonically_increasing_id() puts the partition index above bit 33 and the
 # row's index inside its partition below it.
 _ROW_BITS = 33
@@ -33,6 +35,9 @@ def with_position(
         .withColumn("__part", F.spark_partition_id())
         .withColumn("__local", F.monotonically_increasing_id() - F.shiftleft(F.col("__part").cast("bigint"), _ROW_BITS))
     )
+    # Numbers and counts must come from one and the same partitioning, whose bounds Spark samples anew in each plan.
+    checkpoint_root(df.sparkSession)
+    ranged = ranged.checkpoint()
     counts = ranged.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
     offsets = counts.select(
         "__part", (F.sum("__n").over(Window.orderBy("__part")) - F.col("__n")).alias("__offset")

@@ -1,24 +1,20 @@
-"""Keeping every core busy on a narrow scan."""
+"""More tasks for tables that are stored in few row groups."""
 
 from __future__ import annotations
 
-from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import DataFrame
 
+# Session setting: how many partitions the game log and the payloads are dealt into.
+SCAN_PARTITIONS = "spark.dugout.scanPartitions"
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin ``df`` over the cluster when its scan yields fewer partitions than cores.
 
-    A Parquet scan splits by row group, so a table held in a few large row
-    groups is read by a few tasks however many cores there are, and every
-    narrow operator after it inherits that.  A large table already scans into
-    far more partitions than cores, so for it this is a no-op and adds no
-    shuffle; only a scan too narrow to use the cluster pays one small shuffle.
+def deal_out(df: DataFrame) -> DataFrame:
+    """Deal rows out round-robin if the session sets ``spark.dugout.scanPartitions``.
+
+    A Parquet scan splits by row group, so a table in a few large groups is
+    read by a few tasks, and every narrow operator after it inherits that.
+    Only the caller knows whether that is worth a shuffle; by default there
+    is none, whatever the table's size.
     """
-    try:
-        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except (AttributeError, PySparkNotImplementedError):
-        # A Spark Connect session exposes neither; leave the plan as it is.
-        return df
-    return df.repartition(target) if partitions < target else df
+    partitions = df.sparkSession.conf.get(SCAN_PARTITIONS, None)
+    return df.repartition(int(partitions)) if partitions else df

@@ -1,41 +1,43 @@
 """Betting context for hitter games: the club's run line, total and projected runs.
 
-The ingest stores one betting record per club and game day, but a day's page
-can be fetched more than once.  For each club and day the record of the
-latest-landed payload is kept (ties broken by payload id), so every game
-meets at most one line and the join never multiplies games.
+A day's page can be fetched more than once.  For each club and day the records
+of the latest-landed payload count (ties broken by payload id).  A club that
+plays twice that day has two records there, in the order of its games, so
+every game meets its own line and the join never multiplies games.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 LINE_COLUMNS = ["line", "moneyline", "over_under", "projected_runs", "projected_runs_change"]
 
 
 def latest_lines(lines: DataFrame, payloads: DataFrame) -> DataFrame:
-    """One betting record per club and day, from the latest-landed payload.
+    """One betting record per club, day and game, from the latest-landed payload.
 
     ``lines`` are parsed records (payload_id, record_no, team, today and the
-    line columns); ``payloads`` supplies each payload's landing time.  The
-    choice is a grouped ``max_by``, a partial aggregate before the shuffle.
+    line columns); ``payloads`` supplies each payload's landing time.
     """
-    landed = payloads.select("payload_id", "landed_at")
-    ranked = lines.join(landed, "payload_id", "left")
-    key = F.struct(F.col("landed_at"), F.col("payload_id"), F.col("record_no"))
-    record = F.struct(*[F.col(c) for c in LINE_COLUMNS])
-    chosen = ranked.groupBy("team", "today").agg(F.max_by(record, key).alias("r"))
-    return chosen.select("team", "today", *[F.col("r")[c].alias(c) for c in LINE_COLUMNS])
+    ranked = lines.join(payloads.select("payload_id", "landed_at"), "payload_id", "left")
+    day = Window.partitionBy("team", "today")
+    fetch = F.struct("landed_at", "payload_id")
+    latest = ranked.withColumn("latest", F.max(fetch).over(day)).where(F.col("latest") == fetch)
+    return latest.select("team", "today", F.row_number().over(day.orderBy("record_no")).alias("line_game"), *LINE_COLUMNS)
 
 
 def with_betting_lines(games: DataFrame, lines: DataFrame) -> DataFrame:
-    """Left-join each game to its club's line of the game date (club codes compared upper-cased).
+    """Left-join each game to its club's line for that game (club codes compared upper-cased).
 
-    ``games`` must carry ``team`` and a parsed ``game_date``.
+    ``games`` must carry ``team``, ``game_num`` and a parsed ``game_date``.
     """
     lines = lines.select(
-        F.col("team").alias("line_team"), F.col("today").alias("line_date"), *LINE_COLUMNS
+        F.col("team").alias("line_team"), F.col("today").alias("line_date"), "line_game", *LINE_COLUMNS
     )
-    cond = (F.upper(F.col("team")) == F.col("line_team")) & (F.col("game_date") == F.col("line_date"))
-    return games.join(lines, cond, "left").drop("line_team", "line_date")
+    cond = (
+        (F.upper(F.col("team")) == F.col("line_team"))
+        & (F.col("game_date") == F.col("line_date"))
+        & (F.col("game_num") == F.col("line_game"))
+    )
+    return games.join(lines, cond, "left").drop("line_team", "line_date", "line_game")

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from dugout.plans import audit as au
 from dugout.plans import flatten as fl
-from dugout.plans.ingest import REJECTS_SCHEMA, REJECTS_TABLE, ingest_all
-from dugout.session import run_concurrently, work_dir
-from dugout.sources.sinks import read_dated, write_dated
+from dugout.plans.ingest import ingest_all
+from dugout.session import checkpoint_root, run_concurrently
+from dugout.sources.sinks import write_dated
 
 
 def flatten_batters(
@@ -29,19 +29,19 @@ def flatten_batters(
     """Build both model tables in one job and store them as the run date's version.
 
     The enriched hitter games feed the feature means, the training table and
-    the scoring table, so they are computed once and written as a Parquet
-    table under the shared checkpoint folder; that cuts the lineage, and
-    each consumer reads only the columns it needs.  Row counts are observed
+    the scoring table, so they are computed once and checkpointed in the
+    shared folder, which Spark clears when they are no longer used.  Row
+    counts are observed
     while the tables are written, so no output is read again to count it.
     Returns one row per table: joined games, training rows, scoring rows.
     """
     spark = inputs.dfs.sparkSession
-    stage = work_dir(spark, "enriched")
-    joined, train_seen, valid_seen = Observation(), Observation(), Observation()
+    checkpoint_root(spark)
+    train_seen, valid_seen = Observation(), Observation()
     rows = F.count(F.lit(1)).alias("rows")
-    fl.enrich_batter_games(inputs, run_date, options).observe(joined, rows).write.parquet(stage)
-    imputed = fl.impute_features(spark.read.parquet(stage))
-    train = fl.batters_train(imputed, inputs.fg_batters_daily, run_date, options.keep_sign, options.null_safe)
+    enriched = fl.enrich_batter_games(inputs, run_date, options).checkpoint()
+    imputed = fl.impute_features(enriched)
+    train = fl.batters_train(imputed, inputs.fg_batters_daily, run_date, options)
     valid = fl.batters_valid(imputed, run_date)
     run_concurrently(
         [
@@ -49,9 +49,9 @@ def flatten_batters(
             lambda: write_dated(valid.observe(valid_seen, rows), f"{out_root}/batters_valid", run_date),
         ]
     )
-    counts = [("joined_games", joined), ("batters_train", train_seen), ("batters_valid", valid_seen)]
+    counts = {"joined_games": enriched.count(), "batters_train": train_seen.get["rows"], "batters_valid": valid_seen.get["rows"]}
     return spark.createDataFrame(
-        [(name, datetime.date.fromisoformat(str(run_date)), seen.get["rows"]) for name, seen in counts],
+        [(name, datetime.date.fromisoformat(str(run_date)), n) for name, n in counts.items()],
         "table string, run_date date, rows bigint",
     )
 
@@ -71,23 +71,17 @@ def daily_run(
     """
     spark = payloads.sparkSession
     day = payloads.where(F.col("run_date") == F.lit(run_date).cast("date"))
-    tables_root = f"{out_root}/tables"
-    ingest_all(day, tables_root, work_dir(spark, "stage"))
-    flatten_batters(inputs, out_root, run_date)
+    ingested = ingest_all(day, f"{out_root}/tables", f"{out_root}/_stage", [run_date])
+    model = {r.table: r.rows for r in flatten_batters(inputs, out_root, run_date).collect()}
+    seen = Observation()
     report = au.missing_links(au.reconcile_by_name(au.find_unlinked(**audit_tables)))
-    write_dated(report, f"{out_root}/missing_links", run_date)
-
-    def rows_of(df: DataFrame):
-        return df.agg(F.count(F.lit(1))).scalar().cast("bigint")
-
-    rejects = spark.read.schema(REJECTS_SCHEMA).parquet(f"{tables_root}/{REJECTS_TABLE}").where(
-        F.col("run_date") == F.lit(run_date).cast("date")
-    )
-    return spark.range(1).select(
+    write_dated(report.observe(seen, F.count(F.lit(1)).alias("rows")), f"{out_root}/missing_links", run_date)
+    total = lambda column: F.coalesce(F.sum(column), F.lit(0)).cast("bigint").alias(column)
+    return ingested.agg(total("payloads"), total("rejected")).select(
         F.lit(run_date).cast("date").alias("run_date"),
-        rows_of(day).alias("payloads"),
-        rows_of(rejects).alias("rejected"),
-        rows_of(read_dated(spark, f"{out_root}/batters_train", run_date)).alias("train_rows"),
-        rows_of(read_dated(spark, f"{out_root}/batters_valid", run_date)).alias("valid_rows"),
-        rows_of(read_dated(spark, f"{out_root}/missing_links", run_date)).alias("report_rows"),
+        "payloads",
+        "rejected",
+        F.lit(model["batters_train"]).cast("bigint").alias("train_rows"),
+        F.lit(model["batters_valid"]).cast("bigint").alias("valid_rows"),
+        F.lit(seen.get["rows"]).cast("bigint").alias("report_rows"),
     )

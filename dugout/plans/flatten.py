@@ -44,7 +44,7 @@ from dugout.functions.text import (
 )
 from dugout.operators.columns import namespace_columns
 from dugout.operators.impute import fill_with_means
-from dugout.operators.partitions import spread
+from dugout.operators.partitions import deal_out
 from dugout.operators.splits import stack_splits
 from dugout.schemas import (
     BATTED_BALL_FEATURES,
@@ -57,7 +57,7 @@ from dugout.schemas import (
     SEASON_FEATURES,
     TARGET_COLUMNS,
 )
-from dugout.session import allow_wide_codegen
+from dugout.session import allow_wide_codegen, checkpoint_root
 
 # Split names of the stacked split tables and the tag each one gets.
 BATTER_ARM_SPLITS = {"vs_lhp": "L", "vs_rhp": "R"}
@@ -86,24 +86,31 @@ ENRICHED_KEYS = [
 
 @dataclass(frozen=True)
 class FlattenOptions:
-    """Switches between the historical behaviour (the defaults) and stricter variants.
+    """How the model tables are built.
 
-    keep_sign: keep minus signs when cleaning numbers (by default they are
-        dropped, so a negative statistic or wind blowing in reads positive).
+    keep_sign: keep minus signs when cleaning numbers, so that wind blowing in
+        reads -1; else they are dropped, and a loss reads as a gain.
     forecast_by_date: match the forecast on venue *and* game date, taking the
-        earliest game of a doubleheader (by default the forecast matches on
-        the venue alone, so past games get today's forecast and a venue with
-        two forecasts doubles its rows).
+        earliest game of a doubleheader; else past games get today's forecast
+        and a venue with two forecasts doubles its rows.
+    one_row_per_game: drop stored copies before the joins and label each game
+        of a doubleheader with the mean of the day's box scores; else copies
+        multiply, and two games with two box scores give four rows.
     null_safe: let missing join keys match each other, as an in-memory
-        merge does (by default a NULL key never matches).  The park side and
+        merge does; else a NULL key never matches.  The park side and
         label date comparisons stay strict either way.
     """
 
-    keep_sign: bool = False
-    forecast_by_date: bool = False
+    keep_sign: bool = True
+    forecast_by_date: bool = True
+    one_row_per_game: bool = True
     null_safe: bool = False
 
 
+# How the tables were built before signs, dates and copies were heeded.
+HISTORICAL = FlattenOptions(keep_sign=False, forecast_by_date=False, one_row_per_game=False)
+
+
 @dataclass(frozen=True)
 class FlattenInputs:
     """The stored tables the flatten reads."""
@@ -138,6 +145,9 @@ class FlattenInputs:
         return cls(**tables)
 
 
+# What tells one game of a player from another.
+GAME_COLUMNS = ["guru_id", "game_date", "game_num"]
+
 # Steps. Each takes hitter games and returns them with one more source attached.
 
 
@@ -150,6 +160,12 @@ def crosswalk(player_link: DataFrame) -> DataFrame:
     return player_link.select("mlb_id", "fg_id", "dk_name")
 
 
+def one_link_per_player(player_link: DataFrame) -> DataFrame:
+    """One crosswalk entry per numeric id: one with a fantasy-site name if there is any, then the largest text id."""
+    entry = F.max(F.struct(F.col("dk_name").isNotNull(), "fg_id", "dk_name")).alias("entry")
+    return player_link.groupBy("mlb_id").agg(entry).select("mlb_id", "entry.fg_id", "entry.dk_name")
+
+
 def key_equal(left: str, right: str, null_safe: bool = False):
     """Join-key equality; with ``null_safe`` two NULL keys are equal."""
     return F.col(left).eqNullSafe(F.col(right)) if null_safe else F.col(left) == F.col(right)
@@ -295,9 +311,14 @@ def join_all_sources(
         factors = clean_statistics(factors, PARK_FACTOR_COLUMNS, keep)
         pitchers = clean_statistics(pitchers, PITCHER_SPLIT_FEATURES, keep)
     ns = options.null_safe
-    g = spread(hitter_games(inputs.dfs))
-    g = with_batter_ids(g, inputs.player_link, ns)
-    g = with_pitcher_ids(g, inputs.player_link, ns)
+    g, link = deal_out(hitter_games(inputs.dfs)), inputs.player_link
+    if options.one_row_per_game:
+        g, link = g.dropDuplicates(GAME_COLUMNS), one_link_per_player(link)
+        batters, tracking = batters.dropDuplicates(["fg_id"]), tracking.dropDuplicates(["mlb_id"])
+        splits, pitchers = (t.dropDuplicates(["fg_id", "split"]) for t in (splits, pitchers))
+        factors = factors.dropDuplicates(["team", "side"])
+    g = with_batter_ids(g, link, ns)
+    g = with_pitcher_ids(g, link, ns)
     g = with_venue(g, inputs.team_link, ns)
     g = with_season_stats(g, batters, ns)
     g = with_batter_arm_split(g, splits, ns)
@@ -390,12 +411,24 @@ def project_model_table(df: DataFrame, blank_targets: bool = False) -> DataFrame
     return df.selectExpr(*[quote(c) for c in ID_COLUMNS + FEATURE_COLUMNS], *targets)
 
 
+def one_label_per_day(fg_batters_daily: DataFrame) -> DataFrame:
+    """One box score per player and date: the mean of the day's, copies counted once."""
+    daily = fg_batters_daily.select("fg_id", "game_date", *LABEL_COLUMNS).distinct()
+    return daily.groupBy("fg_id", "game_date").agg(*[F.avg(c).alias(c) for c in LABEL_COLUMNS])
+
+
+def label_games(games: DataFrame, fg_batters_daily: DataFrame, run_date, options: FlattenOptions) -> DataFrame:
+    """Past games with their targets, as the training table needs them."""
+    daily = one_label_per_day(fg_batters_daily) if options.one_row_per_game else fg_batters_daily
+    return attach_labels(games, daily, run_date, options.null_safe)
+
+
 def batters_train(
-    imputed: DataFrame, fg_batters_daily: DataFrame, run_date, keep_sign: bool = False, null_safe: bool = False
+    imputed: DataFrame, fg_batters_daily: DataFrame, run_date, options: FlattenOptions = FlattenOptions()
 ) -> DataFrame:
     """Labelled model table: past games, imputed features, cleaned and imputed targets."""
-    labelled = attach_labels(imputed, fg_batters_daily, run_date, null_safe)
-    return project_model_table(impute_targets(labelled, keep_sign))
+    labelled = label_games(imputed, fg_batters_daily, run_date, options)
+    return project_model_table(impute_targets(labelled, options.keep_sign))
 
 
 def batters_valid(imputed: DataFrame, run_date) -> DataFrame:
@@ -426,10 +459,11 @@ def scoring_table(inputs: FlattenInputs, run_date, options: FlattenOptions = Fla
 def build_model_tables(
     inputs: FlattenInputs, run_date, options: FlattenOptions = FlattenOptions()
 ) -> tuple[DataFrame, DataFrame]:
-    """Training and scoring tables from one enriched, imputed plan."""
-    imputed = impute_features(enrich_batter_games(inputs, run_date, options))
+    """Training and scoring tables; the joins run once, into a checkpoint that both tables read."""
+    checkpoint_root(inputs.dfs.sparkSession)
+    imputed = impute_features(enrich_batter_games(inputs, run_date, options).checkpoint())
     return (
-        batters_train(imputed, inputs.fg_batters_daily, run_date, options.keep_sign, options.null_safe),
+        batters_train(imputed, inputs.fg_batters_daily, run_date, options),
         batters_valid(imputed, run_date),
     )
 

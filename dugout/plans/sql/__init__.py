@@ -287,34 +287,24 @@ CATALOG_SCAN = "SELECT " + ", ".join(
 
 DATED_READ = f"SELECT * FROM payloads WHERE run_date = DATE '{RUN_DATE}'"
 
+# One row per player and game; the park's factors are the only join that drops games.
 _ENRICHED_ROWS = f"""
-SELECT {_LOG_DATE.format(x='h.game_date')} AS game_date, l.fg_id
+SELECT DISTINCT h.guru_id, h.game_date AS log_date, h.game_num, {_LOG_DATE.format(x='h.game_date')} AS game_date, h.mlb_id
 FROM {_HITTERS}
-LEFT JOIN player_link l ON h.mlb_id = l.mlb_id
-LEFT JOIN player_link pl ON h.oppt_pitch_mlb_id = pl.mlb_id
-LEFT JOIN team_link t ON t.team_guru = {_VENUE}
-LEFT JOIN fg_batters b ON l.fg_id = b.fg_id
-LEFT JOIN (SELECT fg_id, CASE split WHEN 'vs_lhp' THEN 'L' ELSE 'R' END AS tag
-           FROM fg_batter_splits WHERE split IN ('vs_lhp', 'vs_rhp')) bh
-       ON l.fg_id = bh.fg_id AND h.oppt_pitch_hand = bh.tag
-LEFT JOIN (SELECT fg_id, CASE split WHEN 'home' THEN 'H' ELSE 'A' END AS tag
-           FROM fg_batter_splits WHERE split IN ('home', 'away')) ha
-       ON l.fg_id = ha.fg_id AND upper(h.h_a) = ha.tag
-LEFT JOIN statcast_batters sc ON h.mlb_id = sc.mlb_id
+JOIN team_link t ON t.team_guru = {_VENUE}
 JOIN park_factor pf ON pf.team = t.team_park AND substring(pf.side, 1, 1) = {_BAT_HAND}
-LEFT JOIN (SELECT fg_id, CASE split WHEN 'vs_lhb' THEN 'L' ELSE 'R' END AS tag
-           FROM fg_pitcher_splits WHERE split IN ('vs_lhb', 'vs_rhb')) ph
-       ON pl.fg_id = ph.fg_id AND {_BAT_HAND} = ph.tag
-LEFT JOIN weather_today w ON w.team = t.team_weather
 """
 
+# Of several crosswalk entries with one numeric id, a named one counts, then the largest text id.
 FLATTEN_COUNTS = f"""
-WITH e AS ({_ENRICHED_ROWS})
+WITH e AS ({_ENRICHED_ROWS}),
+l AS (SELECT mlb_id, fg_id FROM player_link
+      QUALIFY row_number() OVER (PARTITION BY mlb_id ORDER BY dk_name IS NOT NULL DESC, fg_id DESC NULLS LAST) = 1),
+d AS (SELECT DISTINCT fg_id, {_ISO_DATE.format(x='game_date')} AS day FROM fg_batters_daily)
 SELECT
   (SELECT count(*) FROM e) AS joined_rows,
   CAST(122 AS BIGINT) AS features,
-  (SELECT count(*) FROM e JOIN fg_batters_daily d
-     ON e.fg_id = d.fg_id AND e.game_date = {_ISO_DATE.format(x='d.game_date')}
+  (SELECT count(*) FROM e JOIN l ON e.mlb_id = l.mlb_id JOIN d ON l.fg_id = d.fg_id AND e.game_date = d.day
    WHERE NOT coalesce(e.game_date = DATE '{RUN_DATE}', false)) AS train_rows,
   (SELECT count(*) FROM e WHERE e.game_date = DATE '{RUN_DATE}') AS valid_rows
 """

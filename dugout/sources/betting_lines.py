@@ -9,9 +9,9 @@ from pyspark.sql import types as T
 from dugout.functions.text import strip_opponent_prefix
 from dugout.sources.payloads import accepted
 
-# A brace-balanced object with at most one level of nested objects.
-_OBJECT = r"\{(?:[^{}]|\{[^{}]*\})*\}"
-_TEAM_KEY = r'"team"\s*:'
+# A brace-balanced object with at most one level of nested objects.  Possessive
+# repeats keep a long run from nesting calls in the pattern matcher.
+_OBJECT = r"\{[^{}]*+(?:\{[^{}]*+\}[^{}]*+)*+\}"
 
 RECORD_SCHEMA = T.StructType(
     [
@@ -28,14 +28,16 @@ RECORD_SCHEMA = T.StructType(
 
 
 def record_candidates(text) -> Column:
-    """Every brace-balanced object in the text, in order."""
+    """Every brace-balanced object in the text, in order; of one that names no team, the objects inside."""
     text = F.col(text) if isinstance(text, str) else text
-    return F.regexp_extract_all(text, F.lit(_OBJECT), 0)
+    outer = F.regexp_extract_all(text, F.lit(_OBJECT), 0)
+    inner = lambda obj: F.regexp_extract_all(F.substring(obj, 2, 1 << 30), F.lit(_OBJECT), 0)
+    return F.flatten(F.transform(outer, lambda obj: F.when(is_team_record(obj), F.array(obj)).otherwise(inner(obj))))
 
 
 def is_team_record(obj: Column) -> Column:
-    """A complete JSON object with a "team" key."""
-    return obj.rlike(_TEAM_KEY) & F.from_json(obj, RECORD_SCHEMA).isNotNull()
+    """A complete JSON object with a "team" key of its own."""
+    return F.coalesce(F.array_contains(F.json_object_keys(obj), "team"), F.lit(False))
 
 
 def record_texts(text) -> Column:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dugout.operators.partitions import spread
+from dugout.operators.partitions import deal_out
 from dugout.schemas import DFS_COLUMNS, PAYLOADS_SCHEMA, STAT_EXPORT_TABLES
 
 # Markers of the salary page's semicolon section.
@@ -58,7 +58,7 @@ def data_lines(lines: Column) -> Column:
 def csv_field_count(line) -> Column:
     """Number of comma-separated fields, commas inside double quotes not counted."""
     line = F.col(line) if isinstance(line, str) else line
-    unquoted = F.regexp_replace(line, r'"(?:[^"]|"")*"', "")
+    unquoted = F.regexp_replace(line, r'"[^"]*+(?:""[^"]*+)*+"', "")
     return F.size(F.split(unquoted, ",", -1))
 
 
@@ -137,10 +137,10 @@ def reject_reason(source_table, text) -> Column:
 def classify_payloads(payloads: DataFrame) -> DataFrame:
     """Decoded payloads with their quarantine ``reason`` (NULL for parseable ones).
 
-    Parsing cost follows payload size, so a payload table scanned by fewer
-    tasks than cores is spread first.
+    Parsing cost follows payload size; see :func:`dugout.operators.partitions.deal_out`
+    for a table that is stored in few row groups.
     """
-    decoded = decode_payloads(spread(payloads))
+    decoded = decode_payloads(deal_out(payloads))
     return decoded.withColumn("reason", reject_reason("source_table", "text"))
 
 

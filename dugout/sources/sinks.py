@@ -33,14 +33,16 @@ def read_snapshot(spark: SparkSession, path: str, fmt: str = "parquet") -> DataF
 def write_dated(df: DataFrame, path: str, run_date=None, column: str = "run_date", rebalance: bool = False) -> None:
     """Store ``df`` as the run-date versions it holds (or as ``run_date`` when given).
 
-    Only the run dates present in the written rows are replaced.  With
+    With ``run_date`` that date's version is replaced even if ``df`` has no
+    rows; else only the run dates present in the rows are.  With
     ``rebalance`` the rows are first clustered by run date through Spark's
     rebalance hint (adaptive execution splits a date that is too large), so
     a write spanning many dates makes a few files per date rather than one
     per task and date.
     """
     if run_date is not None:
-        df = df.withColumn(column, F.lit(run_date).cast("date"))
+        df.drop(column).write.mode("overwrite").parquet(f"{path}/{column}={run_date}")
+        return
     if rebalance:
         df = df.hint("rebalance", column)
     (
@@ -51,6 +53,12 @@ def write_dated(df: DataFrame, path: str, run_date=None, column: str = "run_date
     )
 
 
+def has_version(spark: SparkSession, path: str, run_date, column: str = "run_date") -> bool:
+    """Whether a dated table stores a version of ``run_date``, be it an empty one."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/{column}={run_date}")
+    return folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(folder)
+
+
 def read_dated(spark: SparkSession, path: str, run_date=None, column: str = "run_date") -> DataFrame:
     """Read one run date's version (or every version); a date with no version is an error."""
     table = spark.read.parquet(path)

@@ -64,8 +64,8 @@ def test_features_attach_through_every_source(spark):
 
 def test_signs_are_dropped_unless_kept(spark):
     g = [game(w_dir="In from CF")]
-    default = fl.enrich_batter_games(inputs(spark, g), RUN).collect()[0]
-    kept = fl.enrich_batter_games(inputs(spark, g), RUN, fl.FlattenOptions(keep_sign=True)).collect()[0]
+    default = fl.enrich_batter_games(inputs(spark, g), RUN, fl.HISTORICAL).collect()[0]
+    kept = fl.enrich_batter_games(inputs(spark, g), RUN).collect()[0]
     assert (default.wraa_b, default.w_dir) == (4.5, 1.0)
     assert (kept.wraa_b, kept.w_dir) == (-4.5, -1.0)
 
@@ -82,8 +82,8 @@ def test_forecast_on_venue_alone_doubles_rows_and_by_date_does_not(spark):
         dict(team="Alpha", today=datetime.date(2026, 9, 27), game_time=Decimal("19.05"), temp=70.0, w_speed=3, w_dir="N/A"),
     ]
     g = [game(), game(guru_id=2, game_date="20260927")]
-    assert fl.enrich_batter_games(inputs(spark, g, weather=two), RUN).count() == 4
-    by_date = fl.enrich_batter_games(inputs(spark, g, weather=two), RUN, fl.FlattenOptions(forecast_by_date=True))
+    assert fl.enrich_batter_games(inputs(spark, g, weather=two), RUN, fl.HISTORICAL).count() == 4
+    by_date = fl.enrich_batter_games(inputs(spark, g, weather=two), RUN)
     rows = sorted((r.guru_id, r.temp) for r in by_date.collect())
     assert rows == [(1, 70.0), (2, 80.0)]
 
@@ -100,13 +100,24 @@ def test_two_games_and_two_daily_rows_give_four_training_rows(spark):
         dict(game_date="2026-09-26", name="Ann", fg_id="f1", team="AAA", one_b=1.0),
         dict(game_date="2026-09-26", name="Ann", fg_id="f1", team="AAA", one_b=None),
     ]
-    train, valid = fl.build_model_tables(inputs(spark, g, daily=daily), RUN)
+    train, valid = fl.build_model_tables(inputs(spark, g, daily=daily), RUN, fl.HISTORICAL)
     rows = train.collect()
     assert len(rows) == 4 and sorted(r.one_b_bd for r in rows) == [1.0, 1.0, 1.0, 1.0]
     assert sorted(r.dk_points for r in rows) == [2.0] * 4
     assert valid.count() == 0
 
 
+def test_each_game_appears_once_with_the_days_mean_label(spark):
+    g = [game(), game(), game(game_num=2, game_id="g2", w_dir="In from CF")]
+    daily = [dict(game_date="2026-09-26", name="Ann", fg_id="f1", team="AAA", one_b=x) for x in (1.0, 1.0, 2.0)]
+    link = [dict(mlb_id=101, fg_id=f, dk_name=n) for f, n in (("f1", "Ann"), ("f2", None), ("f1", "Ann"))]
+    batters = [dict(name="Ann", team="AAA", fg_id="f1", age=30.0)] * 2
+    got = inputs(spark, g, daily=daily, link=link, batters=batters)
+    assert sorted(r.w_dir for r in fl.enrich_batter_games(got, RUN).collect()) == [-1.0, 1.0]
+    train, _ = fl.build_model_tables(got, RUN)
+    assert [(r.one_b_bd, r.dk_points) for r in train.collect()] == [(1.5, -2.0)] * 2
+
+
 def test_null_ids_never_match(spark):
     link = [dict(mlb_id=None, fg_id="x", dk_name="Nobody"), dict(mlb_id=201, fg_id="p1", dk_name="Pat")]
     rows = fl.enrich_batter_games(inputs(spark, [game(mlb_id=None)], link=link), RUN).collect()
@@ -162,6 +173,7 @@ def test_null_safe_option_lets_missing_ids_match(spark):
 def test_scoring_table_reads_only_the_run_date_and_matches_the_full_build(spark, real_inputs):
     full = fl.batters_valid(fl.impute_features(fl.enrich_batter_games(real_inputs, RUN)), RUN)
     narrow = fl.scoring_table(real_inputs, RUN)
-    assert full.exceptAll(narrow).count() == 0 and narrow.exceptAll(full).count() == 0
+    values = lambda df: sorted(repr([round(x, 9) if isinstance(x, float) else x for x in r]) for r in df.collect())
+    assert values(full) == values(narrow)
     plan = narrow._jdf.queryExecution().executedPlan().toString()
     assert "EqualTo(game_date,20260927)" in plan

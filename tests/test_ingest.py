@@ -1,5 +1,6 @@
 """Batch and streaming ingest agree, and a stopped or replayed stream neither loses nor repeats."""
 
+import datetime
 import os
 import time
 
@@ -7,9 +8,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from dugout import jobs
 from dugout.catalog import Catalog
 from dugout.plans.ingest import ingest_all, read_version_table
-from dugout.schemas import INGESTED_TABLES
+from dugout.schemas import INGESTED_TABLES, PAYLOADS_SCHEMA
 from dugout.streaming.payload_stream import (
     compact_stream_table,
     read_stream_table,
@@ -120,3 +122,35 @@ def test_daily_run_restarted_after_a_stop_equals_one_clean_run(spark, tmp_path):
         a = spark.read.parquet(f"{clean}/{table}")
         b = spark.read.parquet(f"{restarted}/{table}")
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_a_corrected_payload_clears_its_old_reject(spark, tmp_path):
+    # Made-up pages for one table: first a broken one, then a good one of the same run date.
+    def payload(body, date="2026-05-01"):
+        return (f"p{len(body)}", "vegas_lines", datetime.date.fromisoformat(date), datetime.datetime(2026, 5, 1), body.encode())
+
+    def run(*payloads):
+        df = spark.createDataFrame(payloads, PAYLOADS_SCHEMA)
+        return ingest_all(df, str(tmp_path / "tables"), str(tmp_path / "stage")).collect()
+
+    stored = lambda table: spark.read.parquet(str(tmp_path / "tables" / table)).groupBy("run_date").count().collect()
+    good = '[{"team": "AAA", "opponent": "@BBB", "line": "1.5"}]'
+    assert [r.rejected for r in run(payload("broken"), payload("broken too", "2026-05-02"))] == [1, 1]
+    assert [(r.rejected, r.parsed_rows) for r in run(payload(good))] == [(0, 1)]
+    assert [str(r.run_date) for r in stored("_rejects")] == ["2026-05-02"]
+    assert [(str(r.run_date), r["count"]) for r in stored("vegas_lines")] == [("2026-05-01", 1)]
+    run(payload("broken"))
+    assert stored("vegas_lines") == []
+
+
+def test_stream_reads_a_table_stored_as_a_folder(spark, tmp_path):
+    payloads = Catalog(spark, f"{data_dir()}/sf0.001").table("payloads")
+    payloads.repartition(3).write.parquet(str(tmp_path / "payloads.parquet"))
+    streamed = jobs.payload_stream_ingest(spark, str(tmp_path))
+    assert summary_rows(streamed) == summary_rows(jobs.ingest_all(spark, f"{data_dir()}/sf0.001"))
+
+
+def test_a_day_without_games_gives_one_row_also_when_repeated(spark, tmp_path):
+    for _ in range(2):
+        rows = jobs.daily_run(spark, f"{data_dir()}/sf0.001", "2026-12-25", str(tmp_path)).collect()
+        assert [(r.payloads, r.rejected, r.valid_rows) for r in rows] == [(0, 0, 0)] and rows[0].train_rows > 0

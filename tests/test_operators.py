@@ -98,13 +98,29 @@ def test_snapshot_csv_round_trip(spark, scratch):
     assert got == [("", 0), ("Say \"hi\", Ann", 1), ("Åse", 3)]
 
 
-def test_spread_only_widens_narrow_scans(spark):
-    from dugout.operators.partitions import spread
+def test_rows_are_dealt_out_only_when_asked(spark):
+    from dugout.operators.partitions import SCAN_PARTITIONS, deal_out
 
-    narrow = spark.range(100).coalesce(1)
-    wide = spark.range(100).repartition(16)
-    assert spread(narrow, 4).rdd.getNumPartitions() == 4
-    assert spread(wide, 4) is wide
+    rows = spark.range(10).coalesce(1)
+    assert deal_out(rows) is rows
+    spark.conf.set(SCAN_PARTITIONS, "4")
+    try:
+        assert deal_out(rows).rdd.getNumPartitions() == 4
+    finally:
+        spark.conf.unset(SCAN_PARTITIONS)
+
+
+def test_positions_have_no_gap_on_a_wide_table(spark):
+    rows = spark.range(1_000_000).select((F.xxhash64("id") % 50_000).alias("key"), "id", F.sha2(F.col("id").cast("string"), 256).alias("text"))
+    got = with_position(rows, [F.col("key")]).agg(F.min("pos"), F.max("pos"), F.countDistinct("pos")).first()
+    assert tuple(got) == (1, 1_000_000, 1_000_000)
+
+
+def test_an_empty_rewrite_leaves_no_rows_of_its_date(spark, scratch):
+    for date in ("2026-01-01", "2026-01-02"):
+        write_dated(spark.range(3), scratch, date)
+    write_dated(spark.range(0), scratch, "2026-01-01")
+    assert {str(r.run_date): r["count"] for r in read_dated(spark, scratch).groupBy("run_date").count().collect()} == {"2026-01-02": 3}
 
 
 def test_snapshot_csv_reads_latin1_when_asked(spark, scratch):
