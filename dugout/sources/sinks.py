@@ -53,10 +53,12 @@ def write_dated(df: DataFrame, path: str, run_date=None, column: str = "run_date
     )
 
 
-def has_version(spark: SparkSession, path: str, run_date, column: str = "run_date") -> bool:
-    """Whether a dated table stores a version of ``run_date``, be it an empty one."""
-    folder = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/{column}={run_date}")
-    return folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(folder)
+def stored_versions(spark: SparkSession, path: str, column: str = "run_date") -> set[str]:
+    """The run dates that a dated table stores a version of, be it an empty one."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    names = [f.getPath().getName() for f in store.listStatus(folder)] if store.exists(folder) else []
+    return {n.removeprefix(f"{column}=") for n in names if n.startswith(f"{column}=")}
 
 
 def read_dated(spark: SparkSession, path: str, run_date=None, column: str = "run_date") -> DataFrame:
