@@ -7,12 +7,12 @@ import pyarrow.fs as pafs
 import zstandard
 from pyspark.sql import functions as F
 
-from dugout.llm import vector_search, warc
+from dugout.llm import vector_search
 from dugout.llm.vector_search import top_k
 from dugout.llm.warc import base32_sha1, read_archive, read_seek_table, write_archive
 
 
-def test_archive_round_trip(spark, scratch, monkeypatch):
+def test_archive_round_trip(spark, scratch):
     pages = [(i, f"http://a/{i}", f"<p>{i % 7}é</p>" * (i % 5)) for i in range(3, 60)]
     pages += [(1, None, None), (2, "http://b/ c\r\nX: y", "line\r\n\r\nWARC/1.1\r\n"), (70, "u", "z" * 3_000_000)]
     table = spark.createDataFrame([(*p, "d") for p in pages], "page_id long, url string, html string, digest string").repartition(3)
