@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dugout.catalog import Catalog
+from dugout.catalog import Catalog, CsvCatalog
 from dugout.functions import forecast as fc
 from dugout.functions.forecast import encode_wind_effect
 from dugout.functions.games import override_current_weather, resolve_batting_side, resolve_venue
@@ -26,7 +26,9 @@ from dugout.plans import audit as au
 from dugout.plans import betting as bet
 from dugout.plans import daily
 from dugout.plans import flatten as fl
+from dugout.plans import form
 from dugout.plans import ingest as ing
+from dugout.plans import links
 from dugout.plans import score as sc
 from dugout.schemas import (
     BATTED_BALL_FEATURES,
@@ -38,7 +40,7 @@ from dugout.schemas import (
     SEASON_FEATURES,
     TABLE_SCHEMAS,
 )
-from dugout.session import work_dir
+from dugout.session import run_concurrently, work_dir
 from dugout.sources import betting_lines as bl
 from dugout.sources import game_log as gl
 from dugout.sources import payloads as pay
@@ -46,8 +48,8 @@ from dugout.sources import salary_table as sal
 from dugout.sources import script_json as sj
 from dugout.sources import stat_export as se
 from dugout.sources import weather_page as wp
-from dugout.sources.catalog_scan import scan_table
-from dugout.sources.sinks import require_rows
+from dugout.sources.catalog_scan import profile_columns, scan_table
+from dugout.sources.sinks import require_rows, write_snapshot
 from dugout.streaming import payload_stream as ps
 
 # The run date the stored tables were built for.
@@ -576,3 +578,38 @@ def hitter_betting_lines(spark: SparkSession, root: str) -> DataFrame:
     latest = bet.latest_lines(lines, _payloads(spark, root))
     games = fl.with_game_date(_hitters(spark, root)).select("guru_id", "game_date", "game_num", "team")
     return bet.with_betting_lines(games, latest)
+
+
+def vegas_lines_features(spark: SparkSession, root: str) -> DataFrame:
+    """Every hitter game with its own run line, total and projected runs from the stored betting lines."""
+    cat = _catalog(spark, root)
+    games = fl.with_game_date(_hitters(spark, root)).select("guru_id", "game_date", "game_num", "team")
+    return bet.with_stored_lines(games, cat.table("vegas_lines"), cat.table("team_link"))
+
+
+def batter_form(spark: SparkSession, root: str) -> DataFrame:
+    """Each hitter game with the batter's season-to-date and last-15-days batting before it."""
+    cat = _catalog(spark, root)
+    return form.batter_form(cat.table("dfs"), cat.table("player_link"), cat.table("fg_batters_daily"))
+
+
+def propose_links(spark: SparkSession, root: str) -> DataFrame:
+    """New crosswalk entries to check: unlinked ids of both kinds whose names agree apart from spelling."""
+    found = links.propose_links(**au.audit_tables(_catalog(spark, root)))
+    return found.select("mlb_id", "fg_id", "name", "fg_choices", "mlb_choices")
+
+
+# The tables that the model jobs read.
+SNAPSHOT_TABLES = (
+    "dfs fg_batters fg_batters_daily fg_batter_splits fg_pitchers fg_pitcher_splits "
+    "statcast_batters player_link team_link park_factor weather_today"
+).split()
+
+
+def csv_catalog(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Store the model jobs' tables as CSV snapshots, open them as a catalog and report what each column holds."""
+    out_root = out_root or work_dir(spark, "csv-snapshots")
+    stored = _catalog(spark, root)
+    run_concurrently([lambda t=t: write_snapshot(stored.table(t), f"{out_root}/{t}", "csv") for t in SNAPSHOT_TABLES])
+    snapshots = CsvCatalog(spark, out_root)
+    return profile_columns({name: snapshots.table(name) for name in snapshots.names()})

@@ -41,3 +41,43 @@ def with_betting_lines(games: DataFrame, lines: DataFrame) -> DataFrame:
         & (F.col("game_num") == F.col("line_game"))
     )
     return games.join(lines, cond, "left").drop("line_team", "line_date", "line_game")
+
+
+def club_names(team_link: DataFrame) -> DataFrame:
+    """Each club code in upper case with its club's name; clubs that changed their code have several."""
+    return team_link.groupBy(F.upper("team_guru").alias("code")).agg(F.min("team_weather").alias("club"))
+
+
+def with_club_rows(games: DataFrame, code: str, rows: DataFrame, values: list[str], team_link: DataFrame, on: dict[str, str]) -> DataFrame:
+    """Left-join ``values`` of a table kept by club code, whichever of the club's codes it uses.
+
+    ``code`` is the games' column of club codes, ``rows`` has its own in
+    ``team``, and ``on`` maps the games' other key columns to those of
+    ``rows``.  Case makes no difference, copies of a row count once, and a row
+    under the game's own code goes before one under another code of the club.
+    """
+    clubs, keys = club_names(team_link), [F.col(k).alias(f"__{k}") for k in on.values()]
+    found = rows.select(F.upper("team").alias("__code"), *keys, F.struct(*values).alias("__row"))
+    names = [f"__{k}" for k in on.values()]
+    own = found.groupBy("__code", *names).agg(F.max("__row").alias("__own"))
+    other = own.join(clubs, F.col("__code") == F.col("code")).where(F.col("club").isNotNull())
+    other = other.groupBy(F.col("club").alias("__club"), *names).agg(F.min_by("__own", "__code").alias("__other"))
+    games = games.join(clubs, F.upper(code) == F.col("code"), "left").drop("code")
+    for table, left, right in ((own, F.upper(code), "__code"), (other, F.col("club"), "__club")):
+        same = left == F.col(right)
+        for game_key, row_key in on.items():
+            same = same & (F.col(game_key) == F.col(f"__{row_key}"))
+        games = games.join(table, same, "left").drop(right, *names)
+    row = F.coalesce("__own", "__other")
+    return games.withColumns({v: row[v] for v in values}).drop("__own", "__other", "club")
+
+
+def with_stored_lines(games: DataFrame, vegas_lines: DataFrame, team_link: DataFrame) -> DataFrame:
+    """Add run line, total and projected runs of the player's club for that very game as ``*_vl``.
+
+    ``games`` must carry ``team``, ``game_num`` and a parsed ``game_date``.
+    """
+    names = ["line", "over_under", "projected_runs"]
+    lines = vegas_lines.withColumnsRenamed({n: f"{n}_vl" for n in names})
+    on = {"game_date": "today", "game_num": "game_num"}
+    return with_club_rows(games, "team", lines, [f"{n}_vl" for n in names], team_link, on)

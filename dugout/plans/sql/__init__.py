@@ -309,7 +309,79 @@ SELECT
   (SELECT count(*) FROM e WHERE e.game_date = DATE '{RUN_DATE}') AS valid_rows
 """
 
+# A line under the player's own club code goes before one under another code of the same club.
+VEGAS_LINES_FEATURES = f"""
+WITH v AS (SELECT DISTINCT upper(team) AS code, today, game_num, line, over_under, projected_runs FROM vegas_lines),
+t AS (SELECT DISTINCT upper(team_guru) AS code, team_weather AS club FROM team_link),
+o AS (SELECT t.club, v.* FROM v JOIN t USING (code)
+      QUALIFY row_number() OVER (PARTITION BY t.club, today, game_num ORDER BY code) = 1)
+SELECT h.guru_id, {_LOG_DATE.format(x='h.game_date')} AS game_date, h.game_num, h.team,
+  CASE WHEN v.code IS NULL THEN o.line ELSE v.line END AS line_vl,
+  CASE WHEN v.code IS NULL THEN o.over_under ELSE v.over_under END AS over_under_vl,
+  CASE WHEN v.code IS NULL THEN o.projected_runs ELSE v.projected_runs END AS projected_runs_vl
+FROM {_HITTERS}
+LEFT JOIN v ON v.code = upper(h.team) AND v.today = {_LOG_DATE.format(x='h.game_date')} AND v.game_num = h.game_num
+LEFT JOIN t ON t.code = upper(h.team)
+LEFT JOIN o ON o.club = t.club AND o.today = {_LOG_DATE.format(x='h.game_date')} AND o.game_num = h.game_num
+"""
+
+_FORM_COUNTS = ["ab", "h", "hr", "r", "rbi", "bb", "sb"]
+
+
+def _form_sums(span: str, condition: str) -> str:
+    sums = [f"coalesce(sum(s.{c}) FILTER (WHERE {condition}), 0) AS {c}_{span}" for c in _FORM_COUNTS]
+    average = f"coalesce(sum(s.h) FILTER (WHERE {condition}), 0) / nullif(sum(s.ab) FILTER (WHERE {condition}), 0) AS avg_{span}"
+    return ", ".join([f"count(s.fg_id) FILTER (WHERE {condition}) AS games_{span}", *sums, average])
+
+
+BATTER_FORM = f"""
+WITH g AS (SELECT DISTINCT h.guru_id, {_LOG_DATE.format(x='h.game_date')} AS game_date, h.game_num, h.mlb_id FROM {_HITTERS}),
+l AS (SELECT mlb_id, min(fg_id) AS fg_id FROM player_link GROUP BY mlb_id),
+s AS (SELECT *, {_ISO_DATE.format(x='game_date')} AS day FROM (SELECT DISTINCT * FROM fg_batters_daily))
+SELECT g.guru_id, g.game_date, g.game_num, l.fg_id,
+  {_form_sums('season', 'TRUE')}, {_form_sums('15d', 's.day >= g.game_date - 15')}
+FROM g LEFT JOIN l ON g.mlb_id = l.mlb_id LEFT JOIN s ON s.fg_id = l.fg_id AND s.day < g.game_date
+GROUP BY ALL
+"""
+
+_TURNED = "CASE WHEN instr(name, ',') > 0 THEN substring(name, instr(name, ',') + 1) || ' ' || substring(name, 1, instr(name, ',') - 1) ELSE name END"
+_SPACED = f"trim(regexp_replace(replace(strip_accents(lower({_TURNED})), '.', ''), '\\s+', ' ', 'g'))"
+_PLAIN = f"regexp_replace({_SPACED}, ' (jr|sr|ii|iii|iv)$', '')"
+
+PROPOSE_LINKS = f"""
+WITH m AS (SELECT mlb_id, name_first_last AS name FROM dfs UNION SELECT mlb_id, name FROM statcast_batters),
+f AS (SELECT fg_id, name FROM fg_batters UNION SELECT fg_id, name FROM fg_pitchers),
+mn AS (SELECT DISTINCT mlb_id, {_PLAIN} AS plain FROM m
+       WHERE mlb_id <> 999999 AND NOT EXISTS (SELECT 1 FROM player_link l WHERE l.mlb_id = m.mlb_id)),
+fn AS (SELECT DISTINCT fg_id, {_PLAIN} AS plain FROM f
+       WHERE fg_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM player_link l WHERE l.fg_id = f.fg_id)),
+p AS (SELECT mlb_id, fg_id, min(plain) AS name FROM mn JOIN fn USING (plain) GROUP BY mlb_id, fg_id)
+SELECT *, count(*) OVER (PARTITION BY mlb_id) AS fg_choices, count(*) OVER (PARTITION BY fg_id) AS mlb_choices FROM p
+"""
+
+_SNAPSHOTS = (
+    "dfs fg_batters fg_batters_daily fg_batter_splits fg_pitchers fg_pitcher_splits "
+    "statcast_batters player_link team_link park_factor weather_today"
+).split()
+
+
+def _profile(table: str, column: str, kind: str) -> str:
+    cell = f'CASE WHEN CAST("{column}" AS VARCHAR) IN ({_TOKENS}) THEN NULL ELSE "{column}" END'
+    return (
+        f"SELECT '{table}' AS table_name, '{column}' AS column_name, '{kind}' AS column_type, count(*) AS row_count, "
+        f"count({cell}) AS filled, count(DISTINCT {cell}) AS distinct_values FROM {table}"
+    )
+
+
+CSV_CATALOG = " UNION ALL ".join(
+    _profile(t, f.name, f.dataType.simpleString()) for t in _SNAPSHOTS for f in TABLE_SCHEMAS[t].fields
+)
+
 ORACLE_QUERIES = {
+    "vegas_lines_features": VEGAS_LINES_FEATURES,
+    "batter_form": BATTER_FORM,
+    "propose_links": PROPOSE_LINKS,
+    "csv_catalog": CSV_CATALOG,
     "filter_hitters": FILTER_HITTERS,
     "link_batter_ids": LINK_BATTER_IDS,
     "link_pitcher_ids": LINK_PITCHER_IDS,

@@ -156,6 +156,7 @@ VEGAS_LINES_SCHEMA = T.StructType(
         T.StructField("projected_runs", T.DoubleType()),
         T.StructField("projected_runs_change", T.DoubleType()),
         T.StructField("today", T.DateType()),
+        T.StructField("game_num", T.LongType()),
     ]
 )
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -82,3 +82,8 @@ def opponents(classified: DataFrame) -> DataFrame:
     return betting_records(classified).select(
         "payload_id", "record_no", r["opponent"].alias("opponent"), strip_opponent_prefix(r["opponent"]).alias("oppo")
     )
+
+
+def number_games(lines: DataFrame) -> DataFrame:
+    """Add ``game_num``: a club's records on one page are those of its games that day, in order."""
+    return lines.withColumn("game_num", F.row_number().over(Window.partitionBy("payload_id", "team").orderBy("record_no")).cast("long"))

@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 def write_snapshot(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Replace the snapshot table at ``path`` with ``df``.
 
-    ``fmt='csv'`` writes a headed, UTF-8 CSV whose quotes are doubled, which
-    :func:`dugout.sources.catalog_scan.read_snapshot_csv` reads back.
+    ``fmt='csv'`` writes a headed, UTF-8 CSV with every cell in quotes, so that
+    :func:`dugout.sources.catalog_scan.read_snapshot_csv` reads back the same
+    text, outer spaces and line breaks included.
     """
     writer = df.write.mode("overwrite")
     if fmt == "csv":
-        writer.option("header", True).option("escape", '"').option("encoding", "UTF-8").csv(path)
+        whole = {"quoteAll": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+        writer.options(header=True, encoding="UTF-8", **whole).csv(path)
     else:
         writer.format(fmt).save(path)
 
@@ -53,12 +55,16 @@ def write_dated(df: DataFrame, path: str, run_date=None, column: str = "run_date
     )
 
 
-def stored_versions(spark: SparkSession, path: str, column: str = "run_date") -> set[str]:
-    """The run dates that a dated table stores a version of, be it an empty one."""
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """The names of what a folder in any store holds; none if there is no such folder."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     store = folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-    names = [f.getPath().getName() for f in store.listStatus(folder)] if store.exists(folder) else []
-    return {n.removeprefix(f"{column}=") for n in names if n.startswith(f"{column}=")}
+    return [f.getPath().getName() for f in store.listStatus(folder)] if store.exists(folder) else []
+
+
+def stored_versions(spark: SparkSession, path: str, column: str = "run_date") -> set[str]:
+    """The run dates that a dated table stores a version of, be it an empty one."""
+    return {n.removeprefix(f"{column}=") for n in folder_names(spark, path) if n.startswith(f"{column}=")}
 
 
 def read_dated(spark: SparkSession, path: str, run_date=None, column: str = "run_date") -> DataFrame:

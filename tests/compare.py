@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = [
     "dfs", "fg_batters_daily", "fg_batters", "fg_batter_splits", "fg_pitchers", "fg_pitcher_splits",
-    "statcast_batters", "player_link", "team_link", "park_factor", "weather_today", "payloads",
+    "statcast_batters", "player_link", "team_link", "park_factor", "weather_today", "payloads", "vegas_lines",
 ]
 
 

@@ -43,6 +43,10 @@ JOBS = {
     "catalog_scan": jobs.catalog_scan,
     "dated_read": jobs.dated_read,
     "flatten_counts": jobs.flatten_counts,
+    "vegas_lines_features": jobs.vegas_lines_features,
+    "batter_form": jobs.batter_form,
+    "propose_links": jobs.propose_links,
+    "csv_catalog": jobs.csv_catalog,
 }
 
 
