@@ -24,11 +24,11 @@ from dugout.operators.partitions import deal_out
 from dugout.operators.splits import stack_splits, tag_by_run_date
 from dugout.plans import audit as au
 from dugout.plans import betting as bet
-from dugout.plans import daily
+from dugout.plans import backtest, daily
 from dugout.plans import flatten as fl
-from dugout.plans import form
+from dugout.plans import form, from_payloads
 from dugout.plans import ingest as ing
-from dugout.plans import links
+from dugout.plans import links, pitchers
 from dugout.plans import score as sc
 from dugout.schemas import (
     BATTED_BALL_FEATURES,
@@ -613,3 +613,28 @@ def csv_catalog(spark: SparkSession, root: str, out_root: str | None = None) ->
     run_concurrently([lambda t=t: write_snapshot(stored.table(t), f"{out_root}/{t}", "csv") for t in SNAPSHOT_TABLES])
     snapshots = CsvCatalog(spark, out_root)
     return profile_columns({name: snapshots.table(name) for name in snapshots.names()})
+
+
+def pitcher_game_features(spark: SparkSession, root: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+    """The pitcher model table: features and targets of past games, features of today's."""
+    names = (
+        "dfs player_link team_link fg_pitchers fg_pitcher_venue_splits fg_pitcher_splits "
+        "fg_team_batter_splits park_factor weather_today fg_pitchers_daily"
+    ).split()
+    cat = _catalog(spark, root)
+    return pitchers.pitcher_game_features({n: cat.table(n) for n in names}, run_date)
+
+
+def backtest_points_model(spark: SparkSession, root: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+    """The points model's error in each month, fitted on the games before it."""
+    return backtest.backtest_points_model(fl.FlattenInputs.from_catalog(_catalog(spark, root)), run_date)
+
+
+def model_table_from_payloads(
+    spark: SparkSession, root: str, run_date: str = DEFAULT_RUN_DATE, out_root: str | None = None
+) -> DataFrame:
+    """The run date's model table, built from that date's landed payloads and the crosswalks alone."""
+    cat = _catalog(spark, root)
+    crosswalks = [cat.table(n) for n in ("player_link", "team_link", "park_factor")]
+    out_root = out_root or work_dir(spark, "payload-model")
+    return from_payloads.model_table_from_payloads(_payloads(spark, root), *crosswalks, run_date, out_root)

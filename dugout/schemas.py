@@ -213,6 +213,12 @@ TABLE_SCHEMAS = {
     "fg_pitcher_splits": T.StructType(
         [T.StructField("split", T.StringType())] + struct_for(FG_PITCHER_SPLIT_COLUMNS).fields
     ),
+    "fg_pitcher_venue_splits": T.StructType(
+        [T.StructField("split", T.StringType())] + struct_for(FG_PITCHER_SPLIT_COLUMNS).fields
+    ),
+    "fg_team_batter_splits": T.StructType(
+        [T.StructField("split", T.StringType())] + struct_for(FG_TEAM_BATTER_SPLIT_COLUMNS).fields
+    ),
     **{name: struct_for(cols) for name, cols in STAT_EXPORT_TABLES.items()},
 }
 
