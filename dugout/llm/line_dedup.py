@@ -1,25 +1,32 @@
-"""Remove lines that an earlier document, or an earlier place, already has.
+"""Remove lines and passages that an earlier document, or an earlier place, already has.
 
-Lines are normalised and hashed, the hashes are grouped over all documents,
-and only the first occurrence of each stays, in order of document id and
-place.  What is removed is reported with its offsets in the original text.
+Lines, and stretches of sentences inside and across them, are normalised and
+hashed, the hashes are grouped over all documents, and only the first
+occurrence of each stays, in order of document id and place.  A passage copied
+into the middle of another text is found by the sentences and clauses inside
+it.  What is removed is reported with its offsets in the original text.
 """
 
 from __future__ import annotations
 
-import hashlib
+import re
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dugout.llm.annotate import annotate
 from dugout.llm.spans import replace_spans
 
-# Shorter lines recur by chance and say little about copying.
+# Shorter units recur by chance and say little about copying.
 MIN_WORDS = 10
 
-LINES = T.ArrayType(
+# The end of a sentence, a clause or a line, with the white space after it.
+BREAK = re.compile(r"(?<=[.!?,;:])\s+|\n\s*")
+
+UNITS = T.ArrayType(
     T.StructType(
         [
             T.StructField("digest", T.LongType()),
@@ -31,46 +38,73 @@ LINES = T.ArrayType(
 )
 
 
-def hashed_lines(text: str | None, min_words: int) -> list[tuple[int, int, int, int]]:
-    """A 128-bit hash, in two parts, and the place of each line with enough words.
+def hashed_units(text: str | None, min_words: int) -> list[tuple[int, int, int, int]]:
+    """A 128-bit hash, in two parts, and the place of each unit of a text, in order.
 
-    Letter case and the amount of white space make no difference.
+    From every place where a sentence, clause or line starts, a unit runs to
+    the next such place that gives it enough words.  Another one covers the
+    rest of each line, so that the units inside a line make up all of it if it
+    has enough words.  Letter case and the amount of white space make no
+    difference; a unit's place includes the white space after it.
     """
-    found, start = [], 0
-    for line in (text or "").split("\n"):
-        words = line.lower().split()
-        if len(words) >= min_words:
-            digest = hashlib.blake2b(" ".join(words).encode(), digest_size=16).digest()
+    text = text or ""
+    breaks = [(m.end(), "\n" in m.group()) for m in BREAK.finditer(text)]
+    places = [0, *(end for end, _ in breaks)]
+    if places[-1] < len(text):
+        places.append(len(text))
+    last = len(places) - 1
+    line_ends = iter([*(i for i, (_, line) in enumerate(breaks, 1) if line and i < last), last])
+    words, before = [], [0]
+    for start, end in pairwise(places):
+        words += text[start:end].lower().split()
+        before.append(len(words))
+
+    found, end, line_end = [], 0, 0
+    for start in range(last):
+        while line_end <= start:
+            line_end = next(line_ends)
+        while end < last and before[end] < before[start] + min_words:
+            end += 1
+        if before[end] < before[start] + min_words:
+            break
+        if before[start] == before[start + 1]:
+            continue
+        rest_of_line = line_end > end and before[line_end] < before[start + 1] + min_words
+        for stop in (end, line_end) if rest_of_line else (end,):
+            digest = xxhash.xxh3_128_digest(" ".join(words[before[start] : before[stop]]))
             parts = (int.from_bytes(digest[i : i + 8], "little", signed=True) for i in (0, 8))
-            found.append((*parts, start, start + len(line)))
-        start += len(line) + 1
+            found.append((*parts, places[start], places[stop]))
     return found
 
 
+def _joined(spans: Column) -> Column:
+    """Overlapping spans as one; both their starts and their ends are in order."""
+    opens = F.filter(spans, lambda s, i: F.coalesce(s["start"] >= F.get(spans, i - 1)["end"], F.lit(True)))
+    closes = F.filter(spans, lambda s, i: F.coalesce(s["end"] <= F.get(spans, i + 1)["start"], F.lit(True)))
+    return F.zip_with(opens, closes, lambda a, b: F.struct(a["start"], b["end"]))
+
+
 def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """All columns of ``docs``, repeated lines taken out of the text, and ``removed``.
-
-    Of lines that are equal but for case and white space, the one in the
-    smallest id stays (within a document the first).  ``removed`` lists
-    ``start`` and ``end`` of each removed line in the original text
-    (characters, end exclusive), in order, and is empty for most rows.  Lines
-    with fewer than ``min_words`` words always stay.  A null text stays null.
-    Rows with one id count as one document; rows with a null id stay as they
-    are.  An existing column ``removed`` is replaced.
+    """All columns of ``docs``, repeated lines and passages taken out of the text, and ``removed``.
+
+    Of units (see ``hashed_units``) that are equal but for case and white
+    space, the one in the smallest id stays (within a document the first).
+    ``removed`` lists ``start`` and ``end`` of each removed stretch in the
+    original text (characters, end exclusive), in order, and is empty for most
+    rows.  Repeats of fewer than ``min_words`` words always stay.  A null text
+    stays null.  Rows with one id count as one document; rows with a null id
+    stay as they are.  An existing column ``removed`` is replaced.
     """
-    make = lambda: lambda texts: {"lines": [hashed_lines(t, min_words) for t in texts]}
+    make = lambda: lambda texts: {"units": [hashed_units(t, min_words) for t in texts]}
     keyed = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")).where(F.col("doc").isNotNull())
-    lines = annotate(keyed, "text", ["doc"], [T.StructField("lines", LINES)], make)
-    lines = lines.select("doc", F.inline("lines"))
-    first = lines.groupBy("digest", "more").agg(F.min(F.struct("doc", "start")).alias("first"), F.count(F.lit(1)).alias("times"))
-    # Dealt anew, so that adaptive execution may split the join at a line that very many documents have.
+    units = annotate(keyed, "text", ["doc"], [T.StructField("units", UNITS)], make)
+    units = units.select("doc", F.inline("units"))
+    first = units.groupBy("digest", "more").agg(F.min(F.struct("doc", "start")).alias("first"), F.count(F.lit(1)).alias("times"))
+    # Dealt anew, so that adaptive execution may split the join at a unit that very many documents have.
     first = first.where("times > 1").hint("rebalance")
-    repeated = lines.join(first, ["digest", "more"]).where(F.struct("doc", "start") > F.col("first"))
-    removed = repeated.groupBy("doc").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("removed"))
-    kind = removed.schema["removed"].dataType
-    rows = docs.drop("removed").join(removed.withColumnRenamed("doc", "__doc"), F.col(id_col) == F.col("__doc"), "left").drop("__doc")
-    rows = rows.withColumn("removed", F.coalesce("removed", F.array().cast(kind)))
-    # The line end after a removed line goes too.
-    lines_out = F.transform("removed", lambda s: F.struct(s["start"], (s["end"] + 1).alias("end")))
-    rows = rows.withColumn("__cut", lines_out)
-    return rows.withColumn(text_col, replace_spans(text_col, "__cut")).drop("__cut")
+    repeated = units.join(first, ["digest", "more"]).where(F.struct("doc", "start") > F.col("first"))
+    removed = repeated.groupBy("doc").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans"))
+    removed = removed.select(F.col("doc").alias("__doc"), _joined(F.col("spans")).alias("removed"))
+    rows = docs.drop("removed").join(removed, F.col(id_col) == F.col("__doc"), "left").drop("__doc")
+    rows = rows.withColumn("removed", F.coalesce("removed", F.array().cast(removed.schema["removed"].dataType)))
+    return rows.withColumn(text_col, replace_spans(text_col, "removed"))
