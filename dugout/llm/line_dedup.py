@@ -30,7 +30,7 @@ UNITS = T.ArrayType(
     T.StructType(
         [
             T.StructField("digest", T.LongType()),
-            T.StructField("more", T.LongType()),
+            T.StructField("more", T.IntegerType()),
             T.StructField("start", T.IntegerType()),
             T.StructField("end", T.IntegerType()),
         ]
@@ -39,7 +39,7 @@ UNITS = T.ArrayType(
 
 
 def hashed_units(text: str | None, min_words: int) -> list[tuple[int, int, int, int]]:
-    """A 128-bit hash, in two parts, and the place of each unit of a text, in order.
+    """A 96-bit hash, in two parts, and the place of each unit of a text, in order.
 
     From every place where a sentence, clause or line starts, a unit runs to
     the next such place that gives it enough words.  Another one covers the
@@ -72,7 +72,7 @@ def hashed_units(text: str | None, min_words: int) -> list[tuple[int, int, int,
         rest_of_line = line_end > end and before[line_end] < before[start + 1] + min_words
         for stop in (end, line_end) if rest_of_line else (end,):
             digest = xxhash.xxh3_128_digest(" ".join(words[before[start] : before[stop]]))
-            parts = (int.from_bytes(digest[i : i + 8], "little", signed=True) for i in (0, 8))
+            parts = (int.from_bytes(part, "little", signed=True) for part in (digest[:8], digest[8:12]))
             found.append((*parts, places[start], places[stop]))
     return found
 
