@@ -31,6 +31,7 @@ UNITS = T.ArrayType(
         [
             T.StructField("digest", T.LongType()),
             T.StructField("more", T.IntegerType()),
+            T.StructField("again", T.BooleanType()),
             T.StructField("start", T.IntegerType()),
             T.StructField("end", T.IntegerType()),
         ]
@@ -38,8 +39,8 @@ UNITS = T.ArrayType(
 )
 
 
-def hashed_units(text: str | None, min_words: int) -> list[tuple[int, int, int, int]]:
-    """A 96-bit hash, in two parts, and the place of each unit of a text, in order.
+def hashed_units(text: str | None, min_words: int) -> list[tuple[int, int, bool, int, int]]:
+    """A 96-bit hash, in two parts, whether the text had it before, and the place of each unit, in order.
 
     From every place where a sentence, clause or line starts, a unit runs to
     the next such place that gives it enough words.  Another one covers the
@@ -59,7 +60,7 @@ def hashed_units(text: str | None, min_words: int) -> list[tuple[int, int, int,
         words += text[start:end].lower().split()
         before.append(len(words))
 
-    found, end, line_end = [], 0, 0
+    found, seen, end, line_end = [], set(), 0, 0
     for start in range(last):
         while line_end <= start:
             line_end = next(line_ends)
@@ -71,9 +72,10 @@ def hashed_units(text: str | None, min_words: int) -> list[tuple[int, int, int,
             continue
         rest_of_line = line_end > end and before[line_end] < before[start + 1] + min_words
         for stop in (end, line_end) if rest_of_line else (end,):
-            digest = xxhash.xxh3_128_digest(" ".join(words[before[start] : before[stop]]))
-            parts = (int.from_bytes(part, "little", signed=True) for part in (digest[:8], digest[8:12]))
-            found.append((*parts, places[start], places[stop]))
+            digest = xxhash.xxh3_128_digest(" ".join(words[before[start] : before[stop]]))[:12]
+            parts = (int.from_bytes(part, "little", signed=True) for part in (digest[:8], digest[8:]))
+            found.append((*parts, digest in seen, places[start], places[stop]))
+            seen.add(digest)
     return found
 
 
@@ -92,17 +94,17 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str
     ``removed`` lists ``start`` and ``end`` of each removed stretch in the
     original text (characters, end exclusive), in order, and is empty for most
     rows.  Repeats of fewer than ``min_words`` words always stay.  A null text
-    stays null.  Rows with one id count as one document; rows with a null id
-    stay as they are.  An existing column ``removed`` is replaced.
+    stays null.  Rows with one id take nothing from each other; rows with a
+    null id stay as they are.  An existing column ``removed`` is replaced.
     """
     make = lambda: lambda texts: {"units": [hashed_units(t, min_words) for t in texts]}
     keyed = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")).where(F.col("doc").isNotNull())
     units = annotate(keyed, "text", ["doc"], [T.StructField("units", UNITS)], make)
     units = units.select("doc", F.inline("units"))
-    first = units.groupBy("digest", "more").agg(F.min(F.struct("doc", "start")).alias("first"), F.count(F.lit(1)).alias("times"))
+    first = units.groupBy("digest", "more").agg(F.min("doc").alias("first"), F.count(F.lit(1)).alias("times"))
     # Dealt anew, so that adaptive execution may split the join at a unit that very many documents have.
     first = first.where("times > 1").hint("rebalance")
-    repeated = units.join(first, ["digest", "more"]).where(F.struct("doc", "start") > F.col("first"))
+    repeated = units.join(first, ["digest", "more"]).where("doc > first OR again")
     removed = repeated.groupBy("doc").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans"))
     removed = removed.select(F.col("doc").alias("__doc"), _joined(F.col("spans")).alias("removed"))
     rows = docs.drop("removed").join(removed, F.col(id_col) == F.col("__doc"), "left").drop("__doc")
