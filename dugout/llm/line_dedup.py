@@ -20,12 +20,15 @@ from pyspark.sql import types as T
 from dugout.llm.annotate import annotate
 from dugout.llm.spans import replace_spans
 
-# Shorter units recur by chance and say little about copying.
+# Shorter stretches of sentences recur by chance and say little about copying; whole lines count at any length.
 MIN_WORDS = 10
 
 # The end of a sentence, a clause or a line, with the white space after it.
 BREAK = re.compile(r"(?<=[.!?,;:])\s+|\n\s*")
 
+# A line from its first character that is no white space, with the white space after it.
+LINE = re.compile(r"\S[^\n]*(?:\n\s*)?")
+
 UNITS = T.ArrayType(
     T.StructType(
         [
@@ -39,6 +42,14 @@ UNITS = T.ArrayType(
 )
 
 
+def _digest(words: list[str]) -> bytes:
+    return xxhash.xxh3_128_digest(" ".join(words))[:12]
+
+
+def _parts(digest: bytes) -> tuple[int, int]:
+    return int.from_bytes(digest[:8], "little", signed=True), int.from_bytes(digest[8:], "little", signed=True)
+
+
 def hashed_units(text: str | None, min_words: int) -> list[tuple[int, int, bool, int, int]]:
     """A 96-bit hash, in two parts, whether the text had it before, and the place of each unit, in order.
 
@@ -72,32 +83,51 @@ def hashed_units(text: str | None, min_words: int) -> list[tuple[int, int, bool,
             continue
         rest_of_line = line_end > end and before[line_end] < before[start + 1] + min_words
         for stop in (end, line_end) if rest_of_line else (end,):
-            digest = xxhash.xxh3_128_digest(" ".join(words[before[start] : before[stop]]))[:12]
-            parts = (int.from_bytes(part, "little", signed=True) for part in (digest[:8], digest[8:]))
-            found.append((*parts, digest in seen, places[start], places[stop]))
+            digest = _digest(words[before[start] : before[stop]])
+            found.append((*_parts(digest), digest in seen, places[start], places[stop]))
             seen.add(digest)
     return found
 
 
-def _joined(spans: Column) -> Column:
-    """Overlapping spans as one; both their starts and their ends are in order."""
-    opens = F.filter(spans, lambda s, i: F.coalesce(s["start"] >= F.get(spans, i - 1)["end"], F.lit(True)))
-    closes = F.filter(spans, lambda s, i: F.coalesce(s["end"] <= F.get(spans, i + 1)["start"], F.lit(True)))
-    return F.zip_with(opens, closes, lambda a, b: F.struct(a["start"], b["end"]))
+def hashed_short_lines(text: str | None, min_words: int) -> list[tuple[int, int, bool, int, int]]:
+    """The same as ``hashed_units`` for each whole line of fewer than ``min_words`` words.
+
+    Longer lines are made up of their units and need no hash of their own.
+    """
+    found, seen = [], set()
+    for line in LINE.finditer(text or ""):
+        words = line.group().lower().split(None, min_words)
+        if len(words) < min_words:
+            digest = _digest(words)
+            found.append((*_parts(digest), digest in seen, *line.span()))
+            seen.add(digest)
+    return found
+
+
+def _joined(starts: Column, ends: Column) -> Column:
+    """Overlapping spans as one, from all their starts and all their ends, each in order.
+
+    A span may lie inside another.  Nothing is open before the n-th start
+    exactly if that isn't before the end ahead of the n-th.
+    """
+    opens = F.filter(starts, lambda start, i: F.coalesce(start >= F.get(ends, i - 1), F.lit(True)))
+    closes = F.filter(ends, lambda end, i: F.coalesce(end <= F.get(starts, i + 1), F.lit(True)))
+    return F.zip_with(opens, closes, lambda start, end: F.struct(start.alias("start"), end.alias("end")))
 
 
 def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """All columns of ``docs``, repeated lines and passages taken out of the text, and ``removed``.
 
-    Of units (see ``hashed_units``) that are equal but for case and white
-    space, the one in the smallest id stays (within a document the first).
-    ``removed`` lists ``start`` and ``end`` of each removed stretch in the
-    original text (characters, end exclusive), in order, and is empty for most
-    rows.  Repeats of fewer than ``min_words`` words always stay.  A null text
-    stays null.  Rows with one id take nothing from each other; rows with a
-    null id stay as they are.  An existing column ``removed`` is replaced.
+    Of lines and units (see ``hashed_units``) that are equal but for case and
+    white space, the one in the smallest id stays (within a document the
+    first).  Whole lines are compared at any length, passages inside and
+    across them from ``min_words`` words on.  ``removed`` lists ``start`` and
+    ``end`` of each removed stretch in the original text (characters, end
+    exclusive), in order.  A null text stays null.  Rows with one id take
+    nothing from each other; rows with a null id stay as they are.  An
+    existing column ``removed`` is replaced.
     """
-    make = lambda: lambda texts: {"units": [hashed_units(t, min_words) for t in texts]}
+    make = lambda: lambda texts: {"units": [hashed_units(t, min_words) + hashed_short_lines(t, min_words) for t in texts]}
     keyed = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")).where(F.col("doc").isNotNull())
     units = annotate(keyed, "text", ["doc"], [T.StructField("units", UNITS)], make)
     units = units.select("doc", F.inline("units"))
@@ -105,8 +135,8 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str
     # Dealt anew, so that adaptive execution may split the join at a unit that very many documents have.
     first = first.where("times > 1").hint("rebalance")
     repeated = units.join(first, ["digest", "more"]).where("doc > first OR again")
-    removed = repeated.groupBy("doc").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans"))
-    removed = removed.select(F.col("doc").alias("__doc"), _joined(F.col("spans")).alias("removed"))
+    removed = repeated.groupBy("doc").agg(*(F.sort_array(F.collect_list(at)).alias(f"{at}s") for at in ("start", "end")))
+    removed = removed.select(F.col("doc").alias("__doc"), _joined(F.col("starts"), F.col("ends")).alias("removed"))
     rows = docs.drop("removed").join(removed, F.col(id_col) == F.col("__doc"), "left").drop("__doc")
     rows = rows.withColumn("removed", F.coalesce("removed", F.array().cast(removed.schema["removed"].dataType)))
     return rows.withColumn(text_col, replace_spans(text_col, "removed"))
