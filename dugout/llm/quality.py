@@ -22,9 +22,23 @@ MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 WINDOW = 5
 
-# From this many bytes on: the least and the greatest ratio of plain text.
-# Prose lies between about 1.4 and 4, random letters and digits under 1.35.
-BANDS = ((256, 1.05, 6.0), (1024, 1.3, 6.0), (4096, 1.4, 7.0), (65536, 1.4, 9.0))
+# From this many bytes on: the least and the greatest ratio of plain text.  Each
+# least ratio lies between that of random letters and digits just below the next
+# step (1.16, 1.21, 1.26, 1.28, 1.32, 1.34 and 1.35 at most) and that of any
+# stretch of prose at the step itself (1.20, 1.31, 1.38, 1.53, 1.66, 1.88 and
+# 2.05 at least).  In fewer bytes the two compress alike.
+BANDS = (
+    (256, 1.18, 6.0),
+    (384, 1.26, 6.0),
+    (512, 1.32, 6.0),
+    (768, 1.4, 6.0),
+    (1024, 1.5, 6.0),
+    (2048, 1.6, 6.0),
+    (4096, 1.7, 7.0),
+    (65536, 1.7, 9.0),
+)
+# The same for text mostly in characters of three bytes or more: Chinese compresses hardly better than noise.
+WIDE_BANDS = ((256, 1.0, 6.0), (1024, 1.2, 6.0), (2048, 1.3, 6.0), (4096, 1.4, 7.0), (65536, 1.4, 9.0))
 CHUNK_BYTES = 4096
 # A text fails if more than this share of its whole chunks lies outside their band.
 MAX_ODD_CHUNKS = 0.25
@@ -62,9 +76,10 @@ def words_in_repeats(words: list, window: int = WINDOW) -> int:
     return int(np.count_nonzero(np.cumsum(inside)))
 
 
-def band_of(size: int) -> tuple[float, float]:
-    """The least and greatest ratio for a text of ``size`` bytes; anything goes for a very short one."""
-    return next(((low, high) for start, low, high in reversed(BANDS) if size >= start), (0.0, float("inf")))
+def band_of(data: bytes) -> tuple[float, float]:
+    """The least and greatest ratio of plain text of this length; anything goes for a very short one."""
+    bands = WIDE_BANDS if len(data) > 2 * len(data.decode(errors="ignore")) else BANDS
+    return next(((low, high) for start, low, high in reversed(bands) if len(data) >= start), (0.0, float("inf")))
 
 
 class Judge:
@@ -76,6 +91,10 @@ class Judge:
     def _ratio(self, data: bytes) -> float:
         return len(data) / len(self.compress(data)) if data else 1.0
 
+    def _odd(self, data: bytes) -> bool:
+        low, high = band_of(data)
+        return not low <= self._ratio(data) <= high
+
     def __call__(self, text: str | None) -> tuple:
         text = text or ""
         data = text.encode()
@@ -84,10 +103,9 @@ class Judge:
         repeated = words_in_repeats(words)
         failed = len(words) < MIN_WORDS or 100 * repeated > MAX_REPEATED_PERCENT * len(words)
         ratio = self._ratio(data)
-        low, high = band_of(len(data))
+        low, high = band_of(data)
         chunks = [data[i : i + CHUNK_BYTES] for i in range(0, len(data) - CHUNK_BYTES + 1, CHUNK_BYTES)]
-        chunk_low, chunk_high = band_of(CHUNK_BYTES)
-        odd = sum(not chunk_low <= self._ratio(c) <= chunk_high for c in chunks) / max(1, len(chunks))
+        odd = sum(map(self._odd, chunks)) / max(1, len(chunks))
         return (
             len(words),
             len(text) - sum(map(text.count, WHITE_SPACE)),
