@@ -3,7 +3,8 @@
 Repetitive text compresses far better than prose and noise far worse.  The
 ratio of a text's size to its compressed size is compared with limits for its
 length, as short texts can't compress well; then the same is asked of every
-fixed-size chunk, so that a long document can't hide junk in its middle.
+fixed-size chunk and of what is left at the end.  One odd chunk is enough to
+fail, so that no document can hide junk of two chunks' length anywhere.
 """
 
 from __future__ import annotations
@@ -37,11 +38,11 @@ BANDS = (
     (4096, 1.7, 7.0),
     (65536, 1.7, 9.0),
 )
-# The same for text mostly in characters of three bytes or more: Chinese compresses hardly better than noise.
+# The same for text with many characters of several bytes: Chinese compresses hardly better than noise.
 WIDE_BANDS = ((256, 1.0, 6.0), (1024, 1.2, 6.0), (2048, 1.3, 6.0), (4096, 1.4, 7.0), (65536, 1.4, 9.0))
-CHUNK_BYTES = 4096
-# A text fails if more than this share of its whole chunks lies outside their band.
-MAX_ODD_CHUNKS = 0.25
+CHUNK_BYTES = 1024
+# In less than this, Chinese and random characters compress alike.
+WIDE_CHUNK_BYTES = 4096
 
 FIELDS = (
     *(T.StructField(n, T.LongType()) for n in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")),
@@ -76,9 +77,14 @@ def words_in_repeats(words: list, window: int = WINDOW) -> int:
     return int(np.count_nonzero(np.cumsum(inside)))
 
 
+def is_wide(data: bytes) -> bool:
+    """Whether many of the characters take several bytes."""
+    return len(data) > 1.2 * len(data.decode(errors="ignore"))
+
+
 def band_of(data: bytes) -> tuple[float, float]:
     """The least and greatest ratio of plain text of this length; anything goes for a very short one."""
-    bands = WIDE_BANDS if len(data) > 2 * len(data.decode(errors="ignore")) else BANDS
+    bands = WIDE_BANDS if is_wide(data) else BANDS
     return next(((low, high) for start, low, high in reversed(bands) if len(data) >= start), (0.0, float("inf")))
 
 
@@ -104,7 +110,8 @@ class Judge:
         failed = len(words) < MIN_WORDS or 100 * repeated > MAX_REPEATED_PERCENT * len(words)
         ratio = self._ratio(data)
         low, high = band_of(data)
-        chunks = [data[i : i + CHUNK_BYTES] for i in range(0, len(data) - CHUNK_BYTES + 1, CHUNK_BYTES)]
+        size = WIDE_CHUNK_BYTES if is_wide(data) else CHUNK_BYTES
+        chunks = [data[i : i + size] for i in range(0, len(data), size)]
         odd = sum(map(self._odd, chunks)) / max(1, len(chunks))
         return (
             len(words),
@@ -115,7 +122,7 @@ class Judge:
             ratio,
             odd,
             failed,
-            not failed and low <= ratio <= high and odd <= MAX_ODD_CHUNKS,
+            not failed and low <= ratio <= high and not odd,
         )
 
 
@@ -127,7 +134,8 @@ def judge_quality(docs: DataFrame, text_col: str = "text", keep: tuple[str, ...]
     equal to an earlier one, ``n_repeat_words`` the words in five-word
     stretches that recur.  ``base_failed`` texts are too short or too
     repetitive by these counts; ``kept`` ones also lie within the bands of
-    compressibility.  A null or empty text has no words and fails.
+    compressibility, as a whole and in every chunk (``odd_chunks`` is the share
+    of those that don't).  A null or empty text has no words and fails.
     """
 
     def make():
