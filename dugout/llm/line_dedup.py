@@ -10,7 +10,7 @@ it.  What is removed is reported with its offsets in the original text.
 from __future__ import annotations
 
 import re
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -24,7 +24,17 @@ from dugout.llm.spans import replace_spans
 MIN_WORDS = 10
 
 # The end of a sentence, a clause or a line, with the white space after it.
-BREAK = re.compile(r"(?<=[.!?,;:])\s+|\n\s*")
+BREAK = re.compile(r"(?<=[.!?,;:।॥؟،؛۔։።፣፤])\s+|\n\s*")
+
+# Scripts without spaces between words: Chinese and Japanese, where about two
+# characters make a word, and Thai, Lao, Burmese and Khmer, where about five do.
+DENSE = r"\u3005-\u3007\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+JOINED = r"\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff"
+MARKS = "。！？，、；：．｡､"
+UNSPACED = re.compile(f"[{DENSE}{JOINED}]")
+UNSPACED_WORD = re.compile(rf"[{DENSE}]{{1,2}}|[{JOINED}]{{1,5}}|[^\s{DENSE}{JOINED}{MARKS}]+")
+# Full-width marks have no space after them, and a space after Thai ends a phrase.
+UNSPACED_BREAK = re.compile(rf"(?<=[{MARKS}])(?![{MARKS}])\s*|(?<=[{JOINED}])\s+|{BREAK.pattern}")
 
 # A line from its first character that is no white space, with the white space after it.
 LINE = re.compile(r"\S[^\n]*(?:\n\s*)?")
@@ -56,11 +66,13 @@ def hashed_units(text: str | None, min_words: int) -> list[tuple[int, int, bool,
     From every place where a sentence, clause or line starts, a unit runs to
     the next such place that gives it enough words.  Another one covers the
     rest of each line, so that the units inside a line make up all of it if it
-    has enough words.  Letter case and the amount of white space make no
-    difference; a unit's place includes the white space after it.
+    has enough words, which are estimated where a script has no spaces between
+    them.  Letter case and the amount of white space make no difference; a
+    unit's place includes the white space after it.
     """
     text = text or ""
-    breaks = [(m.end(), "\n" in m.group()) for m in BREAK.finditer(text)]
+    unspaced = UNSPACED.search(text)
+    breaks = [(m.end(), "\n" in m.group()) for m in (UNSPACED_BREAK if unspaced else BREAK).finditer(text)]
     places = [0, *(end for end, _ in breaks)]
     if places[-1] < len(text):
         places.append(len(text))
@@ -70,18 +82,21 @@ def hashed_units(text: str | None, min_words: int) -> list[tuple[int, int, bool,
     for start, end in pairwise(places):
         words += text[start:end].lower().split()
         before.append(len(words))
+    size = before
+    if unspaced:
+        size = [0, *accumulate(len(UNSPACED_WORD.findall(text, start, end)) for start, end in pairwise(places))]
 
     found, seen, end, line_end = [], set(), 0, 0
     for start in range(last):
         while line_end <= start:
             line_end = next(line_ends)
-        while end < last and before[end] < before[start] + min_words:
+        while end < last and size[end] < size[start] + min_words:
             end += 1
-        if before[end] < before[start] + min_words:
+        if size[end] < size[start] + min_words:
             break
         if before[start] == before[start + 1]:
             continue
-        rest_of_line = line_end > end and before[line_end] < before[start + 1] + min_words
+        rest_of_line = line_end > end and size[line_end] < size[start + 1] + min_words
         for stop in (end, line_end) if rest_of_line else (end,):
             digest = _digest(words[before[start] : before[stop]])
             found.append((*_parts(digest), digest in seen, places[start], places[stop]))
@@ -94,10 +109,12 @@ def hashed_short_lines(text: str | None, min_words: int) -> list[tuple[int, int,
 
     Longer lines are made up of their units and need no hash of their own.
     """
+    text = text or ""
+    unspaced = UNSPACED.search(text)
     found, seen = [], set()
-    for line in LINE.finditer(text or ""):
+    for line in LINE.finditer(text):
         words = line.group().lower().split(None, min_words)
-        if len(words) < min_words:
+        if len(words) < min_words and not (unspaced and len(UNSPACED_WORD.findall(line.group())) >= min_words):
             digest = _digest(words)
             found.append((*_parts(digest), digest in seen, *line.span()))
             seen.add(digest)
