@@ -20,8 +20,11 @@ from dugout.session import work_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without any text in a language."""
-    found = identify_language(docs, labelled_sample(docs), keep=tuple(docs.columns))
+    """Drop documents without any text in a language; if none has a label, those without a letter."""
+    samples = labelled_sample(docs)
+    if not samples:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_language(docs, samples, keep=tuple(docs.columns))
     return found.where(F.col("lang_pred") != UNDETERMINED).select(docs.columns)
 
 

@@ -31,3 +31,10 @@ def test_each_stage_takes_effect(spark, scratch):
     assert kept["secrets"][14].n_chars == len(kept["secrets"][14].text)
     whole = kept["packing"].groupBy("doc_id").agg(F.sum("length").alias("n"), F.first("doc_tokens").alias("all")).collect()
     assert len(whole) == 11 and all(r.n == r["all"] for r in whole)
+
+
+def test_a_corpus_without_labels_is_kept(spark, scratch):
+    texts = ["plain words", "été", "字", "12 !?", "", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.keep_known_languages(spark, docs, scratch)
+    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {0, 1, 2}
