@@ -1,14 +1,13 @@
-"""Byte-pair encoding by a tokenization automaton.
-
-A merge list is compiled into a deterministic automaton whose arcs are the
-vocabulary's tokens and whose states are named by the arc that enters them.
-Every merge (u, v) adds one gadget: an arc for the joined token wherever u
-and v could be read in turn, and a bar on reading v straight after u.  Since
-a barred pair can also sit at the touching edges of two longer tokens, a
-transition exists only if no merge would have joined pieces across the
-boundary before the pieces themselves were used up.  A word's encoding is the
-only path through the automaton that spells the word, so encoding is one pass
-over its bytes with table look-ups, and decoding emits the arcs' labels.
+"""Byte-pair encoding by a search for the only valid sequence of tokens.
+
+Two tokens may stand side by side only if no merge would have joined pieces
+across their boundary before the pieces themselves were used up.  A word has
+exactly one sequence of tokens that spells it and in which all neighbours may
+stand side by side, and that is its encoding.  It is found by trying the
+longest token first, in a trie of all tokens, and stepping back where nothing
+fits.  Whether a pair may stand together is worked out from the merges' ranks
+when first asked and then remembered: a table of all pairs would have billions
+of entries, of which texts need few.
 
 Texts are first split into words exactly as the vocabulary file prescribes.
 """
@@ -49,7 +48,7 @@ class MergeAutomaton:
 
     def __init__(self, vocab: dict[str, int], merges: list, word_end: str = ""):
         symbols = byte_symbols()
-        # The arcs' labels as a table of byte steps: node and byte give the next node.
+        # The trie of all tokens as a table of byte steps: node and byte give the next node.
         self.step: dict[int, int] = {}
         self.inner: list[int] = [-1]  # the token whose label ends at a node, within a word
         self.last: list[int] = [-1]  # the same at a word's end
@@ -76,7 +75,7 @@ class MergeAutomaton:
         self.arcs: dict[tuple[int, int], bool] = {}
 
     def follows(self, token: int, following: int) -> bool:
-        """Whether the automaton has an arc ``following`` out of the state that ``token`` enters."""
+        """Whether ``following`` may stand right after ``token``."""
         known = self.arcs.get((token, following))
         if known is None:
             if len(self.arcs) >= 4 * REMEMBERED_WORDS:
@@ -103,13 +102,13 @@ class MergeAutomaton:
     def encode(self, word: bytes) -> list[int]:
         """The token ids of one word.
 
-        From each position the longest arc is tried first.  The path to a
+        From each position the longest token is tried first.  The path to a
         position is unique, so a position that led nowhere is never tried
         again.
         """
         step, inner, last, size = self.step, self.inner, self.last, len(word)
         path: list[int] = []
-        untried: list[tuple[int, list[tuple[int, int]]]] = []  # each arc's start and the shorter arcs from there
+        untried: list[tuple[int, list[tuple[int, int]]]] = []  # each token's start and the shorter tokens from there
         dead: set[int] = set()
         begin, arcs = 0, None
         while begin < size:
@@ -204,5 +203,5 @@ class TextEncoder:
         return b"".join(self.special[p] if i % 2 else self._stretch(p) for i, p in enumerate(parts))
 
     def decode(self, ids: bytes) -> str:
-        """The arcs' labels in order, a space between each two."""
+        """The tokens' texts in order, a space between each two."""
         return " ".join(map(self.labels.__getitem__, memoryview(ids).cast("I")))
