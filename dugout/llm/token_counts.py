@@ -1,13 +1,13 @@
-"""Exact token counts of texts of any length, without building the tokens.
-
-The vocabulary is compiled into a transducer that reads text and adds up how
-many tokens it emits.  White space after another character always starts a
-new word, so such points are safe: what lies between two of them has one
-count, whatever stands around it.  A text is cut into chunks of equal length
-and each chunk becomes a state map: a number for everything between its first
-and last safe point, and the two edges, which still depend on the neighbours.
-Joining two maps is associative, so the maps are composed pairwise, level by
-level, as in a parallel prefix scan.
+"""Exact token counts of texts of any length.
+
+White space after another character always starts a new word, so such points
+are safe: what lies between two of them has one count, whatever stands around
+it.  Each such stretch is encoded once and the length of its token list
+remembered, so that a text's tokens are never all held at once.  A text longer
+than a chunk is cut into chunks of equal length, and each is summed up as a
+number for everything between its first and last safe point, and the two
+edges, which still depend on the neighbours.  Joining two such maps is
+associative, so they are joined pairwise, level by level.
 """
 
 from __future__ import annotations
@@ -48,7 +48,7 @@ class CountTransducer:
         self.emitted = Remembered(self._emitted)
 
     def _emitted(self, stretch: str) -> int:
-        """Tokens emitted between two safe points; a special token in the text is one token."""
+        """The number of tokens between two safe points; a special token in the text is one token."""
         parts = self.special.split(stretch)
         words = (word for part in parts for word in SPACED_WORDS.findall(part))
         return len(parts) - 1 + sum(len(self.automaton.encode(word.encode())) for word in words)
