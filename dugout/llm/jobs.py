@@ -13,12 +13,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dugout.llm.alignment import align_texts, with_link_counts
 from dugout.llm.coding import encode_texts
+from dugout.llm.hard_negatives import mine_hard_negatives
 from dugout.llm.language_id import identify_language, labelled_sample
 from dugout.llm.line_dedup import drop_repeated_lines
 from dugout.llm.packing import pack_sequences
 from dugout.llm.quality import judge_quality
 from dugout.llm.secret_scan import scan_secrets
+from dugout.llm.shingle_sets import group_by_shingles
 from dugout.llm.simhash import near_duplicates
 from dugout.llm.token_counts import count_tokens
 from dugout.llm.vector_search import top_k
@@ -27,6 +30,7 @@ from dugout.session import work_dir
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 BYTE_VOCABULARY = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 END_OF_DOCUMENT = 2
 TOKEN_LIMIT = 1024
 
@@ -117,3 +121,31 @@ def dedup_lines(spark: SparkSession, root: str) -> DataFrame:
     """Each document without the lines that an earlier one has, and where those were."""
     docs = _table(spark, root, "documents").select("doc_id", "text")
     return drop_repeated_lines(docs).withColumn("n_removed", F.size("removed"))
+
+
+def group_by_shared_shingles(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's group of texts that share 80 % of their four-word shingles, of which the first is kept."""
+    groups = group_by_shingles(_table(spark, root, "documents"), words=4)
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def mine_negatives(spark: SparkSession, root: str) -> DataFrame:
+    """Hard negatives for every hundredth vector, on components rounded down to 1/256.
+
+    Every seventh vector gets the next label first, so that some rows that lie
+    close together differ in their label.
+    """
+    stored = _table(spark, root, "embeddings")
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    scaled = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("double")).alias("vector")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label")).alias("label")
+    return mine_hard_negatives(stored.where(finite).select("vec_id", label, scaled), F.col("vec_id") % 100 == 0)
+
+
+def align_vocabularies(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """How two tokenizers' tokens of each document line up, and how usual its linked pairs are in all documents."""
+    files = (vocabulary(name, tokenizers) for name in (BYTE_VOCABULARY, PIECE_MODEL))
+    counted = with_link_counts(align_texts(_table(spark, root, "documents"), *files))
+    return counted.select(
+        "doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "n_best", "count_sum", "groups_sha256"
+    )
