@@ -27,20 +27,12 @@ def latest_lines(lines: DataFrame, payloads: DataFrame) -> DataFrame:
     return latest.select("team", "today", F.row_number().over(day.orderBy("record_no")).alias("line_game"), *LINE_COLUMNS)
 
 
-def with_betting_lines(games: DataFrame, lines: DataFrame) -> DataFrame:
-    """Left-join each game to its club's line for that game (club codes compared upper-cased).
+def with_betting_lines(games: DataFrame, lines: DataFrame, team_link: DataFrame) -> DataFrame:
+    """Left-join each game to its club's line for that game, whichever of the club's codes the line uses.
 
     ``games`` must carry ``team``, ``game_num`` and a parsed ``game_date``.
     """
-    lines = lines.select(
-        F.col("team").alias("line_team"), F.col("today").alias("line_date"), "line_game", *LINE_COLUMNS
-    )
-    cond = (
-        (F.upper(F.col("team")) == F.col("line_team"))
-        & (F.col("game_date") == F.col("line_date"))
-        & (F.col("game_num") == F.col("line_game"))
-    )
-    return games.join(lines, cond, "left").drop("line_team", "line_date", "line_game")
+    return with_club_rows(games, "team", lines, LINE_COLUMNS, team_link, {"game_date": "today", "game_num": "line_game"})
 
 
 def club_names(team_link: DataFrame) -> DataFrame:

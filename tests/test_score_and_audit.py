@@ -90,8 +90,10 @@ def test_betting_lines_take_the_latest_fetch_and_never_multiply_games(spark):
         "payload_id string, landed_at timestamp_ntz",
     )
     games = spark.createDataFrame(
-        [(1, "aaa", day), (2, "aaa", day), (3, "ccc", day), (4, "aaa", datetime.date(2026, 9, 25))],
-        "guru_id long, team string, game_date date",
+        [(1, "aaa", day, 1), (2, "aaa", day, 1), (3, "ccc", day, 1), (4, "aaa", datetime.date(2026, 9, 25), 1), (5, "old", day, 1)],
+        "guru_id long, team string, game_date date, game_num long",
     )
-    got = sorted(tuple(r) for r in with_betting_lines(games, latest_lines(lines, payloads)).select("guru_id", "line", "moneyline").collect())
-    assert got == [(1, 1.5, 120), (2, 1.5, 120), (3, None, None), (4, None, None)]
+    clubs = rows(spark, "team_link", [dict(team_guru=c, team_weather="Alpha") for c in ("aaa", "old")])
+    found = with_betting_lines(games, latest_lines(lines, payloads), clubs)
+    got = sorted(tuple(r) for r in found.select("guru_id", "line", "moneyline").collect())
+    assert got == [(1, 1.5, 120), (2, 1.5, 120), (3, None, None), (4, None, None), (5, 1.5, 120)]
