@@ -26,10 +26,12 @@ from dugout.plans import audit as au
 from dugout.plans import betting as bet
 from dugout.plans import backtest, daily
 from dugout.plans import flatten as fl
-from dugout.plans import form, from_payloads
+from dugout.plans import feature_means, form, from_payloads
 from dugout.plans import ingest as ing
-from dugout.plans import links, pitchers
+from dugout.plans import links, lost_games, model_pair, pitchers
 from dugout.plans import score as sc
+from dugout.plans import season_versions as sv
+from dugout.plans import site_players
 from dugout.schemas import (
     BATTED_BALL_FEATURES,
     BATTER_SPLIT_FEATURES,
@@ -40,7 +42,7 @@ from dugout.schemas import (
     SEASON_FEATURES,
     TABLE_SCHEMAS,
 )
-from dugout.session import run_concurrently, work_dir
+from dugout.session import checkpoint_root, run_concurrently, work_dir
 from dugout.sources import betting_lines as bl
 from dugout.sources import game_log as gl
 from dugout.sources import payloads as pay
@@ -49,7 +51,8 @@ from dugout.sources import script_json as sj
 from dugout.sources import stat_export as se
 from dugout.sources import weather_page as wp
 from dugout.sources.catalog_scan import profile_columns, scan_table
-from dugout.sources.sinks import require_rows, write_snapshot
+from dugout.sources.sinks import require_rows, write_dated, write_snapshot
+from dugout.streaming import current_salaries as cs
 from dugout.streaming import payload_stream as ps
 
 # The run date the stored tables were built for.
@@ -577,7 +580,7 @@ def hitter_betting_lines(spark: SparkSession, root: str) -> DataFrame:
     lines = bl.betting_lines(_classified(spark, root))
     latest = bet.latest_lines(lines, _payloads(spark, root))
     games = fl.with_game_date(_hitters(spark, root)).select("guru_id", "game_date", "game_num", "team")
-    return bet.with_betting_lines(games, latest)
+    return bet.with_betting_lines(games, latest, _catalog(spark, root).table("team_link"))
 
 
 def vegas_lines_features(spark: SparkSession, root: str) -> DataFrame:
@@ -638,3 +641,67 @@ def model_table_from_payloads(
     crosswalks = [cat.table(n) for n in ("player_link", "team_link", "park_factor")]
     out_root = out_root or work_dir(spark, "payload-model")
     return from_payloads.model_table_from_payloads(_payloads(spark, root), *crosswalks, run_date, out_root)
+
+
+# Season exports by run date.
+
+
+def season_stats_before_game(spark: SparkSession, root: str) -> DataFrame:
+    """Each hitter game with the batter's season statistics as they stood before it."""
+    cat = _catalog(spark, root)
+    checkpoint_root(spark)
+    return sv.season_stats_before_game(cat.table("dfs"), cat.table("player_link"), cat.table("payloads"))
+
+
+def season_stats_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every batter's season statistics as periods without change."""
+    return sv.season_stats_history(_payloads(spark, root))
+
+
+def season_stats_drift(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Store a profile of each season export and tell which statistics moved away from all earlier exports."""
+    path = f"{out_root or work_dir(spark, 'profiles')}/fg_batters"
+    profiles = sv.profile_versions(_payloads(spark, root))
+    write_dated(profiles, path)
+    return sv.compare_profiles(spark.read.schema(profiles.schema).parquet(path))
+
+
+def link_site_players(spark: SparkSession, root: str) -> DataFrame:
+    """Crosswalk entries for the players on the salary pages, by nearly equal names."""
+    cat = _catalog(spark, root)
+    checkpoint_root(spark)
+    return site_players.link_site_players(sal.salary_rows(_classified(spark, root)), cat.table("fg_batters"), cat.table("fg_pitchers"))
+
+
+def feature_means_by_day(spark: SparkSession, root: str, run_date: str = DEFAULT_RUN_DATE, out_root: str | None = None) -> DataFrame:
+    """Store each day's feature sums, add the run date's to them, and give every feature's mean up to each day."""
+    path = f"{out_root or work_dir(spark, 'feature-sums')}/feature_sums"
+    inputs = fl.FlattenInputs.from_catalog(_catalog(spark, root), labels=False)
+    earlier = feature_means.played_before(run_date)
+    for played in (earlier, ~earlier):
+        feature_means.store_sums(inputs, run_date, path, played)
+    return feature_means.means_to_date(feature_means.read_sums(spark, path))
+
+
+def current_salaries(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Follow the landed salary pages until caught up; each player's current salary on both sites."""
+    out_root = out_root or work_dir(spark, "current-salaries")
+    # A pattern that only the table's own name matches; so the source may be one file or a folder of part files.
+    cs.start_current_salaries(spark, f"{root}/payloads.parque[t]", f"{out_root}/current", f"{out_root}/checkpoint").awaitTermination()
+    return cs.read_current_salaries(spark, f"{out_root}/current")
+
+
+def lost_games_report(spark: SparkSession, root: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+    """Past hitter games by month, club and the step that keeps them from the training table."""
+    names = ("dfs", "player_link", "team_link", "park_factor", "fg_batters_daily")
+    cat = _catalog(spark, root)
+    return lost_games.lost_games_report(*[cat.table(n) for n in names], run_date)
+
+
+def model_table_pair(spark: SparkSession, root: str, run_date: str = DEFAULT_RUN_DATE, out_root: str | None = None) -> DataFrame:
+    """Store the run date's training and scoring tables, load them back together and tell them apart by ``part``."""
+    out_root = out_root or work_dir(spark, "model-pair")
+    model_pair.store_pair(fl.FlattenInputs.from_catalog(_catalog(spark, root)), run_date, out_root)
+    train, valid = model_pair.load_pair(spark, run_date, out_root)
+    part = lambda df, name: df.select(F.lit(name).alias("part"), "*")
+    return part(train, "train").unionByName(part(valid, "valid"))

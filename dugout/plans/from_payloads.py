@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dugout.functions.games import on_run_date
@@ -47,6 +47,11 @@ FEATURE_LISTS = {
 }
 
 
+def feature_lists() -> list[Column]:
+    """The features of each source as one array, in the order of its columns."""
+    return [F.array(*[f"{c}_{name.split('_')[1]}" for c in columns]).alias(name) for name, columns in FEATURE_LISTS.items()]
+
+
 def latest_rows(staged: DataFrame, landed: DataFrame, table: str, keys: list[str]) -> DataFrame:
     """A table's parsed rows, one for each key: that landed last, then of the greatest payload id, then the last in it.
 
@@ -92,10 +97,9 @@ def model_table_from_payloads(
     counts = [F.col(c).alias(f"{c}_bd") for c in LABEL_COLUMNS]
     scores = parsed["fg_batters_daily"].select("fg_id", parse_iso_date("game_date").alias("game_date"), *counts)
     games = games.join(scores, ["fg_id", "game_date"], "left")
-    lists = [F.array(*[f"{c}_{name.split('_')[1]}" for c in columns]).alias(name) for name, columns in FEATURE_LISTS.items()]
     targets = [f"{c}_bd" for c in LABEL_COLUMNS] + ["dk_points", "fd_points"]
     table = games.select(
-        *GAME_COLUMNS, "name_first_last", "team", "dk_pos", "fd_pos", "dk_salary", "fd_salary", *lists, *WEATHER_FEATURES,
+        *GAME_COLUMNS, "name_first_last", "team", "dk_pos", "fd_pos", "dk_salary", "fd_salary", *feature_lists(), *WEATHER_FEATURES,
         *[F.when(~on_run_date("game_date", run_date), F.col(c)).alias(c) for c in targets],
     )
     write_dated(table, f"{out_root}/model_table", run_date)

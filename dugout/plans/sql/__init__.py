@@ -8,6 +8,7 @@ the two as multisets.  Column lists come from :mod:`dugout.schemas`.
 from __future__ import annotations
 
 from dugout.functions.forecast import WIND_IN, WIND_OUT
+from dugout.plans.lost_games import LOST_GAMES_SQL
 from dugout.schemas import (
     BATTED_BALL_FEATURES,
     BATTER_SPLIT_FEATURES,
@@ -378,6 +379,7 @@ CSV_CATALOG = " UNION ALL ".join(
 )
 
 ORACLE_QUERIES = {
+    "lost_games_report": LOST_GAMES_SQL,
     "vegas_lines_features": VEGAS_LINES_FEATURES,
     "batter_form": BATTER_FORM,
     "propose_links": PROPOSE_LINKS,

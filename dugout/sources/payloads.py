@@ -44,6 +44,14 @@ def decode_payloads(payloads: DataFrame) -> DataFrame:
     return payloads.select("payload_id", "source_table", "run_date", decode_latin1("body").alias("text"))
 
 
+def in_landing_order(payloads: DataFrame) -> DataFrame:
+    """Payloads whose ``payload_id`` also holds when they landed, so that a later one has the greater id.
+
+    Parsers pass the id on as it is, so that their rows can be put in order.
+    """
+    return payloads.withColumn("payload_id", F.struct("landed_at", "payload_id"))
+
+
 def nonblank_lines(text) -> Column:
     """Lines split on CR LF or LF, blank lines skipped."""
     text = F.col(text) if isinstance(text, str) else text

@@ -47,6 +47,7 @@ JOBS = {
     "batter_form": jobs.batter_form,
     "propose_links": jobs.propose_links,
     "csv_catalog": jobs.csv_catalog,
+    "lost_games_report": jobs.lost_games_report,
 }
 
 
