@@ -125,19 +125,17 @@ def project_model_table(spark: SparkSession, root: str, run_date: str = DEFAULT_
 def flatten_counts(spark: SparkSession, root: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     """Sizes of the flatten: joined games, feature count, training rows and scoring rows.
 
-    Imputation never changes a row count, so the joined and scoring counts
-    come from one aggregate over the enriched games and the training count
-    from the labelled games, without building the imputed tables.
+    Only the steps that add or drop games are taken, none of the statistics.
     """
     inputs = fl.FlattenInputs.from_catalog(_catalog(spark, root))
-    enriched = fl.enrich_batter_games(inputs, run_date)
-    sizes = enriched.agg(
+    games = fl.joined_games(inputs)
+    sizes = games.agg(
         F.struct(
             F.count(F.lit(1)).alias("joined"),
             F.count_if(fl.on_run_date("game_date", run_date)).alias("valid"),
         )
     ).scalar()
-    labelled = fl.label_games(enriched, inputs.fg_batters_daily, run_date, fl.FlattenOptions())
+    labelled = fl.label_games(games, inputs.fg_batters_daily, run_date, fl.FlattenOptions())
     return spark.range(1).select(
         sizes["joined"].cast("bigint").alias("joined_rows"),
         F.lit(len(FEATURE_COLUMNS)).cast("bigint").alias("features"),

@@ -331,6 +331,18 @@ def join_all_sources(
     return with_forecast(g, inputs.weather_today, options.forecast_by_date, ns)
 
 
+def joined_games(inputs: FlattenInputs) -> DataFrame:
+    """The rows of :func:`enrich_batter_games`, one per game, with little but their keys.
+
+    The statistics and forecasts have one row per key, so joining them adds
+    and drops no game; only the venue's park and its factors do.
+    """
+    columns = [*GAME_COLUMNS, "mlb_id", "h_a", "team", "oppt", "hand", "oppt_pitch_hand", "dk_points", "fd_points"]
+    g = hitter_games(inputs.dfs).select(*columns).dropDuplicates(GAME_COLUMNS)
+    g = with_venue(with_batter_ids(g, one_link_per_player(inputs.player_link)), inputs.team_link)
+    return with_game_date(with_park_factors(with_batting_side(g), inputs.park_factor.dropDuplicates(["team", "side"])))
+
+
 def weather_features_sql(run_date, keep_sign: bool = False) -> dict:
     """SQL for temperature, wind speed, wind effect and prior ADI.
 
