@@ -33,7 +33,7 @@ class Piece(NamedTuple):
     doc: Any
     doc_tokens: int
     start: int
-    ids: bytes
+    ids: memoryview  # so that a cut copies nothing
 
     @property
     def length(self) -> int:
@@ -135,7 +135,7 @@ def pack_sequences(
         for members in sequences:
             sequence, offset = next(number), 0
             for p in members:
-                yield p.doc, p.start, p.length, p.doc_tokens, sequence, offset, p.ids
+                yield p.doc, p.start, p.length, p.doc_tokens, sequence, offset, bytes(p.ids)
                 offset += p.length
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,7 +156,7 @@ def pack_sequences(
                 made: list[tuple] = []
                 for doc, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), strict=True):
                     ids = encoder.encode(text) + end
-                    made += rows(packer.add(Piece(doc, len(ids) // ID_BYTES, 0, ids)), number)
+                    made += rows(packer.add(Piece(doc, len(ids) // ID_BYTES, 0, memoryview(ids))), number)
                 yield batch_of(made)
         yield batch_of(list(rows(packer.finish(), number)))
 

@@ -2,23 +2,34 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def cut_out(text: str, starts: list[int], ends: list[int], marker: str) -> str:
+    """The text with each stretch replaced by ``marker``; overlapping ones become one marker."""
+    kept, at = [], 0
+    for start, end in zip(starts, ends, strict=True):
+        if start >= at:
+            kept += text[at:start], marker
+        at = max(at, end)
+    return "".join([*kept, text[at:]])
+
+
 def replace_spans(text: str, spans: str, marker: str = "") -> Column:
     """The text with each stretch of the ``spans`` column replaced by ``marker``.
 
     Spans are structs with ``start`` and ``end`` (characters, end exclusive),
     ordered by start; overlapping ones become one marker.  Without spans the
-    text stays as it is, null included.
+    text stays as it is, null included.  Only texts with spans are handed to
+    Python, where a cut doesn't count characters from the text's start again.
     """
 
-    def cut(state: Column, span: Column) -> Column:
-        before = F.concat(F.substring(text, state["at"] + 1, span["start"] - state["at"]), F.lit(marker))
-        done = F.concat(state["done"], F.when(span["start"] >= state["at"], before).otherwise(""))
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), done.alias("done"))
+    def cut(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Series:
+        rows = zip(texts, starts, ends, strict=True)
+        return pd.Series([None if t is None else cut_out(t, s.tolist(), e.tolist(), marker) for t, s, e in rows], dtype=object)
 
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("done"))
-    rest = lambda state: F.concat(state["done"], F.substring(text, state["at"] + 1, F.length(text)))
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, cut, rest)).otherwise(F.col(text))
+    some = F.size(spans) > 0
+    given = (F.when(some, F.col(c)) for c in (text, f"{spans}.start", f"{spans}.end"))
+    return F.when(some, F.pandas_udf(cut, "string")(*given)).otherwise(F.col(text))
