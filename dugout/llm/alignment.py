@@ -16,13 +16,16 @@ from __future__ import annotations
 
 import hashlib
 import re
+from array import array
 from collections.abc import Iterator
 from functools import partial
-from itertools import accumulate
+from itertools import accumulate, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,26 +34,30 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from dugout.llm.annotate import resident
-from dugout.llm.bpe import byte_symbols
+from dugout.llm.bpe import Remembered, byte_symbols
 from dugout.session import ship_package
 
-# Longer texts are encoded in parts of about this many characters.
-PART_CHARS = 1 << 16
-# Between two letters, a space starts a new word for both tokenizers.
-SAFE_SPACE = re.compile(r"(?<=[A-Za-z]) (?=[A-Za-z])")
+# A single space inside a text starts a new token for both tokenizers, so what lies between two is encoded for itself.
+SAFE_SPACE = re.compile(r"(?<=\S) (?=\S)")
+# Longer stretches hardly recur.
+REMEMBERED_CHARS = 40
 
 # A block of documents is full with so many rows or links.
 BLOCK_ROWS = 4096
 BLOCK_LINKS = 2_000_000
 
 
-def parts_of(text: str, size: int = PART_CHARS) -> list[str]:
-    """A text cut at single spaces between letters, which are left out, into parts of ``size`` characters or more."""
-    parts, start = [], 0
-    while len(text) - start > size and (space := SAFE_SPACE.search(text, start + size)):
-        parts.append(text[start : space.start()])
-        start = space.end()
-    return [*parts, text[start:]]
+class Aligned(NamedTuple):
+    """The tokens, groups and links of a text or of a stretch of it."""
+
+    n_a: int
+    n_b: int
+    n_groups: int
+    groups: bytes
+    links: bytes
+
+
+NOTHING = Aligned(0, 0, 0, b"", b"")
 
 
 class TokenAligner:
@@ -68,35 +75,66 @@ class TokenAligner:
             self.bytes_a[number] = bytes(symbols[s] for s in token)
         self.bytes_b = [self._piece_bytes(i) for i in range(self.pieces.get_piece_size())]
         self.names_a, self.names_b = (list(map(str, range(len(b)))) for b in (self.bytes_a, self.bytes_b))
+        # A link is one number, the token of B in the upper half and that of A in the lower.
+        small = max(len(self.bytes_a), len(self.bytes_b)) <= 1 << 16
+        self.half, self.link_type = (16, "I") if small else (32, "Q")
+        self.marks = {m: found for m in ".,;:!?" if (found := self._mark(m))}
+        self.remembered = Remembered(self._stretch)
 
     def _piece_bytes(self, number: int) -> bytes:
         piece = self.pieces.id_to_piece(number)
-        return bytes([int(piece[3:-1], 16)]) if self.pieces.is_byte(number) else piece.replace("▁", " ").encode()
-
-    def encode(self, text: str) -> tuple[list[int], list[int]]:
-        """Both token sequences of a space and the text; none if either doesn't spell exactly that."""
-        a, b = [], []
-        for part in parts_of(text):
-            a += self.bytewise.encode(" " + part, add_special_tokens=False).ids
-            b += self.pieces.encode(part)
-        spelt = (" " + text).encode()
-        for ids, table in ((a, self.bytes_a), (b, self.bytes_b)):
-            if b"".join(map(table.__getitem__, ids)) != spelt:
-                return [], []
-        return a, b
-
-    def groups(self, a: list[int], b: list[int]) -> tuple[list[int], list[int]]:
-        """The groups' ends, as how many tokens of each sequence come before them."""
-        ends_a = dict(zip(accumulate(len(self.bytes_a[i]) for i in a), range(1, len(a) + 1), strict=True))
-        ends_b = dict(zip(accumulate(len(self.bytes_b[i]) for i in b), range(1, len(b) + 1), strict=True))
-        common = sorted(ends_a.keys() & ends_b.keys())
-        return [ends_a[end] for end in common], [ends_b[end] for end in common]
-
-    def spelled_groups(self, a: list[int], b: list[int], cuts_a: list[int], cuts_b: list[int]) -> str:
-        """The groups as text, such as ``11,12|7;13|8,9``."""
+        if self.pieces.is_byte(number):
+            return bytes([int(piece[3:-1], 16)])
+        if "▁" in piece.lstrip("▁"):
+            raise ValueError(f"piece {number} goes on after a space, so texts can't be cut there")
+        return piece.replace("▁", " ").encode()
+
+    def _mark(self, mark: str) -> Aligned | None:
+        """A punctuation mark after a letter, if both tokenizers always make it a token of its own at a stretch's end."""
+        pieces = map(self.pieces.id_to_piece, range(len(self.bytes_b)))
+        a, b = self.bytewise.token_to_id(mark), self.pieces.piece_to_id(mark)
+        if a is None or b == self.pieces.unk_id() or any(x.isalpha() and y == mark for p in pieces for x, y in pairwise(p)):
+            return None
+        return Aligned(1, 1, 1, f"{a}|{b}".encode(), array(self.link_type, [b << self.half | a]).tobytes())
+
+    def _stretch(self, stretch: str) -> Aligned | None:
+        """Align a stretch, its last mark apart from the word before, which is likely to be known."""
+        mark = self.marks.get(stretch[-1:])
+        if not mark or not stretch[:-1].isalpha():
+            return self._align(stretch)
+        word = self.remembered[stretch[:-1]]
+        return word and Aligned(
+            word.n_a + 1, word.n_b + 1, word.n_groups + 1, word.groups + b";" + mark.groups, word.links + mark.links
+        )
+
+    def _align(self, stretch: str) -> Aligned | None:
+        """Align one stretch with a space before it; None if a tokenizer doesn't spell exactly that."""
+        a = self.bytewise.encode(" " + stretch, add_special_tokens=False).ids
+        b = self.pieces.encode(stretch)
+        spelt_a, spelt_b = [self.bytes_a[i] for i in a], [self.bytes_b[i] for i in b]
+        if not b"".join(spelt_a) == b"".join(spelt_b) == (" " + stretch).encode():
+            return None
+        # From each offset where a token ends to the number of tokens up to there.
+        ends_a = dict(zip(accumulate(map(len, spelt_a)), range(1, len(a) + 1), strict=True))
+        ends_b = dict(zip(accumulate(map(len, spelt_b)), range(1, len(b) + 1), strict=True))
         names_a, names_b = [self.names_a[i] for i in a], [self.names_b[i] for i in b]
-        slices = zip([0, *cuts_a], cuts_a, [0, *cuts_b], cuts_b, strict=False)
-        return ";".join([f"{','.join(names_a[i:j])}|{','.join(names_b[k:m])}" for i, j, k, m in slices])
+        groups, links, start_a, start_b = [], array(self.link_type), 0, 0
+        for end in sorted(ends_a.keys() & ends_b.keys()):
+            end_a, end_b = ends_a[end], ends_b[end]
+            groups.append(",".join(names_a[start_a:end_a]) + "|" + ",".join(names_b[start_b:end_b]))
+            links.append(b[end_b - 1] << self.half | a[end_a - 1])
+            start_a, start_b = end_a, end_b
+        return Aligned(len(a), len(b), len(groups), ";".join(groups).encode(), links.tobytes())
+
+    def align(self, text: str | None) -> Aligned:
+        """Align a whole text with a space before it."""
+        if not text:
+            return NOTHING
+        found = [self.remembered[s] if len(s) <= REMEMBERED_CHARS else self._align(s) for s in SAFE_SPACE.split(text)]
+        if None in found:
+            return NOTHING
+        n_a, n_b, n_groups, groups, links = zip(*found, strict=True)
+        return Aligned(sum(n_a), sum(n_b), sum(n_groups), b";".join(groups), b"".join(links))
 
 
 FIELDS = [
@@ -105,10 +143,6 @@ FIELDS = [
     T.StructField("links", T.BinaryType()),
     T.StructField("block", T.LongType()),
 ]
-# A link is one number: the token of B in the upper half, that of A in the lower.
-LINK = np.dtype("<u8")
-HALF = 1 << 32
-
 
 def _align(batches: Iterator[pa.RecordBatch], files: tuple[str, str], kept: int) -> Iterator[pa.RecordBatch]:
     aligner = resident(TokenAligner, *files)
@@ -118,16 +152,12 @@ def _align(batches: Iterator[pa.RecordBatch], files: tuple[str, str], kept: int)
             part = batch.slice(start, 512)
             made: list[list] = [[] for _ in FIELDS]
             for text in part.column(kept).to_pylist():
-                a, b = aligner.encode(text) if text else ([], [])
-                cuts_a, cuts_b = aligner.groups(a, b)
-                spelt = aligner.spelled_groups(a, b, cuts_a, cuts_b)
-                digest = hashlib.sha256(spelt.encode()).hexdigest() if a else ""
-                last_a, last_b = (np.array([ids[c - 1] for c in cuts], dtype=LINK) for ids, cuts in ((a, cuts_a), (b, cuts_b)))
-                links = last_b * LINK.type(HALF) + last_a
+                found = aligner.align(text)
+                digest = hashlib.sha256(found.groups).hexdigest() if found.n_groups else ""
                 if rows == BLOCK_ROWS or held > BLOCK_LINKS:
                     block, rows, held = block + 1, 0, 0
-                rows, held = rows + 1, held + len(links)
-                for column, value in zip(made, (len(a), len(b), len(cuts_a), digest, links.tobytes(), block), strict=True):
+                rows, held = rows + 1, held + found.n_groups
+                for column, value in zip(made, (*found[:3], digest, found.links, block), strict=True):
                     column.append(value)
             kinds = (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary(), pa.int64())
             columns = [part.column(i) for i in range(kept)] + [pa.array(v, type=k) for v, k in zip(made, kinds, strict=True)]
@@ -139,8 +169,9 @@ def align_texts(docs: DataFrame, byte_file: str, piece_file: str, text_col: str
 
     ``byte_file`` is a byte-level vocabulary file and ``piece_file`` a piece model,
     both readable by every worker.  Both encode the text with a space before it, and
-    without special tokens.  ``links`` holds one little-endian 64-bit number for each
-    pair of tokens that end together, B's token times 2**32 plus A's;
+    without special tokens.  ``links`` holds one little-endian number for each
+    pair of tokens that end together, with B's token in its upper half and A's
+    in the lower; numbers have 32 bits, or 64 for vocabularies of over 65,536 tokens.
     ``groups_sha256`` is a digest of the groups' token ids, and ``block`` numbers
     runs of documents.  A text that is null or empty, or that one of the
     tokenizers changes, has no tokens, groups or links and an empty digest.
@@ -153,8 +184,12 @@ def align_texts(docs: DataFrame, byte_file: str, piece_file: str, text_col: str
     return source.mapInArrow(partial(_align, files=(byte_file, piece_file), kept=len(kept)), schema)
 
 
-def _links_of(column: pa.Array) -> np.ndarray:
-    return np.concatenate([np.empty(0, dtype=LINK), *(np.frombuffer(x.as_buffer(), dtype=LINK) for x in column)])
+def pairs_of(links: bytes, count: int) -> np.ndarray:
+    """``count`` packed links as B's token times 2**32 plus A's."""
+    if len(links) == 8 * count:
+        return np.frombuffer(links, dtype="<i8")
+    packed = np.frombuffer(links, dtype="<u4").astype(np.int64)
+    return packed >> 16 << 32 | packed & 0xFFFF
 
 
 def _pairs_of_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,9 +197,10 @@ def _pairs_of_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     for batch in batches:
         blocks = batch.column("block").to_numpy()
         for block in np.unique(blocks):
-            own = batch.column("links").filter(pa.array(blocks == block))
-            links, times = np.unique(_links_of(own), return_counts=True)
-            columns = [pa.array(np.full(len(links), block)), pa.array(links.view(np.int64)), pa.array(times.astype(np.int64))]
+            own = batch.filter(pa.array(blocks == block))
+            joined = b"".join(own.column("links").to_pylist())
+            links, times = np.unique(pairs_of(joined, pc.sum(own.column("n_groups")).as_py()), return_counts=True)
+            columns = [pa.array(np.full(len(links), block)), pa.array(links), pa.array(times.astype(np.int64))]
             yield pa.RecordBatch.from_arrays(columns, names=["block", "pair", "times"])
 
 
@@ -173,7 +209,7 @@ def link_counts(aligned: DataFrame) -> DataFrame:
 
     ``best`` tells whether no other token of A is linked with that token of B more often.
     """
-    pairs = aligned.select("block", "links").mapInArrow(_pairs_of_blocks, "block long, pair long, times long")
+    pairs = aligned.select("block", "n_groups", "links").mapInArrow(_pairs_of_blocks, "block long, pair long, times long")
     return _ranked(pairs)
 
 
@@ -187,7 +223,7 @@ def _ranked(pairs: DataFrame) -> DataFrame:
 def _look_up(docs: pd.DataFrame, counts: pd.DataFrame, columns: list[str]) -> pd.DataFrame:
     counts = counts.drop_duplicates("pair").sort_values("pair")
     pairs, links, best = (counts[c].to_numpy() for c in ("pair", "links", "best"))
-    found = [np.searchsorted(pairs, np.frombuffer(x, dtype=np.int64)) for x in docs["links"]]
+    found = [np.searchsorted(pairs, pairs_of(*x)) for x in zip(docs["links"], docs["n_groups"], strict=True)]
     docs["n_best"] = [int(best[f].sum()) for f in found]
     docs["count_sum"] = [int(links[f].sum()) for f in found]
     return docs[columns]
@@ -201,7 +237,7 @@ def with_link_counts(aligned: DataFrame) -> DataFrame:
     count is the highest that their token of B has, ties included.
     """
     aligned = aligned.checkpoint()
-    pairs = aligned.select("block", "links").mapInArrow(_pairs_of_blocks, "block long, pair long, times long").checkpoint()
+    pairs = aligned.select("block", "n_groups", "links").mapInArrow(_pairs_of_blocks, "block long, pair long, times long").checkpoint()
     ranked = _ranked(pairs).select("pair", "links", "best").checkpoint()
     asked = pairs.join(ranked, "pair").select("block", "pair", "links", "best")
     kept = [f for f in aligned.schema.fields if f.name not in ("links", "block")]

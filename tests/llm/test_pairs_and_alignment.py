@@ -127,23 +127,11 @@ def aligned(texts):
 def test_alignment_equals_a_comparison_of_all_ends(spark, monkeypatch):
     monkeypatch.setattr(alignment, "BLOCK_ROWS", 3)
     draw = random.Random(5)
-    letters = "abc de fgh äß中文\U0001f600 \n\t.,'<s>12  "
-    texts = ["".join(draw.choice(letters) for _ in range(draw.randrange(80))) for _ in range(40)]
+    letters = "abc de fgh äß中文\U0001f600 \n\t.,'<s>12   \u0301\u200b\xa0\x1c"
+    texts = ["".join(draw.choice(letters) for _ in range(draw.randrange(400))) for _ in range(200)]
     texts += [None, "", " ", "the cat sat on the mat", "<|endoftext|> a </s>", "▁x", "é", "ﬁ ligature", "the cat sat on the mat"]
     files = [os.path.join(os.environ["TOKENIZER_DIR"], n) for n in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, block int")
     found = alignment.with_link_counts(alignment.align_texts(docs, *files)).orderBy("doc_id").collect()
     assert [tuple(r)[1:] for r in found] == aligned(texts)
     assert alignment.with_link_counts(alignment.align_texts(docs.limit(0), *files)).count() == 0
-
-
-def test_long_texts_are_encoded_in_parts_as_if_whole():
-    files = [os.path.join(os.environ["TOKENIZER_DIR"], n) for n in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
-    aligner = alignment.TokenAligner(*files)
-    draw = random.Random(1)
-    text = " ".join("".join(draw.choice("abcdetuio.é") for _ in range(draw.randrange(9))) for _ in range(3000))
-    assert " ".join(alignment.parts_of(text, 50)) == text and len(alignment.parts_of(text, 50)) > 100
-    whole = aligner.bytewise.encode(" " + text).ids, aligner.pieces.encode(text)
-    parts = alignment.parts_of(text, 50)
-    assert sum((aligner.bytewise.encode(" " + p).ids for p in parts), []) == whole[0]
-    assert sum((aligner.pieces.encode(p) for p in parts), []) == whole[1]
