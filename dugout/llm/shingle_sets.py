@@ -33,6 +33,8 @@ from dugout.llm.annotate import annotate
 from dugout.llm.components import connected_components
 
 SKETCH = 64
+# How many of them are looked at for common ones.
+LOOKED_AT = 40
 # A document is listed under so many of its smallest numbers, or more if common ones are left out.
 KEYS = 12
 KEYS_WITHOUT_COMMON = 32
@@ -103,7 +105,8 @@ def list_keys(classes: DataFrame) -> DataFrame:
     ``classes`` has ``id`` and ``sketch``.  Numbers that one sketch alone holds
     are left out.
     """
-    held = classes.select("id", F.size("sketch").alias("kept"), F.posexplode("sketch").alias("place", "value"))
+    looked_at = F.slice("sketch", 1, LOOKED_AT)
+    held = classes.select("id", F.size(looked_at).alias("kept"), F.posexplode(looked_at).alias("place", "value"))
     lists = held.groupBy("value").agg(F.count(F.lit(1)).alias("members")).where("members > 1").checkpoint()
     shared = held.join(lists, "value").groupBy("id", "kept").agg(F.collect_list(F.struct("place", "value", "members")).alias("shared"))
     is_common = lambda x: x["members"] > BLOCK
