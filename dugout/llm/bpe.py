@@ -1,13 +1,17 @@
-"""Byte-pair encoding by a search for the only valid sequence of tokens.
+"""Byte-pair encoding by a deterministic automaton compiled from the merges.
 
-Two tokens may stand side by side only if no merge would have joined pieces
-across their boundary before the pieces themselves were used up.  A word has
-exactly one sequence of tokens that spells it and in which all neighbours may
-stand side by side, and that is its encoding.  It is found by trying the
-longest token first, in a trie of all tokens, and stepping back where nothing
-fits.  Whether a pair may stand together is worked out from the merges' ranks
-when first asked and then remembered: a table of all pairs would have billions
-of entries, of which texts need few.
+The automaton starts with a state for every single symbol, each followed by
+any other.  Every merge, in order, then adds a gadget: the state of its left
+part loses the arc of its right part; every state with an arc of the left part
+gains one of the merged token; and the new token's state takes over the arcs
+of the right part's.  What is left are exactly the sequences of tokens that
+the merges produce, one for each text.
+
+For reading text, the arcs are spelled out in bytes and made deterministic by
+subset construction.  A word is then encoded by one table lookup per byte.  A
+full table would have billions of entries, of which texts need few, so states
+and arcs are made when first needed.  Each arc also carries by how many tokens
+the encoding grows, so that tokens can be counted without listing them.
 
 Texts are first split into words exactly as the vocabulary file prescribes.
 """
@@ -23,6 +27,9 @@ import regex
 
 # Distinct stretches of text whose result a worker process remembers at least.
 REMEMBERED_WORDS = 400_000
+# States of the automaton, and neighbours looked up, that a worker holds before it starts anew.
+REMEMBERED_STATES = 100_000
+REMEMBERED_ARCS = 400_000
 
 # White space as Unicode defines it; stated because `\s` differs between regex engines.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -47,92 +54,140 @@ class MergeAutomaton:
     """Encodes single words (as bytes) into token ids."""
 
     def __init__(self, vocab: dict[str, int], merges: list, word_end: str = ""):
+        self.rank: dict[tuple[int, int], int] = {}
+        self.parts: dict[int, tuple[int, int]] = {}
+        self.made: dict[int, int] = {}
+        for rank, merge in enumerate(merges):
+            left, right = merge.split(" ") if isinstance(merge, str) else merge
+            pair, joined = (vocab[left], vocab[right]), vocab[left + right]
+            if joined in self.parts or any(self.made.get(p, -1) >= rank for p in pair):
+                raise ValueError(f"merge {rank} isn't in the order in which its parts are made")
+            self.rank[pair], self.parts[joined], self.made[joined] = rank, pair, rank
+        self._spell(vocab, word_end)
+        self.follows: dict[tuple[int, int], bool] = {}
+        self._start_tables()
+
+    def _spell(self, vocab: dict[str, int], word_end: str) -> None:
+        """Spell all tokens out as a trie: node and byte give the next node."""
         symbols = byte_symbols()
-        # The trie of all tokens as a table of byte steps: node and byte give the next node.
         self.step: dict[int, int] = {}
         self.inner: list[int] = [-1]  # the token whose label ends at a node, within a word
         self.last: list[int] = [-1]  # the same at a word's end
+        self.size: dict[int, int] = {}
         for token, number in vocab.items():
             ends_word = bool(word_end) and token.endswith(word_end)
+            label = token[: -len(word_end)] if ends_word else token
+            if len(label) != 1 and number not in self.parts:
+                continue  # a special token, which no merge makes
             node = 0
-            for symbol in token[: -len(word_end)] if ends_word else token:
+            for symbol in label:
                 node = self.step.setdefault(node << 8 | symbols[symbol], len(self.inner))
                 if node == len(self.inner):
                     self.inner.append(-1)
                     self.last.append(-1)
             (self.last if ends_word else self.inner)[node] = number
+            self.size[number] = len(label)
         if not word_end:
             self.last = self.inner
-        self.rank: dict[tuple[int, int], int] = {}
-        self.parts: dict[int, tuple[int, int, int]] = {}
-        for rank, merge in enumerate(merges):
-            left, right = merge.split(" ") if isinstance(merge, str) else merge
-            pair, joined = (vocab[left], vocab[right]), vocab[left + right]
-            if joined in self.parts or any(p in self.parts and self.parts[p][2] >= rank for p in pair):
-                raise ValueError(f"merge {rank} isn't in the order in which its parts are made")
-            self.rank[pair] = rank
-            self.parts[joined] = (*pair, rank)
-        self.arcs: dict[tuple[int, int], bool] = {}
-
-    def follows(self, token: int, following: int) -> bool:
-        """Whether ``following`` may stand right after ``token``."""
-        known = self.arcs.get((token, following))
-        if known is None:
-            if len(self.arcs) >= 4 * REMEMBERED_WORDS:
-                self.arcs.clear()
-            known = self.arcs[token, following] = self._no_merge_across(token, following)
-        return known
-
-    def _no_merge_across(self, token: int, following: int) -> bool:
-        left, left_used = token, NEVER
-        while True:
-            right, right_used = following, NEVER
-            while True:
-                rank = self.rank.get((left, right), NEVER)
-                # At equal rank the leftmost pair is merged first.
-                if rank < left_used and rank <= right_used and rank < NEVER:
-                    return False
-                if right not in self.parts:
-                    break
-                right, _, right_used = self.parts[right]
-            if left not in self.parts:
-                return True
-            _, left, left_used = self.parts[left]
 
-    def encode(self, word: bytes) -> list[int]:
-        """The token ids of one word.
+    def _start_tables(self) -> None:
+        # A state lists the tokens that may be under way: the trie node reached, the token before
+        # and by how many tokens the encoding has grown since.
+        self.states: list[tuple] = [((0, None, 0),)]
+        self.numbers: dict[tuple, int] = {}
+        self.emitted: list[int] = [-1]  # the last token of the encoding up to a state
+        self.growth: list[int] = [0]  # tokens that the arc into a state adds; below 0 where pieces merge
+        self.arcs: dict[int, int] = {}
+        self.closing: dict[int, tuple[int, int]] = {}
+
+    def has_arc(self, token: int, following: int) -> bool:
+        """Whether the gadgets of all merges leave an arc of ``following`` at the state of ``token``.
 
-        From each position the longest token is tried first.  The path to a
-        position is unique, so a position that led nowhere is never tried
-        again.
+        The gadgets are followed backwards, from the newer of the two tokens
+        to the arc that its own gadget was made from.
         """
-        step, inner, last, size = self.step, self.inner, self.last, len(word)
-        path: list[int] = []
-        untried: list[tuple[int, list[tuple[int, int]]]] = []  # each token's start and the shorter tokens from there
-        dead: set[int] = set()
-        begin, arcs = 0, None
-        while begin < size:
-            if arcs is None:
-                arcs, node = [], 0
-                for end in range(begin, size):
-                    node = step.get(node << 8 | word[end])
-                    if node is None:
-                        break
-                    token = last[node] if end + 1 == size else inner[node]
-                    if token >= 0:
-                        arcs.append((token, end + 1))
-            while arcs:
-                token, end = arcs.pop()
-                if end not in dead and (not path or self.follows(path[-1], token)):
-                    path.append(token)
-                    untried.append((begin, arcs))
-                    begin, arcs = end, None
-                    break
+        before = NEVER
+        while self.rank.get((token, following), NEVER) >= before:
+            made, following_made = self.made.get(token, -1), self.made.get(following, -1)
+            if made == following_made == -1:
+                return True
+            if made >= following_made:
+                before = made
+                following = self.parts[following][0] if made == following_made else following
+                token = self.parts[token][1]
             else:
-                dead.add(begin)
-                path.pop()
-                begin, arcs = untried.pop()
-        return path
+                # The gadget removes its own arc first: of three equal pieces the first two are merged.
+                before = following_made + 1
+                following = self.parts[following][0]
+        return False
+
+    def _ending(self, under_way: list[tuple], tokens: list[int]) -> tuple[int, int]:
+        """The one token that may end here, and by how much the encoding grows with it."""
+        for node, before, since in under_way:
+            token = tokens[node]
+            if token < 0:
+                continue
+            allowed = before is None or self.follows.get((before, token))
+            if allowed is None:
+                if len(self.follows) >= REMEMBERED_ARCS:
+                    self.follows.clear()
+                allowed = self.follows[before, token] = self.has_arc(before, token)
+            if allowed:
+                return token, 1 - since
+        raise ValueError("the vocabulary lacks a byte")
+
+    def _read(self, state: int, byte: int) -> list[tuple]:
+        moved = ((self.step.get(node << 8 | byte), before, since) for node, before, since in self.states[state])
+        return [m for m in moved if m[0] is not None]
+
+    def _make_arc(self, state: int, byte: int) -> int:
+        under_way = self._read(state, byte)
+        token, growth = self._ending(under_way, self.inner)
+        reached = ((0, token, 0), *((node, before, since + growth) for node, before, since in under_way))
+        if len(self.states) >= REMEMBERED_STATES:
+            self._start_tables()
+            state = None
+        number = self.numbers.setdefault(reached, len(self.states))
+        if number == len(self.states):
+            self.states.append(reached)
+            self.emitted.append(token)
+            self.growth.append(growth)
+        if state is not None:
+            self.arcs[state << 8 | byte] = number
+        return number
+
+    def _make_closing(self, state: int, byte: int) -> tuple[int, int]:
+        if len(self.closing) >= REMEMBERED_ARCS:
+            self.closing.clear()
+        made = self.closing[state << 8 | byte] = self._ending(self._read(state, byte), self.last)
+        return made
+
+    def encode(self, word: bytes) -> list[int]:
+        """The token ids of one word, read off backwards from the token that ends it."""
+        if not word:
+            return []
+        state, path = 0, []
+        for byte in word[:-1]:
+            state = self.arcs.get(state << 8 | byte) or self._make_arc(state, byte)
+            path.append(self.emitted[state])
+        token, _ = self.closing.get(state << 8 | word[-1]) or self._make_closing(state, word[-1])
+        ids, at = [token], len(word) - self.size[token]
+        while at:
+            token = path[at - 1]
+            ids.append(token)
+            at -= self.size[token]
+        ids.reverse()
+        return ids
+
+    def count(self, word: bytes) -> int:
+        """The number of tokens of one word: the sum of its arcs' growth."""
+        if not word:
+            return 0
+        state = total = 0
+        for byte in word[:-1]:
+            state = self.arcs.get(state << 8 | byte) or self._make_arc(state, byte)
+            total += self.growth[state]
+        return total + (self.closing.get(state << 8 | word[-1]) or self._make_closing(state, word[-1]))[1]
 
 
 class Remembered(dict):

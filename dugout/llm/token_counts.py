@@ -1,13 +1,16 @@
-"""Exact token counts of texts of any length.
+"""Exact token counts of texts of any length by a finite-state transducer.
+
+The automaton of the vocabulary's merges reads a word byte by byte, and each
+transition carries the number of tokens that it adds, so a count is a sum and
+no token is ever listed.
 
 White space after another character always starts a new word, so such points
-are safe: what lies between two of them has one count, whatever stands around
-it.  Each such stretch is encoded once and the length of its token list
-remembered, so that a text's tokens are never all held at once.  A text longer
-than a chunk is cut into chunks of equal length, and each is summed up as a
-number for everything between its first and last safe point, and the two
-edges, which still depend on the neighbours.  Joining two such maps is
-associative, so they are joined pairwise, level by level.
+are safe: whatever comes before, the transducer starts anew there.  Its state
+within a text is therefore the stretch since the last safe point.  A text
+longer than a chunk is cut into chunks of equal length, each summed up as a
+map from the state before it to the state after it and the tokens counted
+between.  Composing two maps is associative, so they are composed pairwise,
+level by level.
 """
 
 from __future__ import annotations
@@ -30,7 +33,12 @@ STRETCH = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 
 
 class ChunkMap(NamedTuple):
-    """A chunk as a function of its neighbours; without a safe point it is all head and has no count."""
+    """What a chunk does to the open stretch that it is entered with.
+
+    ``head`` completes that stretch, ``count`` tokens follow, and ``tail`` is
+    the open stretch that the chunk is left with.  A chunk without a safe
+    point only extends the stretch: it is all head and has no count.
+    """
 
     head: str
     count: int | None = None
@@ -51,7 +59,7 @@ class CountTransducer:
         """The number of tokens between two safe points; a special token in the text is one token."""
         parts = self.special.split(stretch)
         words = (word for part in parts for word in SPACED_WORDS.findall(part))
-        return len(parts) - 1 + sum(len(self.automaton.encode(word.encode())) for word in words)
+        return len(parts) - 1 + sum(self.automaton.count(word.encode()) for word in words)
 
     def _sum(self, stretches: list[str]) -> int:
         return sum(map(self.emitted.__getitem__, stretches))
@@ -62,8 +70,8 @@ class CountTransducer:
             return ChunkMap(chunk)
         return ChunkMap(stretches[0], self._sum(stretches[1:-1]), stretches[-1])
 
-    def join(self, left: ChunkMap, right: ChunkMap) -> ChunkMap:
-        """The map of two neighbouring chunks."""
+    def compose(self, left: ChunkMap, right: ChunkMap) -> ChunkMap:
+        """The map of two neighbouring chunks, read one after the other."""
         if left.count is None or right.count is None:
             middle = self.chunk_map((left.tail if left.count is not None else left.head) + right.head)
             if left.count is None and right.count is None:
@@ -82,8 +90,8 @@ class CountTransducer:
             return 0
         maps = [self.chunk_map(text[i : i + chunk_chars]) for i in range(0, len(text), chunk_chars)]
         while len(maps) > 1:
-            joined = [self.join(a, b) for a, b in zip(maps[::2], maps[1::2], strict=False)]
-            maps = joined + maps[2 * len(joined) :]
+            composed = [self.compose(a, b) for a, b in zip(maps[::2], maps[1::2], strict=False)]
+            maps = composed + maps[2 * len(composed) :]
         head, count, tail = maps[0]
         return self._sum([head]) if count is None else self._sum([head, tail]) + count
 

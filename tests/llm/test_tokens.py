@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from dugout.llm.bpe import TextEncoder
+from dugout.llm import bpe
+from dugout.llm.bpe import MergeAutomaton, TextEncoder
 from dugout.llm.coding import encode_texts
 from dugout.llm.packing import HarmonicPacker, Piece, pack_sequences
 from dugout.llm.token_counts import CountTransducer, count_tokens
@@ -33,6 +34,37 @@ def noise(seed, alphabet="abtheingrs éßÄ'\n\t  .,!?129́Σ\x1c字<|>", size=4
     return "".join(pick.choice(alphabet) for _ in range(pick.randrange(1, size)))
 
 
+def merge_one_by_one(word, merges):
+    """Apply each merge to the whole word, from the left, in order."""
+    pieces = list(word)
+    for left, right in merges:
+        at = 0
+        while at < len(pieces) - 1:
+            if (pieces[at], pieces[at + 1]) == (left, right):
+                pieces[at : at + 2] = [left + right]
+            at += 1
+    return pieces
+
+
+@pytest.mark.parametrize("states", [3, 100_000])
+def test_automaton_equals_merging_step_by_step(monkeypatch, states):
+    monkeypatch.setattr(bpe, "REMEMBERED_STATES", states)
+    for seed in range(150):
+        pick = random.Random(seed)
+        tokens, merges = list("abc"), []
+        for _ in range(12):
+            pair = pick.choice(tokens), pick.choice(tokens)
+            if "".join(pair) not in tokens:
+                merges.append(pair)
+                tokens.append("".join(pair))
+        automaton = MergeAutomaton({t: i for i, t in enumerate(tokens)}, merges)
+        for _ in range(40):
+            word = "".join(pick.choices("abc", weights=[4, 2, 1], k=pick.randrange(30)))
+            want = merge_one_by_one(word, merges)
+            assert [tokens[i] for i in automaton.encode(word.encode())] == want, (word, merges)
+            assert automaton.count(word.encode()) == len(want)
+
+
 def test_encoder_equals_the_library():
     ours, theirs = TextEncoder(WORDS), Tokenizer.from_file(WORDS)
     for text in [*ODD, *map(noise, range(2000))]:
