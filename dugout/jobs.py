@@ -28,7 +28,7 @@ from dugout.plans import backtest, daily
 from dugout.plans import flatten as fl
 from dugout.plans import feature_means, form, from_payloads
 from dugout.plans import ingest as ing
-from dugout.plans import links, lost_games, model_pair, pitchers
+from dugout.plans import lineups, links, lost_games, model_pair, pitchers
 from dugout.plans import score as sc
 from dugout.plans import season_versions as sv
 from dugout.plans import site_players
@@ -594,6 +594,11 @@ def batter_form(spark: SparkSession, root: str) -> DataFrame:
     return form.batter_form(cat.table("dfs"), cat.table("player_link"), cat.table("fg_batters_daily"))
 
 
+def lineup_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """For every date, the fantasy lineup picked from earlier results, its points and the best points possible."""
+    return lineups.lineup_backtest(_catalog(spark, root).table("dfs"))
+
+
 def propose_links(spark: SparkSession, root: str) -> DataFrame:
     """New crosswalk entries to check: unlinked ids of both kinds whose names agree apart from spelling."""
     found = links.propose_links(**au.audit_tables(_catalog(spark, root)))
