@@ -31,7 +31,7 @@ from dugout.plans import ingest as ing
 from dugout.plans import lineups, links, lost_games, model_pair, pitchers
 from dugout.plans import score as sc
 from dugout.plans import season_versions as sv
-from dugout.plans import site_players
+from dugout.plans import site_players, stored_labels
 from dugout.schemas import (
     BATTED_BALL_FEATURES,
     BATTER_SPLIT_FEATURES,
@@ -237,6 +237,19 @@ def attach_labels(spark: SparkSession, root: str, run_date: str = DEFAULT_RUN_DA
     return g.select(*GAME_KEYS, "fg_id", *[c + "_bd" for c in LABEL_COLUMNS])
 
 
+def attach_stored_labels(spark: SparkSession, root: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+    """The rows of ``attach_labels`` from games and box scores stored in buckets, joined without a shuffle."""
+    cat = _catalog(spark, root)
+    games = fl.with_game_date(fl.with_batter_ids(_hitters(spark, root), cat.table("player_link")))
+    folder = work_dir(spark, "labels")
+    name = folder.rsplit("-", 1)[1]
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    stored_labels.store_games(games.select(*GAME_KEYS, "fg_id"), f"games_{name}", f"{folder}/games", buckets)
+    stored_labels.store_labels(cat.table("fg_batters_daily"), f"labels_{name}", f"{folder}/labels", buckets)
+    found = stored_labels.labelled_games(spark, f"games_{name}", f"labels_{name}", run_date)
+    return found.select(*GAME_KEYS, "fg_id", *[c + "_bd" for c in LABEL_COLUMNS])
+
+
 def impute_targets(spark: SparkSession, root: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     """The labelled games' 11 targets cleaned and gaps filled by each target's mean."""
     cat = _catalog(spark, root)

@@ -397,6 +397,7 @@ ORACLE_QUERIES = {
     "join_forecast": JOIN_FORECAST,
     "override_current_weather": OVERRIDE_CURRENT_WEATHER,
     "attach_labels": ATTACH_LABELS,
+    "attach_stored_labels": ATTACH_LABELS,
     "impute_targets": IMPUTE_TARGETS,
     "todays_hitters_season_stats": TODAYS_HITTERS_SEASON_STATS,
     "resolve_venue": RESOLVE_VENUE,

@@ -21,6 +21,7 @@ JOBS = {
     "join_forecast": jobs.join_forecast,
     "override_current_weather": jobs.override_current_weather_job,
     "attach_labels": jobs.attach_labels,
+    "attach_stored_labels": jobs.attach_stored_labels,
     "impute_targets": jobs.impute_targets,
     "todays_hitters_season_stats": jobs.todays_hitters_season_stats,
     "resolve_venue": jobs.resolve_venue_job,
