@@ -25,13 +25,18 @@ from collections.abc import Iterator
 import pandas as pd
 import pyarrow.fs as pafs
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dugout.session import ship_package
 
 FRAME_BYTES = 1 << 20
 BUNDLE_BYTES = 1 << 28
+# Bytes of records, unpacked, that one task reads back.
+READ_BYTES = 1 << 25
+
+# The names that Arrow gives to the stores that Spark reaches under these.
+ARROW_SCHEMES = {"file": "file", "hdfs": "hdfs", "viewfs": "viewfs", "s3": "s3", "s3a": "s3", "s3n": "s3", "gs": "gs", "abfs": "abfs", "abfss": "abfss"}
 
 SKIPPABLE = 0x184D2A5E
 SEEKABLE = 0x8F92EAB1
@@ -42,6 +47,18 @@ SEEK_FOOTER = struct.Struct("<IBI")
 INDEX = "record string, bundle string, frame int, offset int, length int"
 
 
+def arrow_folder(spark: SparkSession, folder: str) -> str:
+    """The folder's full address as Arrow reads it, in the same store in which Spark finds it."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    if path.toUri().getScheme() is None:
+        path = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).makeQualified(path)
+    scheme, _, rest = path.toString().partition(":")
+    if scheme not in ARROW_SCHEMES:
+        raise ValueError(f"archives can't be kept in {folder}: Arrow has no store for {scheme}")
+    # Arrow takes a local path as it is; in an address, spaces and the like would have to be escaped.
+    return "/" + rest.lstrip("/") if scheme == "file" else f"{ARROW_SCHEMES[scheme]}://{rest.removeprefix('//')}"
+
+
 def base32_sha1(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
@@ -135,6 +152,7 @@ def write_archive(pages: DataFrame, folder: str, id_col: str = "page_id", url_co
     their id is the smallest.  An empty table gives an empty index.
     """
     ship_package(pages.sparkSession)
+    store = arrow_folder(pages.sparkSession, folder)
     rows = pages.select(
         F.col(id_col).cast("long").alias("page"), F.col(url_col).alias("url"), F.coalesce(html_col, F.lit("")).alias("html")
     )
@@ -158,7 +176,7 @@ def write_archive(pages: DataFrame, folder: str, id_col: str = "page_id", url_co
         for batch in batches:
             places = []
             for page, url, digest, size, html, refers_to in batch.itertuples(index=False, name=None):
-                bundle = bundle or BundleWriter(folder)
+                bundle = bundle or BundleWriter(store)
                 digest = base64.b32encode(bytes.fromhex(digest)).decode()
                 record = warc_record(page, url, html.encode(), digest, size, None if refers_to is None else int(refers_to))
                 places.append((record_name(page), bundle.name, *bundle.add(record), len(record)))
@@ -192,13 +210,16 @@ def read_archive(index: DataFrame, folder: str) -> DataFrame:
 
     Each frame is found by its bundle's seek table and read once, on its own.
     Size and digest of a response are taken from its payload; a revisit
-    carries those of the payload that it stands for.
+    carries those of the payload that it stands for.  The number of tasks
+    follows the size of the records, not that of the index.
     """
     ship_package(index.sparkSession)
-    frames = index.groupBy("bundle", "frame").agg(F.array_sort(F.collect_list(F.struct("offset", "length"))).alias("records"))
+    address = arrow_folder(index.sparkSession, folder)
+    tasks = (index.agg(F.sum("length")).first()[0] or 0) // READ_BYTES + 1
+    frames = index.repartition(tasks, "bundle", "frame").groupBy("bundle", "frame").agg(F.array_sort(F.collect_list(F.struct("offset", "length"))).alias("records"))
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        store, root = pafs.FileSystem.from_uri(folder)
+        store, root = pafs.FileSystem.from_uri(address)
         for batch in batches:
             for name, wanted in batch.groupby("bundle"):
                 with store.open_input_file(f"{root}/{name}") as file:

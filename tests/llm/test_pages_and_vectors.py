@@ -4,12 +4,13 @@ import math
 import random
 
 import pyarrow.fs as pafs
+import pytest
 import zstandard
 from pyspark.sql import functions as F
 
-from dugout.llm import vector_search
+from dugout.llm import vector_search, warc
 from dugout.llm.vector_search import top_k
-from dugout.llm.warc import base32_sha1, read_archive, read_seek_table, write_archive
+from dugout.llm.warc import arrow_folder, base32_sha1, read_archive, read_seek_table, write_archive
 
 
 def test_archive_round_trip(spark, scratch):
@@ -41,6 +42,20 @@ def test_any_frame_can_be_read_alone(spark, scratch):
         assert r.record.encode() in data[r.offset : r.offset + r.length]
 
 
+def test_reading_tasks_follow_the_size(spark, scratch, monkeypatch):
+    monkeypatch.setattr(warc, "READ_BYTES", 1 << 20)
+    table = spark.createDataFrame([(i, "u", f"{i} " * 300_000) for i in range(12)], "page_id long, url string, html string")
+    found = read_archive(write_archive(table, scratch), scratch)
+    assert found.rdd.getNumPartitions() >= 8 and found.count() == 12
+
+
+def test_folders_lie_in_the_store_that_spark_uses(spark):
+    assert arrow_folder(spark, "/a/b c") == arrow_folder(spark, "file:/a/b c") == "/a/b c"
+    assert arrow_folder(spark, "s3a://bucket/a") == "s3://bucket/a"
+    with pytest.raises(ValueError, match="no store for ftp"):
+        arrow_folder(spark, "ftp://host/a")
+
+
 def test_empty_archive(spark, scratch):
     index = write_archive(spark.createDataFrame([], "page_id long, url string, html string"), scratch)
     assert read_archive(index, scratch).count() == 0
