@@ -27,6 +27,7 @@ from dugout.llm.token_counts import count_tokens
 from dugout.llm.vector_search import top_k
 from dugout.llm.warc import read_archive, write_archive
 from dugout.session import work_dir
+from dugout.sources.sinks import folder_names
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 BYTE_VOCABULARY = "byte_bpe_50k.json"
@@ -89,10 +90,15 @@ def encode_documents(spark: SparkSession, root: str, tokenizers: str | None = No
     )
 
 
-def find_secrets(spark: SparkSession, root: str) -> DataFrame:
-    """The secrets in each document, counted by kind and listed as ``kind:start:end``."""
+def find_secrets(spark: SparkSession, root: str, ledger: str | None = None) -> DataFrame:
+    """The secrets in each document, counted by kind and listed as ``kind:start:end``.
+
+    With a ``ledger`` folder, kept from run to run, only texts and rules that
+    it lacks are scanned; it is made if it doesn't exist.
+    """
     docs = _table(spark, root, "documents").select("doc_id", "text")
-    found = scan_secrets(docs, work_dir(spark, "secret-ledger"), new_ledger=True)
+    new_ledger = ledger is None or not folder_names(spark, ledger)
+    found = scan_secrets(docs, ledger or work_dir(spark, "secret-ledger"), new_ledger)
     count = lambda kind: F.size(F.filter("findings", lambda f: f["kind"] == kind)).cast("long").alias(f"n_{kind}")
     listed = F.array_join(F.transform("findings", lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"])), ",")
     return found.select(

@@ -109,7 +109,8 @@ def scan_secrets(
     Findings are structs of ``start`` and ``end`` (characters, end exclusive),
     ``kind`` and ``nth``, the rule's place in the list, ordered by start, then
     rule.  The ledger at ``ledger_path`` is extended by what it lacked;
-    ``new_ledger`` says that there is none yet.  A null or empty text and an
+    ``new_ledger`` says that there is none yet.  Two runs that extend it at
+    the same time may both scan a blob; its findings still count once.  A null or empty text and an
     empty table have no findings.  Repeated rows each get the same findings.
     An existing column ``findings`` is replaced.
     """
@@ -122,7 +123,7 @@ def scan_secrets(
         lambda f: F.struct(f["start"], places[f["rule"]].alias("nth"), f["end"], F.split_part(f["rule"], F.lit("@"), F.lit(1)).alias("kind")),
     )
     found = read_ledger(spark, ledger_path).select("blob", current.alias("findings")).where(F.size("findings") > 0)
-    found = found.groupBy("blob").agg(F.array_sort(F.flatten(F.collect_list("findings"))).alias("findings"))
+    found = found.groupBy("blob").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("findings")))).alias("findings"))
     # Dealt anew, so that adaptive execution may split the join at a blob that very many documents hold.
     found = found.hint("rebalance")
     rows = docs.drop("findings").withColumn("__blob", blob_id(text_col))
