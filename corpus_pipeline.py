@@ -29,9 +29,19 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    firsts = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(firsts, "doc_id", "left_semi").select(docs.columns)
+    """Keep the document with the smallest id of each group of near copies.
+
+    Of equal rows with one id one stays; rows with one id that differ are kept
+    or dropped together.  Rows without an id can't be told apart and all stay.
+    """
+    found = near_duplicates(docs).checkpoint()
+    firsts = found.where("doc_id = component_id OR doc_id IS NULL").select(F.col("doc_id").alias("first")).distinct()
+    kept = docs.join(firsts, docs["doc_id"].eqNullSafe(firsts["first"]), "left_semi").select(docs.columns)
+    repeated = found.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id").checkpoint()
+    if repeated.isEmpty():
+        return kept
+    once = kept.join(repeated, "doc_id", "left_semi").select(docs.columns).distinct()
+    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(once)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
