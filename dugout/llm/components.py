@@ -36,11 +36,13 @@ def _hang_larger(pairs: DataFrame) -> DataFrame:
     both = pairs.unionByName(pairs.select(F.col("root").alias("node"), F.col("node").alias("root")))
     least = both.groupBy("node").agg(F.min("root").alias("least"))
     least = least.select("node", F.least("node", "least").alias("least"))
+    # Dealt anew, so that adaptive execution may split the join at a node with very many links.
+    least = least.hint("rebalance")
     larger = both.where("root > node").join(least, "node")
     return larger.select(F.col("root").alias("node"), F.col("least").alias("root")).distinct()
 
 
 def _hang_smaller(pairs: DataFrame) -> DataFrame:
     least = pairs.groupBy("node").agg(F.min("root").alias("least"))
-    moved = pairs.join(least, "node").select(F.col("root").alias("node"), F.col("least").alias("root"))
+    moved = pairs.join(least.hint("rebalance"), "node").select(F.col("root").alias("node"), F.col("least").alias("root"))
     return moved.where("node > root").unionByName(least.withColumnRenamed("least", "root")).distinct()

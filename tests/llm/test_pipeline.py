@@ -38,3 +38,10 @@ def test_a_corpus_without_labels_is_kept(spark, scratch):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("lang", F.lit(None).cast("string"))
     kept = corpus_pipeline.keep_known_languages(spark, docs, scratch)
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {0, 1, 2}
+
+
+def test_repeated_rows_and_rows_without_an_id(spark, scratch):
+    one, other = sentence(1, 80), sentence(2, 80)
+    rows = [(1, one), (1, one), (2, one), (3, other), (None, other), (None, sentence(3, 80)), (4, sentence(4, 80)), (4, sentence(5, 80))]
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), scratch)
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[0], *rows[3:]], key=str)
