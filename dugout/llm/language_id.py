@@ -6,8 +6,10 @@ occur in the sample; the fewer phrases a language needs, the closer the text
 is to it.  Phrase counts are normalised by the text's length and the
 sample's, as in estimates of relative entropy by cross-parsing.
 
-All automata are tables, and a batch of documents is read in lockstep: texts
-are laid out in lanes of equal length that all take a step at once.
+All automata are tables that hold only the arcs there are, so their size
+follows the samples, not the alphabet.  A batch of documents is read in
+lockstep: texts are laid out in lanes of equal length that all take a step at
+once.
 """
 
 from __future__ import annotations
@@ -81,6 +83,46 @@ def _suffix_automaton(codes: list[int]) -> list[dict[int, int]]:
     return arcs
 
 
+class ArcTable:
+    """An automaton's arcs in one array: that of a state for a code lies at ``base[state] + code``.
+
+    The states' rows are laid into each other's gaps, and ``owner`` tells
+    whose arc a place holds.
+    """
+
+    def __init__(self, arcs: list[dict[int, int]], width: int):
+        places = sum(map(len, arcs)) * 2 + 2 * width
+        owner, target, base = [-1] * places, [0] * places, [0] * len(arcs)
+        free = last = width
+        for state in sorted(range(len(arcs)), key=lambda s: -len(arcs[s])):
+            if not arcs[state]:
+                continue
+            first, *others = arcs[state]
+            while owner[free] >= 0:
+                free += 1
+            # A row is tried near the last one; what gaps that leaves, states with a single arc fill.
+            at = max(free, last + 1) if others else free
+            while owner[at] >= 0 or any(owner[at - first + code] >= 0 for code in others):
+                at += 1
+                if at + width >= len(owner):
+                    owner += [-1] * places
+                    target += [0] * places
+            last = max(last, at)
+            base[state] = at - first
+            for code, reached in arcs[state].items():
+                owner[at - first + code], target[at - first + code] = state, reached
+        end = max(base) + width
+        self.base, self.owner, self.target = (np.array(x, np.int32) for x in (base, owner[:end], target[:end]))
+        # Where a state has no arc, a phrase ends and the next one starts.
+        self.fresh = np.array([arcs[0].get(code, 0) for code in range(width)], np.int32)
+
+    def step(self, states: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The states reached, and whether the phrase went on."""
+        at = self.base[states] + codes
+        found = self.owner[at] == states
+        return np.where(found, self.target[at], self.fresh[codes]), found
+
+
 class CrossParser:
     """Counts, for many texts at once, the phrases that each language needs."""
 
@@ -88,29 +130,16 @@ class CrossParser:
         samples = dict(samples)
         self.languages = sorted(samples)
         letters = sorted({c for text in samples.values() for c in text.lower() if c.isalpha()})
-        number = {c: 3 + i for i, c in enumerate(letters)}
         every = np.array([chr(i).lower()[0] for i in range(0x110000)])
-        self.code = np.full(0x110000, SEPARATOR, np.uint16)
+        self.code = np.full(0x110000, SEPARATOR, np.int32)
         self.code[np.char.isalpha(every)] = UNKNOWN
-        for letter, code in number.items():
-            self.code[every == letter] = code
-        self.width = 3 + len(letters)
-        tables, self.starts, states = [], [], 0
-        for language in self.languages:
-            codes, _ = self._codes([samples[language]])
-            arcs = _suffix_automaton(codes.tolist())
-            table = np.zeros((len(arcs), self.width), np.int64)
-            # A step that leaves the automaton ends a phrase (the odd numbers) and starts the next one.
-            for code in range(self.width):
-                table[:, code] = 2 * (states + arcs[0].get(code, 0)) * self.width + 1
-            for state, out in enumerate(arcs):
-                for code, target in out.items():
-                    table[state, code] = 2 * (states + target) * self.width
-            table[:, PADDING] = 2 * (states + np.arange(len(arcs))) * self.width
-            tables.append(table.ravel())
-            self.starts.append(states * self.width)
-            states += len(arcs)
-        self.table = np.concatenate(tables).astype(np.int32)
+        if letters:
+            nearest = np.minimum(np.searchsorted(letters, every), len(letters) - 1)
+            known = np.array(letters)[nearest] == every
+            self.code[known] = 3 + nearest[known]
+        self.tables = [
+            ArcTable(_suffix_automaton(self._codes([samples[x]])[0].tolist()), 3 + len(letters)) for x in self.languages
+        ]
         self.weight = np.array([np.log2(2 + len(samples[x])) for x in self.languages])
 
     def _codes(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -129,14 +158,13 @@ class CrossParser:
         steps = np.ascontiguousarray(laid.reshape(-1, LANE).T)
         owner = np.repeat(np.arange(len(lengths)), lanes)
         phrases = np.empty((len(lengths), len(self.languages)))
-        for i, start in enumerate(self.starts):
-            state = np.full(steps.shape[1], start, np.int32)
-            ended = np.zeros(steps.shape[1], np.int32)
-            for codes_now in steps:
-                state += codes_now
-                state = self.table[state]
-                ended += state & 1
-                state >>= 1
+        inside = steps != PADDING
+        for i, table in enumerate(self.tables):
+            state = np.zeros(steps.shape[1], np.int32)
+            ended = inside.sum(axis=0)
+            for codes_now, inside_now in zip(steps, inside, strict=True):
+                state, found = table.step(state, codes_now)
+                ended -= found & inside_now
             phrases[:, i] = np.bincount(owner, ended, minlength=len(lengths)) + 1
         return phrases
 
