@@ -47,8 +47,10 @@ def nearly_equal_names(left: DataFrame, right: DataFrame, edits: int = MOST_EDIT
     """
     one = left.toDF("left_name").select("left_name", F.explode(own_pieces("left_name", edits)).alias("key"))
     other = right.toDF("right_name").select("right_name", F.explode(possible_pieces("right_name", edits)).alias("key"))
-    met = one.join(other, "key").select("left_name", "right_name").distinct()
-    return met.withColumn("edits", F.levenshtein("left_name", "right_name", edits)).where("edits >= 0")
+    # Spark takes the pieces to be as few as the names and would hold all of them in every task.
+    met = one.join(other.hint("merge"), "key").select("left_name", "right_name", F.levenshtein("left_name", "right_name", edits).alias("edits"))
+    # Most names that share a piece are far apart: only near ones are held to find repeated pairs.
+    return met.where("edits >= 0").distinct()
 
 
 def _plain_names(rows: DataFrame, key: str) -> DataFrame:

@@ -114,6 +114,14 @@ def edits(a, b):
     return row[-1]
 
 
+def test_pieces_of_names_are_never_held_as_a_whole(spark, capsys):
+    left, right = (spark.createDataFrame([(n,)], "name string") for n in ("juan soto", "juan sotto"))
+    near = site_players.nearly_equal_names(left, right)
+    near.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert [tuple(r) for r in near.collect()] == [("juan soto", "juan sotto", 1)]
+
+
 def test_site_players_meet_every_nearly_equal_name(spark):
     draw = random.Random(2)
     name = lambda: "".join(draw.choice("ab c") for _ in range(draw.randrange(1, 10))).strip() or "a"
