@@ -47,5 +47,6 @@ def test_each_game_of_a_doubleheader_has_its_own_line(spark):
     parsed = spark.createDataFrame([(*x, 1, 1.0, 1.0, 1.0) for x in lines], f"payload_id string, record_no int, team string, today string, {columns}")
     landed = spark.createDataFrame([("old", 1), ("new", 2)], "payload_id string, landed_at int")
     games = spark.createDataFrame([(1, "aaa", "2026-05-01"), (2, "aaa", "2026-05-01"), (1, "bbb", "2026-05-01")], "game_num long, team string, game_date string")
-    got = with_betting_lines(games, latest_lines(parsed, landed)).collect()
+    clubs = spark.createDataFrame([("aaa", "Alpha"), ("bbb", "Beta")], "team_guru string, team_weather string")
+    got = with_betting_lines(games, latest_lines(parsed, landed), clubs).collect()
     assert sorted((r.team, r.game_num, r.line) for r in got) == [("aaa", 1, 1.0), ("aaa", 2, 2.0), ("bbb", 1, None)]
