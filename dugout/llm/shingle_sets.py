@@ -121,6 +121,17 @@ def list_keys(classes: DataFrame) -> DataFrame:
     return keys.select("id", "key.value", "key.members", (F.col("key.members") > BLOCK).alias("common"))
 
 
+def distinct_lists(keys: DataFrame) -> DataFrame:
+    """Short lists as ``value, cell, id``, only one of those with the same members.
+
+    Near copies share most of their numbers, so they meet in many lists; one
+    comparison tells all that the others would.  Lists of one are left out.
+    """
+    lists = keys.groupBy("value").agg(F.sort_array(F.collect_list("id")).alias("ids")).where(F.size("ids") > 1)
+    lists = lists.groupBy("ids").agg(F.min("value").alias("value"))
+    return lists.select("value", F.lit(0).alias("cell"), F.explode("ids").alias("id"))
+
+
 def into_blocks(keys: DataFrame) -> DataFrame:
     """Deal long lists into blocks, and give each pair of blocks a ``cell`` of its own."""
     blocks = F.ceil(F.col("members") / BLOCK).cast("int")
@@ -248,9 +259,10 @@ def similar_pairs(classes: DataFrame, texts: DataFrame, words: int, percent: int
     full = texts.join(keys.where("common").select("id").distinct(), "id", "left_semi")
     full = annotate(full, "text", ("id",), [SET_FIELD], partial(_set_maker, words))
     full = full.select("id", F.size("full").cast("long").alias("n"), F.col("full").alias("numbers"))
-    listed = into_blocks(keys.where("NOT common")).join(sketches, "id")
-    listed = listed.unionByName(into_blocks(keys.where("common")).join(full, "id"))
-    cells = listed.select("value", "cell", "id", "n", "numbers").repartition("value", "cell").sortWithinPartitions("value", "cell")
+    columns = ["value", "cell", "id", "n", "numbers"]
+    listed = distinct_lists(keys.where("NOT common")).join(sketches, "id").select(columns)
+    listed = listed.unionByName(into_blocks(keys.where("common")).join(full, "id").select(columns))
+    cells = listed.repartition("value", "cell").sortWithinPartitions("value", "cell")
     pairs = cells.mapInArrow(partial(_compare_cells, percent=percent), PAIR_SCHEMA).checkpoint()
     unsure = pairs.where("NOT sure").select("a", "b").distinct()
     one, other = (texts.select(F.col("id").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab")

@@ -62,6 +62,13 @@ def test_shingle_groups_of_repeated_rows_and_rows_without_an_id(spark):
     assert shingle_sets.group_by_shingles(docs.limit(0)).count() == 0
 
 
+def test_lists_with_the_same_members_are_compared_once(spark):
+    lists = {1: [5, 7], 2: [7, 5], 3: [5, 7, 9], 4: [9], 5: [5, 9], -6: [7, 5]}
+    keys = spark.createDataFrame([(i, v) for v, ids in lists.items() for i in ids], "id long, value long")
+    found = shingle_sets.distinct_lists(keys).collect()
+    assert sorted((r.value, r.id) for r in found) == [(-6, 5), (-6, 7), (3, 5), (3, 7), (3, 9), (5, 5), (5, 9)]
+
+
 def mined(rows, anchors, positives, negatives, percent):
     """Every negative of every window, by sorting all rows for each anchor."""
     found = []
