@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
@@ -26,6 +27,8 @@ def resident(make: Callable, *args):
     """
     if (make, args) not in _resident:
         _resident.clear()
+        # A model whose parts refer to it would otherwise stay until some later collection.
+        gc.collect()
         _resident[make, args] = make(*args)
     return _resident[make, args]
 

@@ -130,7 +130,7 @@ class CrossParser:
         samples = dict(samples)
         self.languages = sorted(samples)
         letters = sorted({c for text in samples.values() for c in text.lower() if c.isalpha()})
-        every = np.array([chr(i).lower()[0] for i in range(0x110000)])
+        every = np.fromiter((chr(i).lower()[0] for i in range(0x110000)), "U1", 0x110000)
         self.code = np.full(0x110000, SEPARATOR, np.int32)
         self.code[np.char.isalpha(every)] = UNKNOWN
         if letters:

@@ -30,6 +30,8 @@ def replace_spans(text: str, spans: str, marker: str = "") -> Column:
         rows = zip(texts, starts, ends, strict=True)
         return pd.Series([None if t is None else cut_out(t, s.tolist(), e.tolist(), marker) for t, s, e in rows], dtype=object)
 
+    # Said to be nondeterministic so that a filter on the new text doesn't make Spark cut every text a second time.
+    once = F.pandas_udf(cut, "string").asNondeterministic()
     some = F.size(spans) > 0
     given = (F.when(some, F.col(c)) for c in (text, f"{spans}.start", f"{spans}.end"))
-    return F.when(some, F.pandas_udf(cut, "string")(*given)).otherwise(F.col(text))
+    return F.when(some, once(*given)).otherwise(F.col(text))

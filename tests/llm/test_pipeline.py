@@ -1,10 +1,13 @@
 """The corpus pipeline on a small hand-made corpus."""
 
+import gc
 import random
+import weakref
 
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from dugout.llm.annotate import resident
 
 
 def sentence(seed, words):
@@ -45,3 +48,25 @@ def test_repeated_rows_and_rows_without_an_id(spark, scratch):
     rows = [(1, one), (1, one), (2, one), (3, other), (None, other), (None, sentence(3, 80)), (4, sentence(4, 80)), (4, sentence(5, 80))]
     kept = corpus_pipeline.keep_one_of_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), scratch)
     assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[0], *rows[3:]], key=str)
+
+
+def test_texts_are_cut_once_though_filtered_afterwards(spark, capsys):
+    docs = spark.createDataFrame([(1, "one two", "xx", "s", 7)], "doc_id long, text string, lang string, source string, n_chars long")
+    corpus_pipeline.remove_repeated_lines(spark, docs, "").explain("simple")
+    assert capsys.readouterr().out.split("== Initial Plan ==")[0].count("ArrowEvalPython") == 1
+
+
+class Model:
+    def __init__(self, name):
+        self.name, self.itself = name, self
+
+
+def test_a_replaced_model_leaves_memory_at_once():
+    gc.disable()
+    try:
+        first = weakref.ref(resident(Model, "first"))
+        assert resident(Model, "first") is first()
+        resident(Model, "second")
+        assert first() is None
+    finally:
+        gc.enable()
