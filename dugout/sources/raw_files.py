@@ -27,8 +27,8 @@ def raw_file_path(payload_id: str, source_table: str, run_date: str) -> Column:
     return F.concat(F.lit("run_date="), F.col(run_date).cast("string"), F.lit("/source_table="), F.col(source_table), F.lit("/"), name)
 
 
-def payloads_of_files(files: DataFrame) -> DataFrame:
-    """Payload rows of raw files (``path``, ``length``, ``content``), all but the body told by the path."""
+def payloads_of_files(files: DataFrame, *keep: str) -> DataFrame:
+    """Payload rows of raw files (``path``, ``length``, ``content``), all but the body told by the path; and the ``keep`` columns."""
     part = lambda pattern: F.regexp_extract("path", pattern, 1)
     digits = F.regexp_replace(part(r"/source_table=[^/]*/x(.*)\.raw$"), "/x", "")
     return files.select(
@@ -37,6 +37,7 @@ def payloads_of_files(files: DataFrame) -> DataFrame:
         part("/run_date=([^/]*)/source_table=").cast("date").alias("run_date"),
         F.col("length").alias("bytes"),
         F.col("content").alias("body"),
+        *keep,
     )
 
 
@@ -59,20 +60,27 @@ def pick_up_files(spark: SparkSession, landing: str, out_root: str, checkpoint:
     _pick_up_empty_files(spark, landing, out_root)
 
 
+def landed_paths(spark: SparkSession, landing: str) -> DataFrame:
+    """The ``path`` of every raw file below the landing folder, empty ones included."""
+    files = spark.read.format("binaryFile").schema(FILE_SCHEMA).option("recursiveFileLookup", True)
+    files = files.option("pathGlobFilter", "*.raw").load(landing)
+    urls = spark.createDataFrame([(url,) for url in files.inputFiles()], "url string")
+    return urls.select(F.url_decode(F.replace("url", F.lit("+"), F.lit("%2B"))).alias("path"))
+
+
 def _pick_up_empty_files(spark: SparkSession, landing: str, out_root: str) -> None:
     """Add the empty files, which Spark's readers leave out, unless they were taken before."""
-    folder = spark._jvm.org.apache.hadoop.fs.Path(landing)
-    listed = folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).listFiles(folder, True)
-    empty = []
-    while listed.hasNext():
-        file = listed.next()
-        if not file.getLen() and file.getPath().getName().endswith(".raw"):
-            empty.append((file.getPath().toString(), None, 0, bytearray()))
+    nothing = (F.lit(0).cast("long").alias("length"), F.lit(b"").alias("content"))
+    keys = ["payload_id", "source_table", "run_date"]
+    paths = landed_paths(spark, landing)
+    rows = payloads_of_files(paths.select("path", *nothing), "path")
+    left = rows.join(read_picked_up(spark, out_root).select(keys), keys, "left_anti").select("path").collect()
+    # Files that landed since the pick-up aren't stored yet either.
+    path_of = spark._jvm.org.apache.hadoop.fs.Path
+    store = path_of(landing).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    empty = [(r.path, None, 0, bytearray()) for r in left if not store.getFileStatus(path_of(r.path)).getLen()]
     if empty:
-        rows = payloads_of_files(spark.createDataFrame(empty, FILE_SCHEMA))
-        known = read_picked_up(spark, out_root).where("bytes = 0").select("payload_id", "source_table", "run_date")
-        new = rows.join(known, known.columns, "left_anti").select(*rows.columns)
-        new.write.mode("append").parquet(f"{out_root}/batch_id=empty")
+        payloads_of_files(spark.createDataFrame(empty, FILE_SCHEMA)).write.mode("append").parquet(f"{out_root}/batch_id=empty")
 
 
 def read_picked_up(spark: SparkSession, out_root: str) -> DataFrame:

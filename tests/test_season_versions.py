@@ -206,6 +206,16 @@ def test_raw_files_are_picked_up_once(spark, scratch):
     )
 
 
+def test_landed_files_are_listed_with_empty_ones_and_by_their_own_names(spark, scratch):
+    names = {"a+b %2B é.raw": b"", "run_date=x/c d.raw": b"1", "other.txt": b"2"}
+    for name, body in names.items():
+        os.makedirs(os.path.dirname(f"{scratch}/files/{name}"), exist_ok=True)
+        with open(f"{scratch}/files/{name}", "wb") as file:
+            file.write(body)
+    found = [r.path.partition("/files/")[2] for r in raw_files.landed_paths(spark, f"{scratch}/files").collect()]
+    assert sorted(found) == ["a+b %2B é.raw", "run_date=x/c d.raw"]
+
+
 def test_stored_sums_fill_the_scoring_table_as_the_whole_season_does(spark, scratch):
     root = f"{data_dir()}/sf0.001"
     sums = jobs.feature_means_by_day(spark, root, out_root=scratch).toPandas()
