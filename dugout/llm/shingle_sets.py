@@ -13,8 +13,12 @@ under such common ones only if most of their text is common: then the list
 holds near copies.
 
 Inside a list, the sketch of two sets' union estimates their similarity.  What
-may be similar enough is compared on the full sets.  Lists too long for one
-task are compared block by block.
+may be similar enough is compared on the full sets.
+
+Lists too long for one task mostly hold near copies of one text.  Each has a
+leader, the document with most of what the others share.  Documents similar to
+it hang together, so that only the rest has to be compared with all, block by
+block.
 """
 
 from __future__ import annotations
@@ -100,10 +104,10 @@ SET_FIELD = T.StructField("full", T.ArrayType(T.LongType()))
 
 
 def list_keys(classes: DataFrame) -> DataFrame:
-    """Under which numbers each set is listed: ``value, members, id, common``.
+    """Under which numbers each set is listed: ``id, value, members, common, n_common``.
 
     ``classes`` has ``id`` and ``sketch``.  Numbers that one sketch alone holds
-    are left out.
+    are left out.  ``n_common`` tells how many common numbers the set has.
     """
     looked_at = F.slice("sketch", 1, LOOKED_AT)
     held = classes.select("id", F.size(looked_at).alias("kept"), F.posexplode(looked_at).alias("place", "value"))
@@ -117,8 +121,8 @@ def list_keys(classes: DataFrame) -> DataFrame:
     chosen = F.filter(
         "shared", lambda x: F.when(is_common(x), (own_part < HALF_COMMON) & (x["place"] < KEYS)).otherwise(rank(x) < wanted)
     )
-    keys = shared.withColumn("common", common).select("id", F.explode(chosen).alias("key"))
-    return keys.select("id", "key.value", "key.members", (F.col("key.members") > BLOCK).alias("common"))
+    keys = shared.withColumn("common", common).select("id", F.size("common").alias("n_common"), F.explode(chosen).alias("key"))
+    return keys.select("id", "key.value", "key.members", (F.col("key.members") > BLOCK).alias("common"), "n_common")
 
 
 def distinct_lists(keys: DataFrame) -> DataFrame:
@@ -132,14 +136,51 @@ def distinct_lists(keys: DataFrame) -> DataFrame:
     return lists.select("value", F.lit(0).alias("cell"), F.explode("ids").alias("id"))
 
 
-def into_blocks(keys: DataFrame) -> DataFrame:
-    """Deal long lists into blocks, and give each pair of blocks a ``cell`` of its own."""
-    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("id"), blocks).cast("int")
-    dealt = keys.withColumn("blocks", blocks).withColumn("own", own)
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    dealt = dealt.select("*", other)
-    return dealt.withColumn("cell", F.least("own", "other") * F.col("blocks") + F.greatest("own", "other")).drop("other", "blocks")
+def merged_lists(keys: DataFrame) -> DataFrame:
+    """Long lists as ``value, id, n_common``; one is added to another that has half of its members or more.
+
+    Near copies share most common numbers, so their lists differ little.
+    Members of one list stay together, in that list or in the one it is added to.
+    """
+    longest = F.max(F.struct("members", "value"))["value"].alias("longest")
+    held = keys.groupBy("id", "n_common").agg(longest, F.collect_set("value").alias("values"))
+    held = held.select("id", "n_common", "longest", F.explode("values").alias("value")).checkpoint()
+    meet = held.groupBy("value", "longest").agg(F.count(F.lit(1)).alias("both"))
+    most = meet.groupBy("value").agg(F.max(F.struct("both", "longest")).alias("most"), F.sum("both").alias("size"))
+    target = most.where("2 * most.both >= size").select("value", F.col("most.longest").alias("target")).checkpoint()
+    # A list that is itself added to another takes in none.
+    kept = target.where("value = target").select("target")
+    merged = held.join(target.join(kept, "target", "left_semi"), "value", "left")
+    return merged.select(F.coalesce("target", "value").alias("value"), "id", "n_common").distinct()
+
+
+def beside_leaders(listed: DataFrame) -> DataFrame:
+    """Deal long lists into blocks that each hold the list's leader too: ``value, cell, id, leader``."""
+    leader = F.max(F.struct("n_common", "id"))["id"].alias("leader")
+    lists = listed.groupBy("value").agg(leader, F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
+    lists = lists.checkpoint()
+    cell = F.pmod(F.xxhash64("id"), "blocks").cast("int").alias("cell")
+    members = listed.join(lists, "value").where("id != leader").select("value", cell, "id", "leader")
+    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("cell")
+    return members.unionByName(lists.select("value", every, F.col("leader").alias("id"), "leader"))
+
+
+def into_blocks(listed: DataFrame) -> DataFrame:
+    """Deal long lists into blocks, and give pairs of blocks a ``cell`` of their own: ``value, cell, id``.
+
+    ``listed`` has ``value, id, near``.  Two blocks of ``near`` documents, which
+    hang together already, are no pair.
+    """
+    blocks = lambda kind: F.ceil(F.count_if(kind) / BLOCK).cast("int")
+    lists = listed.groupBy("value").agg(blocks(~F.col("near")).alias("far_blocks"), blocks(F.col("near")).alias("near_blocks"))
+    dealt = listed.join(lists.where("far_blocks > 0").checkpoint(), "value")
+    place = F.xxhash64("id")
+    own = F.when(F.col("near"), F.col("far_blocks") + F.pmod(place, "near_blocks")).otherwise(F.pmod(place, "far_blocks"))
+    every = F.col("far_blocks") + F.col("near_blocks")
+    others = F.sequence(F.lit(0), F.when(F.col("near"), F.col("far_blocks")).otherwise(every) - 1)
+    dealt = dealt.select("value", "id", own.cast("int").alias("own"), every.alias("every"), F.explode(others).alias("other"))
+    cell = F.least("own", "other") * F.col("every") + F.greatest("own", "other")
+    return dealt.select("value", cell.alias("cell"), "id")
 
 
 class _Groups:
@@ -234,6 +275,38 @@ def _compare_cells(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[
     yield pa.RecordBatch.from_arrays([pa.array(x, type=k) for x, k in zip((a, b, sure), kinds, strict=True)], names=["a", "b", "sure"])
 
 
+def _compare_with_leaders(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Whether each set is similar to its list's leader, which is in every cell."""
+    for cell in _cells(batches):
+        numbers = cell.column("numbers")
+        ends, flat = numbers.offsets.to_numpy(), numbers.values.to_numpy()
+        at = int(np.argmax(cell.column("id").to_numpy() == cell.column("leader").to_numpy()))
+        leader = flat[ends[at] : ends[at + 1]]
+        near = []
+        for start, end in zip(ends, ends[1:]):
+            both = len(np.intersect1d(leader, flat[start:end], assume_unique=True))
+            near.append(100 * both >= percent * (len(leader) + int(end - start) - both))
+        kept = [cell.column(n) for n in ("value", "id", "leader")]
+        yield pa.RecordBatch.from_arrays([*kept, pa.array(near, type=pa.bool_())], names=["value", "id", "leader", "near"])
+
+
+def compare_long_lists(keys: DataFrame, full: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Links ``a, b, sure`` to the leaders of long lists, and the cells ``value, cell, id`` still to be compared.
+
+    ``keys`` is what :func:`list_keys` gives for common numbers; ``full`` has
+    ``id, numbers`` with the whole sets.
+    """
+    led = beside_leaders(merged_lists(keys).checkpoint()).join(full.select("id", "numbers"), "id")
+    cells = led.repartition("value", "cell").sortWithinPartitions("value", "cell")
+    schema = "value long, id long, leader long, near boolean"
+    compared = cells.mapInArrow(partial(_compare_with_leaders, percent=percent), schema).checkpoint()
+    ends = F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")
+    links = compared.where("near AND id != leader").select(*ends, F.lit(True).alias("sure"))
+    # Where rows share an id, all of them have to be near.
+    listed = compared.groupBy("value", "id").agg(F.min("near").alias("near")).checkpoint()
+    return links, into_blocks(listed)
+
+
 def _similar_texts(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
     """Keep the pairs whose full sets are similar enough."""
     last = (None, None)
@@ -258,17 +331,18 @@ def similar_pairs(classes: DataFrame, texts: DataFrame, words: int, percent: int
     sketches = classes.select("id", F.col("n_shingles").alias("n"), F.col("sketch").alias("numbers"))
     full = texts.join(keys.where("common").select("id").distinct(), "id", "left_semi")
     full = annotate(full, "text", ("id",), [SET_FIELD], partial(_set_maker, words))
-    full = full.select("id", F.size("full").cast("long").alias("n"), F.col("full").alias("numbers"))
+    full = full.select("id", F.size("full").cast("long").alias("n"), F.col("full").alias("numbers")).checkpoint()
+    led, blocks = compare_long_lists(keys.where("common"), full, percent)
     columns = ["value", "cell", "id", "n", "numbers"]
     listed = distinct_lists(keys.where("NOT common")).join(sketches, "id").select(columns)
-    listed = listed.unionByName(into_blocks(keys.where("common")).join(full, "id").select(columns))
+    listed = listed.unionByName(blocks.join(full, "id").select(columns))
     cells = listed.repartition("value", "cell").sortWithinPartitions("value", "cell")
     pairs = cells.mapInArrow(partial(_compare_cells, percent=percent), PAIR_SCHEMA).checkpoint()
     unsure = pairs.where("NOT sure").select("a", "b").distinct()
     one, other = (texts.select(F.col("id").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab")
     checked = unsure.join(other, "b").join(one, "a").select("a", "b", "text_a", "text_b")
     confirmed = checked.mapInArrow(partial(_similar_texts, words=words, percent=percent), "a long, b long")
-    return pairs.where("sure").select("a", "b").unionByName(confirmed)
+    return pairs.where("sure").unionByName(led).select("a", "b").unionByName(confirmed)
 
 
 def group_by_shingles(

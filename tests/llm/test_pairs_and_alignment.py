@@ -69,6 +69,23 @@ def test_lists_with_the_same_members_are_compared_once(spark):
     assert sorted((r.value, r.id) for r in found) == [(-6, 5), (-6, 7), (3, 5), (3, 7), (3, 9), (5, 5), (5, 9)]
 
 
+def test_long_lists_of_near_copies_are_not_compared_pair_by_pair(spark, monkeypatch):
+    monkeypatch.setattr(shingle_sets, "BLOCK", 8)
+    # Each of 80 sets lacks one of 100 numbers and has one of its own; two others have little of them.
+    sets = {i: sorted({*range(100)} - {i} | {1000 + i}) for i in range(80)} | {i: [*range(10), i] for i in (200, 201)}
+    full = spark.createDataFrame(list(sets.items()), "id long, numbers array<long>")
+    keys = [(i, v, 80, True, len(s) - 1) for i, s in sets.items() for v in s if v < 12]
+    keys = spark.createDataFrame(keys, "id long, value long, members long, common boolean, n_common int")
+    links, cells = (x.collect() for x in shingle_sets.compare_long_lists(keys, full, 80))
+    assert len(links) == 79 and {i for r in links for i in (r.a, r.b)} == {*range(80)}
+    # The two others meet each of the 80 once, and each other.
+    met = {}
+    for r in cells:
+        met.setdefault((r.value, r.cell), set()).add(r.id)
+    assert all(any({i, j} <= m for m in met.values()) for i in (200, 201) for j in sets)
+    assert len(cells) < 2 * len(sets) + 20
+
+
 def mined(rows, anchors, positives, negatives, percent):
     """Every negative of every window, by sorting all rows for each anchor."""
     found = []
