@@ -7,16 +7,25 @@ from pyspark.sql import functions as F
 
 from dugout.functions.games import on_run_date
 from dugout.operators.impute import fill_with_means
-from dugout.plans.flatten import GAME_COLUMNS, FlattenInputs, attach_labels, enrich_batter_games, impute_features
+from dugout.plans.flatten import GAME_COLUMNS, FlattenInputs, attach_labels, filled_games
 from dugout.plans.from_payloads import feature_lists
-from dugout.schemas import TARGET_COLUMNS, WEATHER_FEATURES
-from dugout.session import checkpoint_root, run_concurrently
+from dugout.schemas import LABEL_COLUMNS, TARGET_COLUMNS, WEATHER_FEATURES
+from dugout.session import run_concurrently
 from dugout.sources.sinks import stored_versions, write_dated
 
 TRAIN, VALID = "batters_train", "batters_valid"
 LOG_COLUMNS = [*GAME_COLUMNS, "name_first_last", "team", "dk_pos", "fd_pos", "dk_salary", "fd_salary"]
 
 
+def distinct_box_scores(fg_batters_daily: DataFrame) -> DataFrame:
+    """Box scores with equal rows counted once; a hash stands for the columns that no target needs."""
+    needed = ["fg_id", "game_date", *LABEL_COLUMNS]
+    others = [c for c in fg_batters_daily.columns if c not in needed]
+    # Hashing skips nulls, so it is told where they are.
+    others = F.xxhash64(F.lit(0), *others, *[F.isnull(c) for c in others]).alias("others")
+    return fg_batters_daily.select(*needed, others).distinct().drop("others")
+
+
 def store_pair(inputs: FlattenInputs, run_date, out_root: str) -> None:
     """Store both tables as the run date's versions.
 
@@ -24,9 +33,8 @@ def store_pair(inputs: FlattenInputs, run_date, out_root: str) -> None:
     games and two different box scores of a day give four.  Missing targets
     are filled with their mean over the training rows.
     """
-    checkpoint_root(inputs.dfs.sparkSession)
-    games = impute_features(enrich_batter_games(inputs, run_date).checkpoint())
-    labelled = attach_labels(games, inputs.fg_batters_daily.distinct(), run_date)
+    games = filled_games(inputs, run_date)
+    labelled = attach_labels(games, distinct_box_scores(inputs.fg_batters_daily), run_date)
     columns = [*LOG_COLUMNS, *feature_lists(), *WEATHER_FEATURES]
     train = fill_with_means(labelled, TARGET_COLUMNS).select(*columns, *TARGET_COLUMNS)
     blank = [F.lit(None).cast("double").alias(c) for c in TARGET_COLUMNS]

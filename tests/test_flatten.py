@@ -56,6 +56,20 @@ def inputs(spark, games, weather=None, daily=None, batters=None, link=None):
     )
 
 
+def test_games_move_once_for_a_batter_and_once_for_a_pitcher(spark, capsys):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        fl.enrich_batter_games(inputs(spark, [game()]), RUN).explain("formatted")
+    finally:
+        spark.conf.set(threshold, before)
+    steps = capsys.readouterr().out.split("\n\n")
+    moved = [s for s in steps if ") Exchange" in s and "prior_adi#" in s]
+    # Copies, park name, park factors, forecast, pitcher, batter.
+    assert 0 < len(moved) <= 6
+
+
 def test_features_attach_through_every_source(spark):
     row = fl.enrich_batter_games(inputs(spark, [game()]), RUN).collect()[0]
     assert (row.age_b, row.bb_perc_b, row.obp_bh, row.barrels_sc, row.hr_factor_pf, row.whip_ph) == (30.0, 12.5, 0.3, 7.0, 110.0, 1.2)

@@ -245,6 +245,12 @@ def test_a_pair_is_loaded_whole_or_not_at_all(spark, scratch):
         model_pair.load_pair(spark, "2026-09-26", scratch)
 
 
+def test_box_scores_count_once_only_if_every_column_is_equal(spark):
+    score = dict(fg_id="f1", game_date="2026-09-26", name="Ann Able", team="AAA", hr=1.0)
+    rows = [score, score, dict(score, ab=4.0), dict(score, pa=4.0), dict(score, team="BBB")]
+    assert model_pair.distinct_box_scores(table(spark, "fg_batters_daily", rows)).count() == 4
+
+
 def test_lost_games_name_the_first_step_that_loses_them(spark):
     games = [game(), game(), game(guru_id=2, h_a="a", oppt="zzz"), game(guru_id=3, hand=None), game(guru_id=4, mlb_id=7), game(guru_id=5, game_date="20260925")]
     base = inputs(spark, games + [game(game_date="20260927")], daily=[dict(fg_id="f1", game_date="2026-09-26")])
