@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from dugout.plans import audit as au
 from dugout.plans import flatten as fl
 from dugout.plans.ingest import ingest_all
-from dugout.session import checkpoint_root, run_concurrently
+from dugout.session import run_concurrently
 from dugout.sources.sinks import write_dated
 
 
@@ -36,11 +36,9 @@ def flatten_batters(
     Returns one row per table: joined games, training rows, scoring rows.
     """
     spark = inputs.dfs.sparkSession
-    checkpoint_root(spark)
     train_seen, valid_seen = Observation(), Observation()
     rows = F.count(F.lit(1)).alias("rows")
-    enriched = fl.enrich_batter_games(inputs, run_date, options).checkpoint()
-    imputed = fl.impute_features(enriched)
+    imputed = fl.filled_games(inputs, run_date, options)
     train = fl.batters_train(imputed, inputs.fg_batters_daily, run_date, options)
     valid = fl.batters_valid(imputed, run_date)
     run_concurrently(
@@ -49,7 +47,7 @@ def flatten_batters(
             lambda: write_dated(valid.observe(valid_seen, rows), f"{out_root}/batters_valid", run_date),
         ]
     )
-    counts = {"joined_games": enriched.count(), "batters_train": train_seen.get["rows"], "batters_valid": valid_seen.get["rows"]}
+    counts = {"joined_games": imputed.count(), "batters_train": train_seen.get["rows"], "batters_valid": valid_seen.get["rows"]}
     return spark.createDataFrame(
         [(name, datetime.date.fromisoformat(str(run_date)), n) for name, n in counts.items()],
         "table string, run_date date, rows bigint",
