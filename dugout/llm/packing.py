@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from dugout.llm.annotate import ROWS_AT_ONCE, resident
-from dugout.llm.bpe import TextEncoder
+from dugout.llm.bpe import LibraryTextEncoder
 from dugout.session import ship_package
 
 ID_BYTES = 4
@@ -139,7 +139,7 @@ def pack_sequences(
                 offset += p.length
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = resident(TextEncoder, tokenizer)
+        encoder = resident(LibraryTextEncoder, tokenizer)
         packer = HarmonicPacker(capacity)
         first = TaskContext.get().partitionId() << 32
         number = iter(range(first, first + (1 << 32)))

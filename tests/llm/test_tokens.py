@@ -2,7 +2,9 @@
 
 import os
 import random
+import sys
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from dugout.llm import bpe
-from dugout.llm.bpe import MergeAutomaton, TextEncoder
+from dugout.llm.bpe import LibraryTextEncoder, MergeAutomaton, TextEncoder
 from dugout.llm.coding import encode_texts
 from dugout.llm.packing import HarmonicPacker, Piece, pack_sequences
 from dugout.llm.token_counts import CountTransducer, count_tokens
@@ -73,6 +75,25 @@ def test_encoder_equals_the_library():
         assert ours.decode(ours.encode(text)) == theirs.decode(want, skip_special_tokens=False)
 
 
+def test_encoder_for_packing_equals_the_library():
+    ours, theirs = LibraryTextEncoder(WORDS), Tokenizer.from_file(WORDS)
+    # The control characters are made up for the test.
+    for text in [*ODD, "a\x01\x7f\u0000b", *map(noise, range(2000))]:
+        assert ids_of(ours.encode(text)) == theirs.encode(text or "", add_special_tokens=False).ids, text
+
+
+def test_packing_encodes_long_new_words_in_as_few_calls_as_short_ones():
+    encoder, pick, calls = LibraryTextEncoder(WORDS), random.Random(5), Counter()
+    for size in (8, 64):
+        text = " ".join("".join(pick.choices("abcdefgh", k=size)) for _ in range(200))
+        sys.setprofile(lambda frame, event, arg, size=size: calls.update([size] if "call" in event else []))
+        try:
+            encoder.encode(text)
+        finally:
+            sys.setprofile(None)
+    assert calls[64] < 1.1 * calls[8]
+
+
 @pytest.mark.parametrize("chunk", [3, 17, 1 << 16])
 def test_counts_equal_the_library_at_any_chunk_length(chunk):
     ours, theirs = CountTransducer(BYTES), Tokenizer.from_file(BYTES)
